@@ -161,3 +161,111 @@ def harvest_from_stored_pages(spark: SparkSession, tables_dir: str, limit: int =
                               bronze_dir: str | None = None) -> DataFrame:
     """run_id, concept_name, position, work_id of the works landed per chain."""
     return rebuild_from_pages(spark, read_table(spark, tables_dir, "api_pages"), limit, bronze_dir).works
+
+
+# Reference SQL (DuckDB dialect) over views of the input tables, with the
+# default parameters of the jobs above.  Tests compare the jobs with it.
+def _harvest_sql() -> dict[str, str]:
+    from scholarlake.plans.silver import lenient_int_sql
+
+    resolved = """
+resolved AS (
+  SELECT r.concept_name, r.requested_at, r.row_limit, m.concept_id, m.display_name,
+         coalesce(m.matches, 0)::BIGINT AS matches
+  FROM harvest_requests r LEFT JOIN (
+    SELECT * FROM (
+      SELECT r.concept_name, r.requested_at, c.concept_id, c.display_name,
+             row_number() OVER (PARTITION BY r.concept_name, r.requested_at
+                                ORDER BY (lower(c.display_name) = lower(r.concept_name)) DESC,
+                                         c.works_count DESC NULLS LAST, c.concept_id) AS rn,
+             count(*) OVER (PARTITION BY r.concept_name, r.requested_at) AS matches
+      FROM harvest_requests r JOIN concept_catalog c ON contains(lower(c.display_name), lower(r.concept_name))
+    ) WHERE rn = 1
+  ) m ON m.concept_name = r.concept_name AND m.requested_at = r.requested_at
+)"""
+    tagged = f"""
+records AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM works)),
+tagged AS (
+  SELECT concept_id, id AS work_id, publication_date, {lenient_int_sql('cited_by_count')} AS cited_by_count
+  FROM (SELECT *, unnest(list_distinct(list_transform(concepts, lambda c: c.id))) AS concept_id FROM records)
+  WHERE concept_id IN (SELECT concept_id FROM concept_catalog)
+),
+ranked AS (
+  SELECT concept_id, work_id, cited_by_count,
+         row_number() OVER (PARTITION BY concept_id ORDER BY cited_by_count DESC, work_id NULLS LAST)::INTEGER
+           AS rank
+  FROM tagged WHERE publication_date >= DATE '2023-01-01'
+)"""
+    name = ("'works_' || replace(concept_name, ' ', '_') || '_' || "
+            "strftime({ts}, '%Y%m%d_%H%M%S') || '_{run}.json'")
+    return {
+        "resolve_concepts": f"WITH {resolved} SELECT concept_name, requested_at, concept_id, display_name, "
+                            "matches FROM resolved",
+        "works_for_concepts": f"WITH {tagged} SELECT * FROM tagged",
+        "published_since": "SELECT id AS work_id, publication_date FROM works "
+                           "WHERE publication_date >= DATE '2023-01-01'",
+        "top_works_per_concept": f"WITH {tagged} SELECT concept_id, rank, work_id, cited_by_count FROM ranked "
+                                 "WHERE rank <= 500",
+        "snapshot_name": "SELECT concept_name, requested_at, "
+                         + name.format(ts="requested_at AT TIME ZONE 'UTC'", run=DEFAULT_RUN_ID)
+                         + " AS file_name FROM harvest_requests",
+        "harvest_scheduled_concepts": f"WITH {resolved}, {tagged} "
+                                      "SELECT r.concept_name, r.requested_at, r.concept_id, k.rank, k.work_id, "
+                                      "k.cited_by_count FROM resolved r JOIN ranked k USING (concept_id) "
+                                      "WHERE k.rank <= coalesce(r.row_limit, 500)",
+        "write_bronze_snapshots": f"WITH {resolved}, {tagged} "
+                                  "SELECT r.concept_name, "
+                                  + name.format(ts="TIMESTAMP '2027-01-01 00:00:00'", run=DEFAULT_RUN_ID)
+                                  + " AS file_name, count(k.rank)::BIGINT AS n_works "
+                                  "FROM resolved r LEFT JOIN ranked k ON k.concept_id = r.concept_id "
+                                  "AND k.rank <= coalesce(r.row_limit, 500) WHERE r.concept_id IS NOT NULL "
+                                  "GROUP BY r.concept_name, r.requested_at",
+        "harvest_concept_snapshot": f"""
+WITH {tagged}, chosen AS (
+  SELECT concept_id FROM concept_catalog
+  WHERE contains(lower(display_name), lower('{DEFAULT_TERM}'))
+  ORDER BY (lower(display_name) = lower('{DEFAULT_TERM}')) DESC, works_count DESC NULLS LAST, concept_id
+  LIMIT 1
+)
+SELECT concept_id, rank, work_id, cited_by_count FROM ranked WHERE concept_id IN (SELECT concept_id FROM chosen)
+AND rank <= 500""",
+    }
+
+
+_WALK = """
+WITH RECURSIVE stored AS (
+  SELECT run_id, concept_name, request_cursor AS cursor,
+         arg_min(status_code, (fetched_at, response_id)) AS status_code,
+         arg_min(body, (fetched_at, response_id)) AS body
+  FROM api_pages GROUP BY run_id, concept_name, request_cursor
+), pages AS (
+  SELECT run_id, concept_name, cursor,
+         coalesce(status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                  AND json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0, false)
+           AS usable,
+         json_extract_string(body, '$.meta.next_cursor') AS next_cursor,
+         json_extract(body, '$.results') AS results
+  FROM stored
+), walk(run_id, concept_name, cursor, step) AS (
+  SELECT run_id, concept_name, cursor, 0 FROM pages WHERE cursor = '*' AND usable
+  UNION ALL
+  SELECT n.run_id, n.concept_name, n.cursor, w.step + 1
+  FROM walk w
+  JOIN pages c ON c.run_id = w.run_id AND c.concept_name = w.concept_name AND c.cursor = w.cursor
+  JOIN pages n ON n.run_id = w.run_id AND n.concept_name = w.concept_name AND n.cursor = c.next_cursor
+  WHERE n.usable AND w.step + 1 < 500
+), walked AS (
+  SELECT w.run_id, w.concept_name, w.step, p.results, json_array_length(p.results) AS n,
+         coalesce(sum(json_array_length(p.results)) OVER (PARTITION BY w.run_id, w.concept_name ORDER BY w.step
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offs
+  FROM walk w JOIN pages p USING (run_id, concept_name, cursor)
+), works AS (
+  SELECT run_id, concept_name, CAST(step + 1 AS INTEGER) AS page_seq,
+         CAST(offs + i + 1 AS INTEGER) AS position,
+         json_extract_string(results, '$[' || i || '].id') AS work_id
+  FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM walked)
+)
+"""
+PAGES_TO_WORKS_SQL = _WALK + "SELECT * FROM works WHERE position <= 500"
+HARVEST_FROM_STORED_PAGES_SQL = _WALK + "SELECT run_id, concept_name, position, work_id FROM works WHERE position <= 500"
+HARVEST_SQL = _harvest_sql()

@@ -89,3 +89,7 @@ def publish_master(spark: SparkSession, tables_dir: str, gold_dir: str | None =
         return spark.createDataFrame([], SILVER)
     publish(silver, gold_dir)
     return read_master(spark, gold_dir)
+
+
+# Reference SQL (DuckDB dialect): the published master equals its input.
+PUBLISH_MASTER_SQL = "SELECT * FROM authorship_rows"
