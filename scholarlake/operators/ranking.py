@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarlake.session import shared_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in that order.
@@ -42,12 +44,19 @@ def global_positions(df: DataFrame, order: list[Column], position_col: str = "po
     partition's row count gives its offset (a table with one row per
     partition, broadcast), and a row's position is its offset plus its
     place in the partition.  The ordering must be total over the rows.
+
+    Range bounds are sampled from the input, whose order inside shuffled
+    partitions varies between evaluations; the ordered rows are therefore
+    checkpointed once, so the counts and the rows see the same partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     ordered = (df.repartitionByRange(n, *order)
                .sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
-               .withColumn("_id", F.monotonically_increasing_id()))
+               .withColumn("_id", F.monotonically_increasing_id())
+               .checkpoint())
     ordered = ordered.withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
