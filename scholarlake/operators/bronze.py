@@ -16,10 +16,26 @@ from scholarlake.functions.json import OK, json_document
 IS_OBJECT = r"^\s*\{"
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Give every core some files to parse.
+
+    A snapshot-file table often arrives as a few large row groups, and a
+    whole document is parsed by one task; when the input has fewer
+    partitions than the cluster has cores, the rows are dealt out
+    round-robin first.  Larger inputs keep their own splits.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def triaged(files: DataFrame) -> DataFrame:
     """Snapshot rows with ``status`` and, for usable files, ``elements``."""
     doc = json_document(F.col("content"))
-    return files.withColumn("_doc", doc).select(
+    return spread(files).withColumn("_doc", doc).select(
         "*",
         F.col("_doc.status").alias("status"),
         F.col("_doc.elements").alias("elements"),

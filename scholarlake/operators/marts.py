@@ -80,12 +80,23 @@ def namesake_authors(silver: DataFrame) -> DataFrame:
             .where(F.col("author_ids") >= 2))
 
 
-def approx_topic_reach(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per topic: exact row count and HyperLogLog++ estimates of distinct works,
-    authors and institutions (relative standard deviation ``rsd``)."""
+def approx_distinct(col: str, lg_k: int = 12) -> Column:
+    """Estimated number of distinct non-null values of a column.
+
+    A DataSketches HLL sketch with 2^lg_k buckets: small sets are kept
+    as exact lists of hashed coupons, larger ones switch to HLL with a
+    standard error near 1.6% at the default size.  Sketches merge
+    across partitions before the shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_topic_reach(silver: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per topic: exact row count and sketch estimates of distinct works,
+    authors and institutions."""
     return (silver.where(F.col("topic").isNotNull())
             .groupBy("topic")
             .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.approx_count_distinct("work_id", rsd).alias("works"),
-                 F.approx_count_distinct("author_id", rsd).alias("authors"),
-                 F.approx_count_distinct("institution", rsd).alias("institutions")))
+                 approx_distinct("work_id", lg_k).alias("works"),
+                 approx_distinct("author_id", lg_k).alias("authors"),
+                 approx_distinct("institution", lg_k).alias("institutions")))

@@ -94,14 +94,14 @@ def latest_citations_stream(spark: SparkSession, files: DataFrame, root: str,
 def yearly_trends_stream(spark: SparkSession, files: DataFrame, root: str) -> StreamRun:
     """Keep the yearly trends mart current, distinct works estimated.
 
-    A streaming aggregation keeps one HyperLogLog++ sketch and a citation
-    sum per group in the state store; each batch writes the whole mart
+    A streaming aggregation keeps one distinct-count sketch and a
+    citation sum per group in the state store; each batch writes the whole mart
     (one row per group) over the previous version.
     """
     rows = fl.bronze_to_silver_rows(files).where(
         F.col("domain").isNotNull() & F.col("field").isNotNull() & F.col("topic").isNotNull())
     mart = rows.groupBy(*HIERARCHY, "publication_year").agg(
-        F.approx_count_distinct("work_id", 0.01).alias("total_works"),
+        marts.approx_distinct("work_id").alias("total_works"),
         F.sum("cited_by_count").cast("bigint").alias("total_citations"),
     )
 
