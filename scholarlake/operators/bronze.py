@@ -57,14 +57,15 @@ def triage_files(files: DataFrame) -> DataFrame:
     )
 
 
-def bronze_elements(files: DataFrame) -> DataFrame:
+def bronze_elements(files: DataFrame, already_triaged: bool = False) -> DataFrame:
     """One row per array element of the usable files, in file order.
 
     Columns: source_file, work_pos (0-based), element (the element's JSON
     text, null for a JSON null).  Every element is kept, so works repeated
-    across snapshots all appear.
+    across snapshots all appear.  Pass ``already_triaged`` with the output
+    of ``triaged`` to reuse one parse.
     """
-    return (triaged(files)
+    return ((files if already_triaged else triaged(files))
             .where(F.col("status") == OK)
             .select(F.col("path").alias("source_file"), F.posexplode("elements").alias("work_pos", "element")))
 

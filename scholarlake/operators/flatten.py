@@ -55,13 +55,13 @@ def flatten_authorships(works: DataFrame, work_col: str = "work", keep: list[str
             ))
 
 
-def bronze_to_silver_rows(files: DataFrame) -> DataFrame:
+def bronze_to_silver_rows(files: DataFrame, already_triaged: bool = False) -> DataFrame:
     """Silver rows of a set of snapshot files, in silver column order.
 
     Bad files are skipped (see ``triage_files``); each object element with
     a non-null authorship list gives one row per authorship.
     """
-    elements = bronze_elements(files).select(
+    elements = bronze_elements(files, already_triaged).select(
         "source_file", F.col("work_pos").cast("int").alias("work_pos"),
         parse_work(F.col("element")).alias("work"),
     )

@@ -148,7 +148,7 @@ def select_for_requests(resolved: DataFrame, works: DataFrame, catalog: DataFram
     """
     matched = resolved.where(F.col("concept_id").isNotNull()).withColumn(
         "_limit", request_limit(resolved, default_limit))
-    # One number reaches the driver: the largest limit asked for.
+    # One number reaches the Spark driver: the largest limit asked for.
     top = matched.agg(F.max("_limit")).first()[0] or 1
     ranked = ranked_candidates(works, catalog, int(top), from_date)
     return (matched.join(ranked, "concept_id")

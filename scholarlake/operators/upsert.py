@@ -29,7 +29,7 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 
 def _touched(changes: DataFrame) -> list[int]:
-    # At most ``buckets`` small integers reach the driver; they prune the
+    # At most ``buckets`` small integers reach the Spark driver; they prune the
     # table read to the partitions that can change.
     return [r[0] for r in changes.select(BUCKET).distinct().collect()]
 
