@@ -68,40 +68,46 @@ def resolve_concepts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches")))
 
 
+def record_fingerprint(works: DataFrame) -> Column:
+    """A 96-bit fingerprint of a whole record (xxHash64 and Murmur3 of every column).
+
+    Exact repeats share it; distinct records collide with odds near
+    n^2 / 2^97, and a collision would also need the same id to matter.
+    """
+    cols = [F.col(c) for c in works.columns]
+    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+
+
 def distinct_records(works: DataFrame) -> DataFrame:
-    """The corpus with exact repeated records counted once."""
-    return works.dropDuplicates()
+    """One row per distinct record: fingerprint, id, date, citations and tags.
+
+    Only these fields cross the shuffle, not the whole record with its
+    authorship lists; exact repeats are also merged inside each partition
+    before it.
+    """
+    return (works.select(record_fingerprint(works).alias("fingerprint"), "id", "publication_date",
+                         "cited_by_count", "concepts")
+            .dropDuplicates(["fingerprint", "id"]))
 
 
 def tagged_works(works: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(concept_id, record) for every catalog concept a distinct record carries.
+    """(concept_id, work fields, fingerprint) for every catalog tag of a distinct record.
 
     A tag repeated inside one record counts once; concept ids not in the
-    catalog and records without a concept list give nothing.  The record
-    travels as a struct so the harvest can write it out unchanged.
+    catalog and records without a concept list give nothing.
     """
     records = distinct_records(works).select(
         F.explode(F.array_distinct(F.col("concepts").getField("id"))).alias("concept_id"),
-        F.struct(*[F.col(c) for c in works.columns]).alias("record"),
+        F.col("id").alias("work_id"), "publication_date",
+        lenient_int(F.col("cited_by_count")).alias("cited_by_count"), "fingerprint",
     )
     known = catalog.select("concept_id").distinct()
     return records.join(known, "concept_id", "left_semi")
 
 
-def _summary(tagged: DataFrame) -> DataFrame:
-    r = F.col("record")
-    return tagged.select(
-        "concept_id",
-        r.getField("id").alias("work_id"),
-        r.getField("publication_date").alias("publication_date"),
-        lenient_int(r.getField("cited_by_count")).alias("cited_by_count"),
-        "record",
-    )
-
-
 def works_for_concepts(works: DataFrame, catalog: DataFrame) -> DataFrame:
     """concept_id, work_id, publication_date and lenient citations per tag."""
-    return _summary(tagged_works(works, catalog)).drop("record")
+    return tagged_works(works, catalog).drop("fingerprint")
 
 
 def published_since(works: DataFrame, from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
@@ -111,27 +117,44 @@ def published_since(works: DataFrame, from_date: str = DEFAULT_FROM_DATE) -> Dat
 
 
 def _record_order() -> list[Column]:
-    # Most cited first, then id with nulls last; the whole record settles
-    # any remaining tie so the ranking is deterministic.
-    return [F.desc("cited_by_count"), F.asc_nulls_last("work_id"), F.asc("record")]
+    # Most cited first, then id with nulls last; the record's fingerprint
+    # settles any remaining tie so the ranking is deterministic.  Records
+    # tied this far give identical output rows.
+    return [F.desc("cited_by_count"), F.asc_nulls_last("work_id"), F.asc("fingerprint")]
 
 
 def ranked_candidates(works: DataFrame, catalog: DataFrame, limit: int = DEFAULT_LIMIT,
                       from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
     """The ``limit`` most cited works since ``from_date`` of every concept.
 
-    Columns: concept_id, rank, work_id, cited_by_count and the raw record.
+    Columns: concept_id, rank, work_id, cited_by_count and fingerprint.
     """
     recent = works.where(F.col("publication_date") >= F.to_date(F.lit(from_date)))
-    candidates = _summary(tagged_works(recent, catalog))
-    return top_k_per_group(candidates, ["concept_id"], _record_order(), limit).select(
-        "concept_id", "rank", "work_id", "cited_by_count", "record")
+    return top_k_per_group(tagged_works(recent, catalog), ["concept_id"], _record_order(), limit).select(
+        "concept_id", "rank", "work_id", "cited_by_count", "fingerprint")
+
+
+def attach_records(selected: DataFrame, works: DataFrame) -> DataFrame:
+    """Add the full raw ``record`` of each selected work, found by fingerprint.
+
+    Only records whose fingerprint was selected are kept before their
+    repeats are merged, so this reads the corpus once and moves little.
+    """
+    wanted = selected.select(F.col("fingerprint").alias("_fp"), F.col("work_id").alias("_id")).distinct()
+    corpus = works.select(record_fingerprint(works).alias("fingerprint"), "id",
+                          F.struct(*[F.col(c) for c in works.columns]).alias("record"))
+    same = (F.col("fingerprint") == F.col("_fp")) & F.col("id").eqNullSafe(F.col("_id"))
+    records = (corpus.join(wanted, same, "left_semi")
+               .dropDuplicates(["fingerprint", "id"])
+               .select(F.col("fingerprint").alias("_fp"), F.col("id").alias("_id"), "record"))
+    return (selected.join(records, (F.col("fingerprint") == F.col("_fp")) & F.col("work_id").eqNullSafe(F.col("_id")))
+            .drop("_fp", "_id"))
 
 
 def top_works_per_concept(works: DataFrame, catalog: DataFrame, limit: int = DEFAULT_LIMIT,
                           from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
     """concept_id, rank, work_id and cited_by_count of the harvest selection."""
-    return ranked_candidates(works, catalog, limit, from_date).drop("record")
+    return ranked_candidates(works, catalog, limit, from_date).drop("fingerprint")
 
 
 def request_limit(requests: DataFrame, default: int = DEFAULT_LIMIT) -> Column:
@@ -153,7 +176,7 @@ def select_for_requests(resolved: DataFrame, works: DataFrame, catalog: DataFram
     ranked = ranked_candidates(works, catalog, int(top), from_date)
     return (matched.join(ranked, "concept_id")
             .where(F.col("rank") <= F.col("_limit"))
-            .select(*REQUEST_KEY, "concept_id", "rank", "work_id", "cited_by_count", "record"))
+            .select(*REQUEST_KEY, "concept_id", "rank", "work_id", "cited_by_count", "fingerprint"))
 
 
 def snapshot_contents(resolved: DataFrame, selected: DataFrame, run_ts: Column, run_id: Column) -> DataFrame:

@@ -56,12 +56,13 @@ def harvest_requests(spark: SparkSession, requests: DataFrame, catalog: DataFram
     bronze_dir = bronze_dir or run_dir(spark, "bronze")
     resolved = hv.resolve_concepts(requests, catalog).persist()
     selected = hv.select_for_requests(resolved, works, catalog, from_date, default_limit).persist()
-    docs = hv.snapshot_contents(resolved, selected, F.lit(run_ts).cast("timestamp"), F.lit(run_id))
+    docs = hv.snapshot_contents(resolved, hv.attach_records(selected, works), F.lit(run_ts).cast("timestamp"),
+                                F.lit(run_id))
     docs = docs.persist()
     write_documents(docs, bronze_dir)
     files = docs.select("concept_name", "requested_at", "file_name", "n_works")
     unmatched = resolved.where(F.col("concept_id").isNull()).select("concept_name", "requested_at")
-    return HarvestRun(selected.drop("record"), files, unmatched, bronze_dir)
+    return HarvestRun(selected.drop("fingerprint"), files, unmatched, bronze_dir)
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
