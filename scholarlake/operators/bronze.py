@@ -84,11 +84,22 @@ def read_bronze_works(files: DataFrame) -> DataFrame:
 def json_roundtrip(files: DataFrame) -> DataFrame:
     """Each element of the usable files decoded and encoded again as JSON text.
 
-    Objects, arrays, numbers and booleans come back as equal JSON values
-    with explicit nulls kept and Unicode unescaped; a null element gives
-    the text ``null``.
+    The document is also read as a variant, which keeps every value's
+    JSON type (strings stay quoted, numbers keep their digits), and each
+    element is written back from it with explicit nulls and unescaped
+    Unicode; a null element gives the text ``null``.  A document too
+    large for one variant falls back to the element texts of the strict
+    parse, which are exact for objects, arrays, numbers and booleans.
     """
-    return bronze_elements(files).select(
+    variants = F.expr(
+        "coalesce(try_variant_get(try_parse_json(content), '$', 'array<variant>'), "
+        "array_repeat(CAST(NULL AS VARIANT), size(elements)))")
+    pairs = (triaged(files)
+             .where(F.col("status") == OK)
+             .select(F.col("path").alias("source_file"),
+                     F.posexplode(F.arrays_zip(F.col("elements").alias("text"), variants.alias("value")))
+                     .alias("work_pos", "e")))
+    return pairs.select(
         "source_file", F.col("work_pos").cast("int").alias("work_pos"),
-        F.coalesce(F.col("element"), F.lit("null")).alias("work_json"),
+        F.coalesce(F.to_json(F.col("e.value")), F.col("e.text"), F.lit("null")).alias("work_json"),
     )

@@ -63,6 +63,15 @@ def test_lenient_numbers_match_python(spark, folder):
     assert canon(sv.lenient_numbers(spark, folder).collect()) == canon(expected)
 
 
+def test_roundtrip_keeps_json_types(spark):
+    # A made-up document with every kind of element.
+    text = '[{"id": "W1", "n": 12.70, "s": "\u00e9\\n", "z": null}, "5", 5, "x", [1, "a"], null, true]'
+    df = spark.createDataFrame([("p.json", text)], "path string, content string")
+    from scholarlake.operators.bronze import json_roundtrip
+    got = [json.loads(r.work_json) for r in json_roundtrip(df).orderBy("work_pos").collect()]
+    assert got == json.loads(text)
+
+
 # Documents made up for the test, one per way a file can be bad.
 DOCUMENTS = [
     ("ok", '[{"id": "W1"}, null, 5]', "ok", 3),
