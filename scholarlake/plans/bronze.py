@@ -60,7 +60,10 @@ def harvest_requests(spark: SparkSession, requests: DataFrame, catalog: DataFram
                                 F.lit(run_id))
     docs = docs.persist()
     write_documents(docs, bronze_dir)
-    files = docs.select("concept_name", "requested_at", "file_name", "n_works")
+    # Keep the small per-file report and release the documents themselves.
+    files = docs.select("concept_name", "requested_at", "file_name", "n_works").persist()
+    files.count()
+    docs.unpersist()
     unmatched = resolved.where(F.col("concept_id").isNull()).select("concept_name", "requested_at")
     return HarvestRun(selected.drop("fingerprint"), files, unmatched, bronze_dir)
 

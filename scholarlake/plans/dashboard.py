@@ -25,11 +25,15 @@ class MasterStore:
     """Loaded masters, one per (session, path)."""
 
     _lock = threading.Lock()
-    _loaded: dict[tuple[int, str], DataFrame] = {}
+    _loaded: dict[tuple[str, str], DataFrame] = {}
+
+    @staticmethod
+    def _key(spark: SparkSession, path: str) -> tuple[str, str]:
+        return spark.sparkContext.applicationId, path
 
     @classmethod
     def get(cls, spark: SparkSession, path: str) -> DataFrame | None:
-        key = (id(spark), path)
+        key = cls._key(spark, path)
         with cls._lock:
             if key not in cls._loaded:
                 raw = read_layer(spark, path, SILVER)
@@ -40,7 +44,7 @@ class MasterStore:
 
     @classmethod
     def refresh(cls, spark: SparkSession, path: str) -> DataFrame | None:
-        key = (id(spark), path)
+        key = cls._key(spark, path)
         with cls._lock:
             old = cls._loaded.pop(key, None)
         if old is not None:

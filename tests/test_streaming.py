@@ -9,6 +9,7 @@ import brute
 from conftest import canon, data_dir
 from scholarlake.operators import marts
 from scholarlake.plans import silver as sv
+from scholarlake.schemas import SILVER_COLUMNS
 from scholarlake.streaming import snapshots as st
 
 
@@ -83,3 +84,20 @@ def test_approx_trends_stream_is_close(spark, scratch):
     assert got.keys() == exact.keys()
     assert all(got[k][1] == exact[k][1] for k in exact)
     assert all(abs(got[k][0] - exact[k][0]) <= max(1, 0.1 * exact[k][0]) for k in exact)
+
+
+def test_folder_stream_equals_batch_read(spark, scratch):
+    # Land real snapshot files with the harvest writer, then stream the folder.
+    from scholarlake.plans import bronze
+    from scholarlake.operators.flatten import bronze_to_silver_rows
+    from scholarlake.sources.bronze import read_snapshot_folder, stream_snapshot_folder
+
+    tables = data_dir("sf0.001")
+    folder = f"{scratch}/bronze"
+    bronze.write_bronze_snapshots(spark, tables, folder)
+    root = f"{scratch}/folder_stream"
+    st.silver_stream(spark, stream_snapshot_folder(spark, folder, max_files_per_trigger=3), root)
+    streamed = st.read_batches(spark, root, "silver").select(*SILVER_COLUMNS)
+    batch = bronze_to_silver_rows(read_snapshot_folder(spark, folder))
+    assert streamed.count() > 0
+    assert canon(streamed.collect()) == canon(batch.collect())
