@@ -60,8 +60,7 @@ def walk_positions(pages: DataFrame, max_steps: int) -> DataFrame:
     steps are taken per chain: a chain never needs more pages than works
     it may keep, as every usable page holds at least one.
     """
-    shared_dir(pages.sparkSession)
-    nodes = pages.where("usable")
+    nodes = pages.where("usable").select(*CHAIN, "cursor", "next_cursor")
     jump = _links(nodes).checkpoint()
     visited = nodes.where(F.col("cursor") == FIRST_CURSOR).select(
         *CHAIN, "cursor", F.lit(0).cast("int").alias("step")).checkpoint()
@@ -89,31 +88,40 @@ def walk_positions(pages: DataFrame, max_steps: int) -> DataFrame:
     return visited
 
 
-def chain_works(pages: DataFrame, limit: int) -> DataFrame:
+def walk(pages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Parse the stored pages once and walk every chain.
+
+    Returns (stored pages, visited steps).  The parsed pages are
+    checkpointed, so bodies are parsed once however many rounds run.
+    """
+    shared_dir(pages.sparkSession)
+    stored = stored_pages(pages).checkpoint()
+    return stored, walk_positions(stored, limit)
+
+
+def chain_works(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Works of every chain in walk order, the first ``limit`` of each.
 
     Columns: run_id, concept_name, page_seq (1-based step), position
     (1-based over the chain) and element (the work's JSON text).
     """
-    stored = stored_pages(pages)
-    steps = walk_positions(stored, limit)
-    walked = steps.join(stored, CHAIN + ["cursor"]).select(
+    stored, steps = walked or walk(pages, limit)
+    walked_pages = steps.join(stored, CHAIN + ["cursor"]).select(
         *CHAIN, "step", F.size("results").alias("_n"), "results")
     # A chain holds at most ``limit`` walked pages, so this window is bounded.
     before = F.sum("_n").over(Window.partitionBy(*CHAIN).orderBy("step")
                               .rowsBetween(Window.unboundedPreceding, -1))
-    walked = walked.withColumn("_offset", F.coalesce(before, F.lit(0))).where(F.col("_offset") < limit)
-    works = walked.select(*CHAIN, (F.col("step") + 1).cast("int").alias("page_seq"), "_offset",
-                          F.posexplode("results").alias("_i", "element"))
+    walked_pages = walked_pages.withColumn("_offset", F.coalesce(before, F.lit(0))).where(F.col("_offset") < limit)
+    works = walked_pages.select(*CHAIN, (F.col("step") + 1).cast("int").alias("page_seq"), "_offset",
+                                F.posexplode("results").alias("_i", "element"))
     return (works.withColumn("position", (F.col("_offset") + F.col("_i") + 1).cast("int"))
             .where(F.col("position") <= limit)
             .select(*CHAIN, "page_seq", "position", "element"))
 
 
-def cut_short(pages: DataFrame, limit: int) -> DataFrame:
+def cut_short(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Chains whose walk ended at a failed page: run_id, concept_name, failed_cursor."""
-    stored = stored_pages(pages)
-    steps = walk_positions(stored, limit)
+    stored, steps = walked or walk(pages, limit)
     last = steps.groupBy(*CHAIN).agg(F.max_by("cursor", "step").alias("cursor"))
     tail = last.join(stored, CHAIN + ["cursor"]).select(*CHAIN, F.col("next_cursor").alias("failed_cursor"))
     failed = stored.where(~F.col("usable")).select(*CHAIN, F.col("cursor").alias("failed_cursor"))

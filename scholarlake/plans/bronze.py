@@ -143,7 +143,8 @@ def rebuild_from_pages(spark: SparkSession, pages: DataFrame, limit: int = hv.DE
                        bronze_dir: str | None = None) -> PagesRun:
     """Walk every stored chain and land its works as one snapshot file."""
     bronze_dir = bronze_dir or run_dir(spark, "bronze")
-    works = pg.chain_works(pages, limit).persist()
+    walked = pg.walk(pages, limit)
+    works = pg.chain_works(pages, limit, walked).persist()
     first_fetch = pages.groupBy(*pg.CHAIN).agg(F.min("fetched_at").alias("requested_at"))
     docs = (works.groupBy(*pg.CHAIN)
             .agg(F.array_sort(F.collect_list(F.struct("position", "element"))).alias("_w"))
@@ -158,7 +159,7 @@ def rebuild_from_pages(spark: SparkSession, pages: DataFrame, limit: int = hv.DE
                              F.lit("]")).alias("content")))
     write_documents(docs, bronze_dir)
     out = works.select(*pg.CHAIN, "position", F.get_json_object("element", "$.id").alias("work_id"))
-    return PagesRun(out, pg.cut_short(pages, limit), bronze_dir)
+    return PagesRun(out, pg.cut_short(pages, limit, walked), bronze_dir)
 
 
 def harvest_from_stored_pages(spark: SparkSession, tables_dir: str, limit: int = hv.DEFAULT_LIMIT,

@@ -40,3 +40,15 @@ def test_filters_combine_and_keep_exact_values(spark):
     assert got and all(r.topic == some.topic and r.institution == some.institution
                        and r.publication_year == some.publication_year for r in got)
     assert all(r.domain == some.domain for r in got) or some.domain is None
+
+
+def test_master_store_reloads_after_refresh(spark, scratch):
+    from scholarlake.plans.dashboard import MasterStore
+
+    rows = spark.read.schema(SILVER).parquet(f"{data_dir('sf0.001')}/authorship_rows.parquet")
+    path = f"{scratch}/tables/authorship_rows.parquet"
+    rows.write.parquet(path)
+    assert dashboard.load_master(spark, f"{scratch}/tables").count() == rows.count()
+    rows.limit(10).write.mode("overwrite").parquet(path)
+    assert MasterStore.refresh(spark, path).count() == 10
+    assert dashboard.load_master(spark, f"{scratch}/tables").count() == 10
