@@ -28,11 +28,18 @@ def snapshot_file_name(term: Column, at: Column, run_id: Column) -> Column:
     """
     return F.concat(
         F.lit("works_"), F.replace(term, F.lit(" "), F.lit("_")), F.lit("_"),
-        F.date_format(at, "yyyyMMdd_HHmmss"), F.lit("_"), run_id, F.lit(".json"),
+        utc_stamp(at), F.lit("_"), run_id, F.lit(".json"),
     )
 
 
+def utc_stamp(at: Column) -> Column:
+    """``yyyyMMdd_HHmmss`` of an instant in UTC, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(at, F.current_timezone()), "yyyyMMdd_HHmmss")
+
+
 def snapshot_time(path: Column) -> Column:
     """The harvest time stamped in a snapshot path, as a UTC timestamp."""
     stamp = F.regexp_extract(path, SNAPSHOT_STAMP, 1)
-    return F.when(stamp != "", F.to_timestamp(stamp, "yyyyMMdd_HHmmss"))
+    # The stamp is UTC wall time; parse it as such in any session time zone.
+    parsed = F.from_utc_timestamp(F.to_timestamp(stamp, "yyyyMMdd_HHmmss"), F.current_timezone())
+    return F.when(stamp != "", parsed)

@@ -57,7 +57,9 @@ def merge_greatest(spark: SparkSession, table: str, changes: DataFrame, key: str
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"),
                  *[F.max_by(F.col(c), F.col("_fresh")).alias(c) for c in fresh])
             .select(BUCKET, key, *[F.col("_row").getField(c).alias(c) for c in cols], *fresh))
-    best = best.checkpoint()
+    if old is not None:
+        # The merged buckets are read from the table they replace.
+        best = best.checkpoint()
     best.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
 
 
@@ -69,7 +71,8 @@ def append_new(spark: SparkSession, table: str, rows: DataFrame, key_cols: list[
     old = read_layer(spark, table)
     if old is not None:
         rows = rows.join(old.select(*key_cols, BUCKET), key_cols + [BUCKET], "left_anti")
-    rows = rows.checkpoint()
+        # The new rows are decided by reading the table they are added to.
+        rows = rows.checkpoint()
     rows.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table)
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarlake.functions.text import snapshot_file_name
 from scholarlake.operators import harvest as hv
 from scholarlake.operators import pages as pg
 from scholarlake.schemas import HARVEST_REQUEST
@@ -150,9 +151,8 @@ def rebuild_from_pages(spark: SparkSession, pages: DataFrame, limit: int = hv.DE
             .agg(F.array_sort(F.collect_list(F.struct("position", "element"))).alias("_w"))
             .join(first_fetch, pg.CHAIN)
             .select(*pg.CHAIN, "requested_at",
-                    F.concat(F.lit("works_"), F.replace(F.col("concept_name"), F.lit(" "), F.lit("_")), F.lit("_"),
-                             F.date_format("requested_at", "yyyyMMdd_HHmmss"), F.lit("_"), F.col("run_id"),
-                             F.lit(".json")).alias("file_name"),
+                    snapshot_file_name(F.col("concept_name"), F.col("requested_at"), F.col("run_id"))
+                    .alias("file_name"),
                     F.concat(F.lit("["),
                              F.array_join(F.transform("_w", lambda w: F.coalesce(w.getField("element"),
                                                                                   F.lit("null"))), ",\n"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,30 +48,34 @@ class GoldRun:
 def build_gold(spark: SparkSession, silver: DataFrame | None, gold_dir: str | None = None) -> GoldRun:
     """Overwrite yearly_trends, top_authors, top_institutions, top_works and all_works.
 
-    Each mart is its own job reading only the silver columns it needs.
-    Sorted marts are written in their reading order.  A missing silver
-    table is a quiet stop that writes nothing.
+    Each table is its own job reading only the silver columns it needs;
+    the five jobs are independent, so they are submitted together and
+    share the cluster.  Sorted marts are written in their reading order.
+    A missing silver table is a quiet stop that writes nothing.
     """
     gold_dir = gold_dir or run_dir(spark, "gold")
     if silver is None:
         return GoldRun(spark.createDataFrame([], REPORT), gold_dir)
-    counts = {
-        "yearly_trends": _write(
+    tables = {
+        "yearly_trends": lambda: _write(
             marts.yearly_trends(silver).orderBy(*HIERARCHY, "publication_year"),
             f"{gold_dir}/yearly_trends", "yearly_trends"),
-        "top_authors": _write(
+        "top_authors": lambda: _write(
             marts.author_totals(silver).orderBy(F.desc("total_citations"), *HIERARCHY, "author_name"),
             f"{gold_dir}/top_authors", "top_authors"),
-        "top_institutions": _write(
+        "top_institutions": lambda: _write(
             marts.institution_totals(silver).orderBy(F.desc("total_works"), *HIERARCHY, "institution"),
             f"{gold_dir}/top_institutions", "top_institutions"),
-        "top_works": _write(
+        "top_works": lambda: _write(
             marts.top_works_per_topic(marts.collapse_works(silver))
             .orderBy(F.desc("cited_by_count"), "topic", "rank")
             .select("domain", "field", "topic", "title", "cited_by_count", "publication_year", "institution"),
             f"{gold_dir}/top_works", "top_works"),
-        MASTER: publish(silver, gold_dir),
+        MASTER: lambda: publish(silver, gold_dir),
     }
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(job) for name, job in tables.items()}
+        counts = {name: future.result() for name, future in futures.items()}
     report = spark.createDataFrame(list(counts.items()), REPORT)
     return GoldRun(report, gold_dir)
 

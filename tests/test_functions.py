@@ -39,3 +39,16 @@ def test_snapshot_file_name_and_time(spark):
     assert name == "works_artificial_intelligence__20260116_003331_0abc1234.json"
     back = spark.createDataFrame([("bronze/" + name,)], "p string").select(snapshot_time(F.col("p"))).first()[0]
     assert back.replace(tzinfo=None) == at.replace(tzinfo=None)
+
+
+def test_stamps_ignore_session_time_zone(spark):
+    at = dt.datetime(2026, 1, 16, 0, 33, 31, tzinfo=dt.timezone.utc)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("x", at)], "t string, at timestamp")
+        name = df.select(snapshot_file_name(F.col("t"), F.col("at"), F.lit("00000000")).alias("n")).first().n
+        assert name == "works_x_20260116_003331_00000000.json"
+        back = df.select(F.unix_timestamp(snapshot_time(F.lit("bronze/" + name))).alias("u")).first().u
+        assert back == int(at.timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
