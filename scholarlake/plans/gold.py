@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.operators import marts
-from scholarlake.schemas import HIERARCHY, SILVER, SILVER_COLUMNS
+from scholarlake.schemas import HIERARCHY, ROW_ORDER, SILVER, SILVER_COLUMNS
 from scholarlake.session import run_dir
 from scholarlake.sources.tables import read_layer, table_path
 
@@ -28,9 +28,14 @@ def _write(df: DataFrame, path: str, name: str, partition_by: list[str] | None =
 
 
 def publish(silver: DataFrame, gold_dir: str) -> int:
-    """Write silver unchanged as the master, laid out by publication year."""
-    return _write(silver.select(*SILVER_COLUMNS).repartition("publication_year"),
-                  f"{gold_dir}/{MASTER}", MASTER, ["publication_year"])
+    """Write silver unchanged as the master, laid out by publication year.
+
+    Rows are range-partitioned on the year and then the row order, so a
+    year holding a large share of all rows is split over many tasks and
+    files while small years stay in few; files come out sorted by row.
+    """
+    laid_out = silver.select(*SILVER_COLUMNS).repartitionByRange("publication_year", *ROW_ORDER)
+    return _write(laid_out, f"{gold_dir}/{MASTER}", MASTER, ["publication_year"])
 
 
 def read_master(spark: SparkSession, gold_dir: str) -> DataFrame | None:
