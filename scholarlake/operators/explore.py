@@ -230,19 +230,38 @@ def top_authors_per_topic(master: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
 def works_per_year_by_domain(master: DataFrame) -> DataFrame:
     """Works per year for every domain option, 'All' included, in one job.
 
-    One aggregation over grouping sets (domain, work_id) and (work_id)
-    finds each work's first row both within its domain and overall, so
-    the master is read and shuffled once.
+    Each work's first row is found once per (domain, work_id), null
+    domains included; its first row overall is the least of those, so
+    the 'All' series comes from the much smaller per-domain result and
+    the master is aggregated only once.
     """
     rows = master.select("domain", "work_id", *ROW_ORDER, "publication_year")
-    firsts = (rows.groupingSets([["domain", "work_id"], ["work_id"]], "domain", "work_id")
-              .agg(F.min(F.struct(*ROW_ORDER, "publication_year")).alias("_first"),
-                   F.grouping("domain").alias("_all")))
-    options = firsts.where((F.col("_all") == 1) | F.col("domain").isNotNull()).select(
-        F.when(F.col("_all") == 1, F.lit(ALL)).otherwise(F.col("domain")).alias("domain"),
-        F.col("_first.publication_year").alias("publication_year"),
-    )
-    return options.groupBy("domain", "publication_year").agg(F.count(F.lit(1)).alias("total_works"))
+    # Both branches below share this aggregation's shuffle (exchange reuse).
+    per_domain = (rows.groupBy("domain", "work_id")
+                  .agg(F.min(F.struct(*ROW_ORDER, "publication_year")).alias("_first")))
+    overall = (per_domain.groupBy("work_id").agg(F.min("_first").alias("_first"))
+               .select(F.lit(ALL).alias("domain"), F.col("_first.publication_year").alias("publication_year")))
+    # The test also reads the aggregate's result, so it stays above the
+    # aggregation and both series keep one plan for it (a test on domain
+    # alone would be pushed below and split the aggregation in two).
+    named = F.col("domain").isNotNull() | F.col("_first").isNull()
+    by_domain = per_domain.where(named).select(
+        "domain", F.col("_first.publication_year").alias("publication_year"))
+    return (by_domain.unionByName(overall)
+            .groupBy("domain", "publication_year").agg(F.count(F.lit(1)).alias("total_works")))
+
+
+WORK_PANEL_COLUMNS = ["work_id", *ROW_ORDER, "title", "cited_by_count", "publication_year", "topic"]
+
+
+def panel_works(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """First row per work of the filtered rows, carrying only ``columns``.
+
+    Work-level panels need a few columns of the first row; leaving the
+    rest out of the aggregated struct halves the cost of the dedupe.
+    """
+    cols = columns or WORK_PANEL_COLUMNS
+    return distinct_works(rows.select(*cols))
 
 
 def master_columns(df: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Exploration jobs over the published master table.
 
 The master is loaded once per session and table, with the domain remap
-applied, and kept (memory first, spilling to disk) for every panel
-query; ``MasterStore.refresh`` drops and reloads it after a pipeline run.
+applied, and the same DataFrame serves every panel query: its file
+listing and schema are resolved once, and each panel reads only the
+columns and year partitions it needs.  ``MasterStore.refresh`` drops and
+reloads it after a pipeline run.  Holding the rows themselves in the
+cache is left to ``MasterStore.storage_level``: on large masters a cache
+costs more to fill than the columnar scans it saves.
 """
 
 from __future__ import annotations
@@ -15,15 +19,20 @@ from pyspark.sql import functions as F
 
 from scholarlake.operators import explore as ex
 from scholarlake.operators.explore import ExploreFilters
-from scholarlake.schemas import SILVER
+from scholarlake.schemas import ROW_ORDER, SILVER
 from scholarlake.sources.tables import read_layer, table_path
 
 MASTER_TABLE = "authorship_rows"
 
 
 class MasterStore:
-    """Loaded masters, one per (session, path)."""
+    """Loaded masters, one per (session, path).
 
+    Set ``storage_level`` (for example ``StorageLevel.MEMORY_AND_DISK``)
+    to also cache the rows of masters that fit the cluster's memory.
+    """
+
+    storage_level: StorageLevel | None = None
     _lock = threading.Lock()
     _loaded: dict[tuple[str, str], DataFrame] = {}
 
@@ -39,7 +48,10 @@ class MasterStore:
                 raw = read_layer(spark, path, SILVER)
                 if raw is None:
                     return None
-                cls._loaded[key] = ex.remap_domain(raw).persist(StorageLevel.MEMORY_AND_DISK)
+                master = ex.remap_domain(raw)
+                if cls.storage_level is not None:
+                    master = master.persist(cls.storage_level)
+                cls._loaded[key] = master
             return cls._loaded[key]
 
     @classmethod
@@ -74,14 +86,18 @@ def distinct_works(spark: SparkSession, tables_dir: str,
     return ex.distinct_works(filter_authorships(spark, tables_dir, filters))
 
 
+def _works(spark: SparkSession, tables_dir: str, filters: ExploreFilters, columns: list[str]) -> DataFrame:
+    return ex.panel_works(filter_authorships(spark, tables_dir, filters), ["work_id", *ROW_ORDER, *columns])
+
+
 def headline_kpis(spark: SparkSession, tables_dir: str,
                   filters: ExploreFilters = ExploreFilters()) -> DataFrame:
-    return ex.headline_kpis(distinct_works(spark, tables_dir, filters))
+    return ex.headline_kpis(_works(spark, tables_dir, filters, ["cited_by_count", "publication_year"]))
 
 
 def works_per_year(spark: SparkSession, tables_dir: str,
                    filters: ExploreFilters = ExploreFilters()) -> DataFrame:
-    return ex.works_per_year(distinct_works(spark, tables_dir, filters))
+    return ex.works_per_year(_works(spark, tables_dir, filters, ["publication_year"]))
 
 
 def top_authors_by_citations(spark: SparkSession, tables_dir: str,
@@ -96,7 +112,7 @@ def top_institutions_by_volume(spark: SparkSession, tables_dir: str,
 
 def most_cited_works(spark: SparkSession, tables_dir: str,
                      filters: ExploreFilters = ExploreFilters()) -> DataFrame:
-    return ex.most_cited_works(distinct_works(spark, tables_dir, filters))
+    return ex.most_cited_works(ex.panel_works(filter_authorships(spark, tables_dir, filters)))
 
 
 def detail_rows(spark: SparkSession, tables_dir: str,
@@ -150,7 +166,7 @@ def dashboard_session(spark: SparkSession, tables_dir: str,
     """
     master = _master(spark, tables_dir)
     rows = ex.filter_authorships(master, filters)
-    works = ex.distinct_works(rows)
+    works = ex.panel_works(rows)
 
     def panel(name: str, df: DataFrame, position, label, value, detail=None) -> DataFrame:
         return df.select(
