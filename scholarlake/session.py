@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     # snapshot documents follows that.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
+    # Several jobs checkpoint every round (chain walks, merges, facet
+    # numbering); Spark removes those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
