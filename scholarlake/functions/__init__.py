@@ -4,7 +4,6 @@ from scholarlake.functions.numbers import lenient_int
 from scholarlake.functions.json import (
     STRICT_JSON,
     json_document,
-    json_elements,
 )
 from scholarlake.functions.text import (
     format_count,
@@ -19,7 +18,6 @@ __all__ = [
     "first_institution",
     "format_count",
     "json_document",
-    "json_elements",
     "lenient_int",
     "snapshot_file_name",
     "snapshot_time",

@@ -52,8 +52,3 @@ def json_document(content: Column) -> Column:
         .otherwise(F.lit(OK))
     )
     return F.struct(status.alias("status"), F.when(status == OK, elements).alias("elements"))
-
-
-def json_elements(text: Column) -> Column:
-    """Element texts of a JSON array text, null when it is not an array."""
-    return F.when(text.rlike(r"^\s*\["), F.from_json(text, "array<string>", STRICT_JSON))

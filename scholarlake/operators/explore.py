@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.text import format_count, truncate_label
 from scholarlake.operators.ranking import global_positions, top_k, top_k_per_group
-from scholarlake.schemas import ROW_ORDER, SILVER_COLUMNS
+from scholarlake.schemas import ROW_ORDER
 
 ALL = "All"
 # The dashboard files works of this field under the Humanities domain.
@@ -262,8 +262,3 @@ def panel_works(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """
     cols = columns or WORK_PANEL_COLUMNS
     return distinct_works(rows.select(*cols))
-
-
-def master_columns(df: DataFrame) -> DataFrame:
-    """The master's columns in silver order."""
-    return df.select(*SILVER_COLUMNS)

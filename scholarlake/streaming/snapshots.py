@@ -120,7 +120,7 @@ def _table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_snapshot_table(spark, table_path(tables_dir, "snapshot_files"))
 
 
-def read_batches(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """A per-batch table without its batch column."""
     df = read_layer(spark, f"{root}/{table}")
     return None if df is None else df.drop("batch")
