@@ -97,3 +97,40 @@ def test_long_chain_is_walked_in_order(spark):
          for i in range(n)], API_PAGE)
     got = [json.loads(r.element)["id"] for r in pg.chain_works(pages, 500).orderBy("position").collect()]
     assert got == [f"W{i}" for i in range(n)]
+
+
+def test_walk_matches_a_plain_walk_on_many_chains(spark):
+    import random
+
+    # Made-up chains of random length, some failing midway, some pages stored twice.
+    rng = random.Random(7)
+    rows, rid = [], 0
+    for c in range(60):
+        n, fail_at = rng.randint(1, 20), rng.choice([None, None, rng.randint(0, 19)])
+        for i in range(n):
+            nxt = f"c{c}_{i + 1}" if i + 1 < n else None
+            ids = [f"W{c}_{i}_{j}" for j in range(rng.randint(1, 4))]
+            body = (json.dumps({"meta": {"next_cursor": nxt}, "results": [{"id": x} for x in ids]})
+                    if fail_at != i else '{"error": "made up"}')
+            for _ in range(2 if rng.random() < 0.1 else 1):
+                rows.append((rid, f"r{c % 5}", f"T{c}", i + 1, "*" if i == 0 else f"c{c}_{i}",
+                             200 if fail_at != i else 503, AT + dt.timedelta(seconds=rid), body))
+                rid += 1
+    expected = {}
+    by_chain = {}
+    for r in rows:
+        by_chain.setdefault((r[1], r[2]), {}).setdefault(r[4], r)
+    for key, stored in by_chain.items():
+        out, cur = [], "*"
+        while cur in stored and stored[cur][5] == 200:
+            body = json.loads(stored[cur][7])
+            if not body.get("results"):
+                break
+            out += [w["id"] for w in body["results"]]
+            cur = body["meta"]["next_cursor"]
+        if out:
+            expected[key] = out[:50]
+    got = {}
+    for r in pg.chain_works(spark.createDataFrame(rows, API_PAGE), 50).collect():
+        got.setdefault((r.run_id, r.concept_name), []).append((r.position, json.loads(r.element)["id"]))
+    assert {k: [w for _, w in sorted(v)] for k, v in got.items()} == expected
