@@ -2,7 +2,9 @@
 
     python -m scholarlake JOB TABLES_DIR OUTPUT_DIR [--master URL]
 
-JOB is any job name listed by ``python -m scholarlake --list``.  The job
+JOB is any job name listed by ``python -m scholarlake --list``.
+Exploration jobs take a filter selection: ``--domain``, ``--topic``,
+``--years LO-HI`` and ``--institution NAME`` (repeatable).  The job
 reads its input tables from TABLES_DIR (``<table>.parquet`` folders or
 files) and its result is written as parquet to OUTPUT_DIR, which must not
 exist yet.  Jobs that
@@ -13,8 +15,10 @@ keep intermediate layers put them under the session's
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
+from scholarlake.operators.explore import ExploreFilters
 from scholarlake.plans import bronze, dashboard, gold, gold_marts, refresh, silver
 from scholarlake.streaming import snapshots
 
@@ -49,6 +53,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master URL (default: from the environment)")
+    parser.add_argument("--domain", default="All", help="exploration filter: domain (default All)")
+    parser.add_argument("--topic", default="All", help="exploration filter: topic (default All)")
+    parser.add_argument("--years", default=None, help="exploration filter: LO-HI, inclusive")
+    parser.add_argument("--institution", action="append", default=[],
+                        help="exploration filter: an institution to keep (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -59,9 +68,16 @@ def main(argv: list[str] | None = None) -> int:
     from scholarlake.session import build_session
 
     spark = build_session(f"scholarlake-{args.job}", args.master)
+    job = JOBS[args.job]
+    kwargs = {}
+    if "filters" in inspect.signature(job).parameters:
+        lo, hi = (int(y) for y in args.years.split("-", 1)) if args.years else (None, None)
+        kwargs["filters"] = ExploreFilters(args.domain, args.topic, lo, hi, tuple(args.institution))
+    elif args.job == "topic_facet":
+        kwargs["domain"] = args.domain
     # The output folder must not exist yet: results never replace a folder
     # the caller named.
-    JOBS[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
+    job(spark, args.tables_dir, **kwargs).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 
