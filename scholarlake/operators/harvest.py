@@ -25,7 +25,8 @@ REQUEST_KEY = ["concept_name", "requested_at"]
 
 
 def _term_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    terms = requests.select(*REQUEST_KEY, F.lower("concept_name").alias("_term"))
+    # Distinct keys: a request stored twice still counts each match once.
+    terms = requests.select(*REQUEST_KEY, F.lower("concept_name").alias("_term")).distinct()
     names = catalog.select("concept_id", "display_name", "works_count",
                            F.lower("display_name").alias("_name"))
     if terms.count() <= BROADCAST_TERMS:

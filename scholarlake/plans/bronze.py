@@ -184,7 +184,8 @@ resolved AS (
                                 ORDER BY (lower(c.display_name) = lower(r.concept_name)) DESC,
                                          c.works_count DESC NULLS LAST, c.concept_id) AS rn,
              count(*) OVER (PARTITION BY r.concept_name, r.requested_at) AS matches
-      FROM harvest_requests r JOIN concept_catalog c ON contains(lower(c.display_name), lower(r.concept_name))
+      FROM (SELECT DISTINCT concept_name, requested_at FROM harvest_requests) r
+      JOIN concept_catalog c ON contains(lower(c.display_name), lower(r.concept_name))
     ) WHERE rn = 1
   ) m ON m.concept_name = r.concept_name AND m.requested_at = r.requested_at
 )"""
