@@ -187,8 +187,10 @@ def snapshot_contents(resolved: DataFrame, selected: DataFrame, run_ts: Column,
     written with explicit nulls and unescaped Unicode; a resolved request
     without works gets ``[]``.
     """
-    matched = resolved.where(F.col("concept_id").isNotNull())
-    docs = (selected.groupBy(*REQUEST_KEY)
+    # One document per distinct request, each work once, even if a request
+    # row was stored twice.
+    matched = resolved.where(F.col("concept_id").isNotNull()).dropDuplicates(REQUEST_KEY)
+    docs = (selected.dropDuplicates(REQUEST_KEY + ["rank"]).groupBy(*REQUEST_KEY)
             .agg(F.array_sort(F.collect_list(F.struct(
                 F.col("rank"), F.to_json(F.col("record"), {"ignoreNullFields": "false"}).alias("json")
             ))).alias("_works")))
