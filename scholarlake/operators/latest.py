@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarlake.functions.numbers import lenient_int
 from scholarlake.functions.text import snapshot_time
@@ -39,6 +40,10 @@ def citation_candidates(files: DataFrame) -> DataFrame:
 
 
 LATEST_WORK_FIELDS = ["title", "publication_year", "cited_by_count", "topic", "domain", "field"]
+LATEST_WORKS = T.StructType(
+    [SILVER[c] for c in ["work_id", *LATEST_WORK_FIELDS]]
+    + [T.StructField("snapshot_time", T.TimestampType()), T.StructField("source_file", T.StringType()),
+       T.StructField("snapshots", T.LongType())])
 
 
 def latest_work_candidates(rows: DataFrame) -> DataFrame:
@@ -70,10 +75,15 @@ def merge_latest_works(spark: SparkSession, rows: DataFrame, root: str,
              .select("work_id", "source_file"))
     upsert.append_new(spark, f"{root}/work_snapshots", pairs, ["work_id", "source_file"], "work_id", buckets)
     seen = upsert.read_keyed(spark, f"{root}/work_snapshots")
+    if seen is None:
+        return spark.createDataFrame([], LATEST_WORKS)
     counts = seen.join(pairs.select("work_id").distinct(), "work_id", "left_semi") \
         .groupBy("work_id").agg(F.count_distinct("source_file").alias("snapshots"))
     changes = latest_work_candidates(rows).join(counts, "work_id")
     upsert.merge_greatest(spark, f"{root}/latest_works", changes, "work_id", "_order", buckets,
                           fresh=("snapshots",))
-    return upsert.read_keyed(spark, f"{root}/latest_works").select(
+    table = upsert.read_keyed(spark, f"{root}/latest_works")
+    if table is None:
+        return spark.createDataFrame([], LATEST_WORKS)
+    return table.select(
         "work_id", *LATEST_WORK_FIELDS, "snapshot_time", "source_file", F.col("snapshots").cast("bigint"))

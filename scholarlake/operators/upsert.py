@@ -12,6 +12,7 @@ batch is harmless.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +46,19 @@ def merge_greatest(spark: SparkSession, table: str, changes: DataFrame, key: str
     """
     shared_dir(spark)
     changes = changes.withColumn(BUCKET, bucket_of(F.col(key), buckets)).withColumn("_fresh", F.lit(1))
-    touched = _touched(changes)
-    if not touched:
-        return
+    cols = [c for c in changes.columns if c not in (key, BUCKET, "_fresh") and c not in fresh]
     old = read_layer(spark, table)
     if old is not None:
+        # The changes feed both the bucket list and the merge; keep them once.
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        touched = _touched(changes)
+        if not touched:
+            changes.unpersist()
+            return
         old = old.where(F.col(BUCKET).isin(touched)).withColumn("_fresh", F.lit(0))
-    both = changes if old is None else changes.unionByName(old)
-    cols = [c for c in changes.columns if c not in (key, BUCKET, "_fresh") and c not in fresh]
+        both = changes.unionByName(old)
+    else:
+        both = changes
     best = (both.groupBy(BUCKET, key)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"),
                  *[F.max_by(F.col(c), F.col("_fresh")).alias(c) for c in fresh])
@@ -60,6 +66,7 @@ def merge_greatest(spark: SparkSession, table: str, changes: DataFrame, key: str
     if old is not None:
         # The merged buckets are read from the table they replace.
         best = best.checkpoint()
+        changes.unpersist()
     best.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
 
 

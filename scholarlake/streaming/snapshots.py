@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarlake.functions.json import OK
 from scholarlake.operators import bronze as br
@@ -28,6 +29,14 @@ from scholarlake.sources.bronze import stream_snapshot_table
 from scholarlake.sources.tables import read_layer, table_path
 
 
+LATEST_CITATIONS = T.StructType([
+    T.StructField("work_id", T.StringType()),
+    T.StructField("cited_by_count", T.LongType()),
+    T.StructField("snapshot_time", T.TimestampType()),
+    T.StructField("source_file", T.StringType()),
+])
+
+
 @dataclass
 class StreamRun:
     root: str
@@ -155,6 +164,8 @@ def stream_latest_citations(spark: SparkSession, tables_dir: str, root: str | No
     root = root or run_dir(spark, "latest")
     latest_citations_stream(spark, _table_stream(spark, tables_dir), root)
     out = upsert.read_keyed(spark, f"{root}/latest_citations")
+    if out is None:
+        return spark.createDataFrame([], LATEST_CITATIONS)
     return out.select("work_id", "cited_by_count", "snapshot_time", "source_file")
 
 

@@ -40,3 +40,11 @@ def test_merge_in_two_parts_equals_one_merge_and_is_idempotent(spark, scratch):
     assert once == canon(_brute(pd.read_parquet(f"{folder}/authorship_rows.parquet")))
     again = canon(_slim(lt.merge_latest_works(spark, rows, root)).collect())
     assert again == once
+
+
+def test_merging_nothing_gives_an_empty_table(spark, scratch):
+    rows = spark.read.schema(SILVER).parquet(f"{data_dir('sf0.001')}/authorship_rows.parquet").limit(0)
+    out = lt.merge_latest_works(spark, rows, f"{scratch}/empty")
+    assert out.count() == 0
+    assert out.columns == ["work_id", "title", "publication_year", "cited_by_count", "topic", "domain", "field",
+                           "snapshot_time", "source_file", "snapshots"]
