@@ -164,7 +164,18 @@ def dashboard_session(spark: SparkSession, tables_dir: str,
     rankings; ``detail`` the detail rows.  Work-level panels share one
     deduplication of the filtered rows.
     """
-    master = _master(spark, tables_dir)
+    return session_panels(_master(spark, tables_dir), filters)
+
+
+def explore_master(spark: SparkSession, master_path: str,
+                   filters: ExploreFilters = ExploreFilters()) -> DataFrame | None:
+    """The panels of one selection over any published master (such as gold ``all_works``)."""
+    master = MasterStore.get(spark, master_path)
+    return None if master is None else session_panels(master, filters)
+
+
+def session_panels(master: DataFrame, filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """The panels of ``dashboard_session`` over a remapped master DataFrame."""
     rows = ex.filter_authorships(master, filters)
     works = ex.panel_works(rows)
 

@@ -52,3 +52,11 @@ def test_session_panels_match_single_queries(spark):
     assert growth == {tuple(r) for r in dashboard.works_per_year(spark, tables, filters).collect()}
     assert panel("detail").count() == dashboard.detail_rows(spark, tables, filters).count()
     assert panel("domain_facet").count() == dashboard.domain_facet(spark, tables).count()
+
+
+def test_pipeline_output_can_be_explored(spark, scratch):
+    tables = data_dir("sf0.001")
+    gold.silver_to_gold(spark, tables, f"{scratch}/gold")
+    panels = dashboard.explore_master(spark, f"{scratch}/gold/all_works")
+    kpi = {r.label: r.value for r in panels.where(F.col("panel") == "kpi").collect()}
+    assert kpi["total_works"] == dashboard.headline_kpis(spark, tables).first().total_works

@@ -134,3 +134,13 @@ def test_walk_matches_a_plain_walk_on_many_chains(spark):
     for r in pg.chain_works(spark.createDataFrame(rows, API_PAGE), 50).collect():
         got.setdefault((r.run_id, r.concept_name), []).append((r.position, json.loads(r.element)["id"]))
     assert {k: [w for _, w in sorted(v)] for k, v in got.items()} == expected
+
+
+def test_bronze_folder_to_silver(spark, scratch):
+    from scholarlake.plans import silver
+
+    requests = spark.createDataFrame([("physics", 3, AT)], HARVEST_REQUEST)
+    bronze.harvest_requests(spark, requests, _catalog(spark), _works(spark), f"{scratch}/bronze", AT, "0abc1234")
+    run = silver.bronze_folder_to_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    assert run.rows_written == 3 and run.files_found == 1
+    assert sorted(r.work_id for r in run.silver.collect()) == ["W1", "W2", "W3"]
