@@ -30,6 +30,30 @@ NOT_A_LIST = "not_a_list"
 UNREADABLE = "unreadable"
 
 
+def array_read(content: Column) -> Column:
+    """``[<text>,[]]`` read as ``array<array<string>>``: one parse of a document."""
+    return F.from_json(F.concat(F.lit("["), content, F.lit(",[]]")), "array<array<string>>", STRICT_JSON)
+
+
+def document_parts(content: Column, read: Column) -> tuple[Column, Column]:
+    """(status, elements) of a document from its text and its ``array_read``.
+
+    A usable document needs nothing beyond that one read; only documents
+    that fail it are parsed again, as ``[<text>,0]``, to tell the kinds of
+    failure apart.
+    """
+    usable = content.rlike(r"^\s*\[") & read.isNotNull() & (F.size(read) == 2) & F.get(read, 0).isNotNull()
+    wrapped = F.from_json(F.concat(F.lit("["), content, F.lit(",0]")), "array<string>", STRICT_JSON)
+    valid = wrapped.isNotNull() & (F.size(wrapped) == 2)
+    status = (
+        F.when(content.isNull(), F.lit(UNREADABLE))
+        .when(usable, F.lit(OK))
+        .when(~valid, F.lit(MALFORMED))
+        .otherwise(F.lit(NOT_A_LIST))
+    )
+    return status, F.when(usable, F.get(read, 0))
+
+
 def json_document(content: Column) -> Column:
     """Classify a document and split a top-level array into element texts.
 
@@ -40,15 +64,5 @@ def json_document(content: Column) -> Column:
     the JSON text of each array element (null for a JSON null) and is set
     only for ``ok`` documents.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), content, F.lit(",0]")), "array<string>", STRICT_JSON)
-    value = F.get(wrapped, 0)
-    starts_as_array = content.rlike(r"^\s*\[")
-    elements = F.when(starts_as_array, F.from_json(value, "array<string>", STRICT_JSON))
-    valid = wrapped.isNotNull() & (F.size(wrapped) == 2)
-    status = (
-        F.when(content.isNull(), F.lit(UNREADABLE))
-        .when(~valid, F.lit(MALFORMED))
-        .when(elements.isNull(), F.lit(NOT_A_LIST))
-        .otherwise(F.lit(OK))
-    )
-    return F.struct(status.alias("status"), F.when(status == OK, elements).alias("elements"))
+    status, elements = document_parts(content, array_read(content))
+    return F.struct(status.alias("status"), elements.alias("elements"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.json import OK, json_document
+from scholarlake.functions.json import OK, array_read, document_parts
 
 IS_OBJECT = r"^\s*\{"
 
@@ -32,14 +32,31 @@ def spread(files: DataFrame) -> DataFrame:
     return files
 
 
+def explode_parsed(df: DataFrame, array_col: str, pos_col: str, value_col: str) -> DataFrame:
+    """One row per element of a computed array, with its 0-based position.
+
+    For a plain explode Spark infers a filter (array not null and not
+    empty) and pushes it below the projection that computes the array,
+    copying the JSON parse into an interpreted filter.  The outer form
+    infers nothing; its placeholder rows for null or empty arrays are
+    dropped by position above the explode, where the parse is done.
+    """
+    others = [c for c in df.columns if c != array_col]
+    out = df.select(*others, F.posexplode_outer(array_col).alias(pos_col, value_col))
+    return out.where(F.col(pos_col).isNotNull())
+
+
 def triaged(files: DataFrame) -> DataFrame:
-    """Snapshot rows with ``status`` and, for usable files, ``elements``."""
-    doc = json_document(F.col("content"))
-    return spread(files).withColumn("_doc", doc).select(
-        "*",
-        F.col("_doc.status").alias("status"),
-        F.col("_doc.elements").alias("elements"),
-    ).drop("_doc")
+    """Snapshot rows with ``status`` and, for usable files, ``elements``.
+
+    The document read is its own column, so it runs once per file however
+    often the status and elements refer to it.
+    """
+    read = spread(files).withColumn("_read", array_read(F.col("content")))
+    status, elements = document_parts(F.col("content"), F.col("_read"))
+    return (read.withColumn("_status", status)
+            .select(*files.columns, F.col("_status").alias("status"),
+                    F.when(F.col("_status") == OK, elements).alias("elements")))
 
 
 def triage_files(files: DataFrame) -> DataFrame:
@@ -65,9 +82,10 @@ def bronze_elements(files: DataFrame, already_triaged: bool = False) -> DataFram
     across snapshots all appear.  Pass ``already_triaged`` with the output
     of ``triaged`` to reuse one parse.
     """
-    return ((files if already_triaged else triaged(files))
-            .where(F.col("status") == OK)
-            .select(F.col("path").alias("source_file"), F.posexplode("elements").alias("work_pos", "element")))
+    # ``elements`` is null except for usable files, so no status filter is
+    # needed; see ``explode_parsed`` for why the outer form is used.
+    return explode_parsed((files if already_triaged else triaged(files)).select(
+        F.col("path").alias("source_file"), "elements"), "elements", "work_pos", "element")
 
 
 def read_bronze_works(files: DataFrame) -> DataFrame:
@@ -94,11 +112,10 @@ def json_roundtrip(files: DataFrame) -> DataFrame:
     variants = F.expr(
         "coalesce(try_variant_get(try_parse_json(content), '$', 'array<variant>'), "
         "array_repeat(CAST(NULL AS VARIANT), size(elements)))")
-    pairs = (triaged(files)
-             .where(F.col("status") == OK)
-             .select(F.col("path").alias("source_file"),
-                     F.posexplode(F.arrays_zip(F.col("elements").alias("text"), variants.alias("value")))
-                     .alias("work_pos", "e")))
+    zipped = triaged(files).select(
+        F.col("path").alias("source_file"),
+        F.arrays_zip(F.col("elements").alias("text"), variants.alias("value")).alias("_zip"))
+    pairs = explode_parsed(zipped, "_zip", "work_pos", "e")
     return pairs.select(
         "source_file", F.col("work_pos").cast("int").alias("work_pos"),
         F.coalesce(F.to_json(F.col("e.value")), F.col("e.text"), F.lit("null")).alias("work_json"),

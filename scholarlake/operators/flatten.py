@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scholarlake.functions.json import STRICT_JSON
 from scholarlake.functions.nested import first_institution, topic_columns
 from scholarlake.functions.numbers import lenient_int
-from scholarlake.operators.bronze import IS_OBJECT, bronze_elements
+from scholarlake.operators.bronze import IS_OBJECT, bronze_elements, explode_parsed
 from scholarlake.schemas import SILVER_COLUMNS, WORK_RECORD
 
 
@@ -40,9 +40,11 @@ def flatten_authorships(works: DataFrame, work_col: str = "work", keep: list[str
     """
     keep = keep or []
     w = F.col(work_col)
-    slim = (works.select(*keep, *work_columns(w), w.getField("authorships").alias("_authorships"))
-            .where(F.col("title").isNotNull()))
-    rows = slim.select("*", F.posexplode("_authorships").alias("author_pos", "_a")).drop("_authorships")
+    # Untitled works get no authorship list, so they give no rows without a
+    # filter being pushed onto the parse.
+    slim = works.select(*keep, *work_columns(w),
+                        F.when(w.getField("title").isNotNull(), w.getField("authorships")).alias("_authorships"))
+    rows = explode_parsed(slim, "_authorships", "author_pos", "_a")
     a = F.col("_a")
     return (rows
             .select(
