@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from scholarlake.functions.numbers import lenient_int
 from scholarlake.functions.text import snapshot_time
 from scholarlake.operators import upsert
-from scholarlake.operators.bronze import IS_OBJECT, bronze_elements
+from scholarlake.operators.bronze import IS_OBJECT, explode_parsed, triaged
 from scholarlake.schemas import SILVER
 
 
@@ -24,9 +24,15 @@ def citation_candidates(files: DataFrame) -> DataFrame:
     Columns: work_id, cited_by_count, snapshot_time, source_file and
     ``_order`` (snapshot time, path, negated position), the merge order.
     """
-    elements = bronze_elements(files).where(F.col("element").rlike(IS_OBJECT))
-    rec = F.from_json("element", "id string, cited_by_count string")
-    rows = elements.select(
+    # Each element is parsed inside the array, before the explode, so the
+    # id test below reads the explode's output and is never pushed onto the
+    # parse itself.
+    parsed = triaged(files).select(
+        F.col("path").alias("source_file"),
+        F.transform("elements", lambda e: F.when(e.rlike(IS_OBJECT),
+                                                 F.from_json(e, "id string, cited_by_count string"))).alias("_recs"))
+    rec = F.col("_rec")
+    rows = explode_parsed(parsed, "_recs", "work_pos", "_rec").select(
         rec.getField("id").alias("work_id"),
         lenient_int(rec.getField("cited_by_count")).alias("cited_by_count"),
         snapshot_time(F.col("source_file")).alias("snapshot_time"),
