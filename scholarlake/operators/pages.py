@@ -24,7 +24,7 @@ from scholarlake.session import shared_dir
 
 CHAIN = ["run_id", "concept_name"]
 FIRST_CURSOR = "*"
-BODY_SCHEMA = "meta struct<next_cursor: string>, results array<string>"
+BODY_SCHEMA = "meta: struct<next_cursor: string>, results: array<string>"
 
 
 def stored_pages(pages: DataFrame) -> DataFrame:
@@ -36,11 +36,14 @@ def stored_pages(pages: DataFrame) -> DataFrame:
     """
     first = (pages.groupBy(*CHAIN, "request_cursor")
              .agg(F.min(F.struct("fetched_at", "response_id", "status_code", "body")).alias("_p")))
-    body = F.col("_p.body")
-    is_value = F.size(F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", STRICT_JSON)) == 2
-    parsed = F.when(is_value & body.rlike(r"^\s*\{"), F.from_json(body, BODY_SCHEMA, STRICT_JSON))
-    out = first.select(*CHAIN, F.col("request_cursor").alias("cursor"),
-                       F.col("_p.status_code").alias("status_code"), parsed.alias("_b"))
+    # One strict read of ``[body,{}]``: a body that is exactly one JSON
+    # object gives two elements, the first its parsed meta and results.
+    read = first.select(*CHAIN, F.col("request_cursor").alias("cursor"),
+                        F.col("_p.status_code").alias("status_code"),
+                        F.from_json(F.concat(F.lit("["), F.col("_p.body"), F.lit(",{}]")),
+                                    f"array<struct<{BODY_SCHEMA}>>", STRICT_JSON).alias("_read"))
+    body = F.when(F.size("_read") == 2, F.get(F.col("_read"), 0))
+    out = read.select(*CHAIN, "cursor", "status_code", body.alias("_b"))
     usable = ((F.col("status_code") == 200) & F.col("_b").isNotNull()
               & (F.coalesce(F.size(F.col("_b.results")), F.lit(0)) > 0))
     return out.select(*CHAIN, "cursor", F.col("_b.meta.next_cursor").alias("next_cursor"),

@@ -144,3 +144,16 @@ def test_bronze_folder_to_silver(spark, scratch):
     run = silver.bronze_folder_to_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
     assert run.rows_written == 3 and run.files_found == 1
     assert sorted(r.work_id for r in run.silver.collect()) == ["W1", "W2", "W3"]
+
+
+def test_unparseable_bodies_end_the_walk(spark):
+    good = json.dumps({"meta": {"next_cursor": "c2"}, "results": [{"id": "W1"}]})
+    # Made-up bodies: trailing junk, an array instead of an object, a NaN token.
+    pages = spark.createDataFrame([
+        (1, "r1", "A", 1, "*", 200, AT, good + " x"),
+        (2, "r2", "B", 1, "*", 200, AT, "[" + good + "]"),
+        (3, "r3", "C", 1, "*", 200, AT, good),
+        (4, "r3", "C", 2, "c2", 200, AT, '{"meta": {"next_cursor": null}, "results": [{"n": NaN}]}'),
+    ], API_PAGE)
+    got = [(r.run_id, r.position) for r in pg.chain_works(pages, 500).collect()]
+    assert got == [("r3", 1)]
