@@ -28,22 +28,26 @@ def work_columns(work: Column) -> list[Column]:
     ]
 
 
-def flatten_authorships(works: DataFrame, work_col: str = "work", keep: list[str] | None = None) -> DataFrame:
+def flatten_authorships(works: DataFrame, work_col: str = "work", keep: list[str] | None = None,
+                        require: Column | None = None) -> DataFrame:
     """One row per authorship of each work, in order; null titles dropped.
 
     Works with a null or empty authorship list give no rows (the plain,
     not the outer, explode).  author_name and author_id are null when the
     author is absent; institution is the first listed affiliation only.
     ``keep`` names columns carried through unchanged (such as the file
-    and position of the work).  Only the needed fields are projected
-    before the explode, so a work's other columns are not repeated.
+    and position of the work); ``require`` is a further condition on the
+    work's cleaned columns for it to give rows at all.  Only the needed
+    fields are projected before the explode, so a work's other columns
+    are not repeated.
     """
     keep = keep or []
     w = F.col(work_col)
     # Untitled works get no authorship list, so they give no rows without a
     # filter being pushed onto the parse.
-    slim = works.select(*keep, *work_columns(w),
-                        F.when(w.getField("title").isNotNull(), w.getField("authorships")).alias("_authorships"))
+    slim = works.select(*keep, *work_columns(w), w.getField("authorships").alias("_authorships"))
+    gate = F.col("title").isNotNull() if require is None else F.col("title").isNotNull() & require
+    slim = slim.withColumn("_authorships", F.when(gate, F.col("_authorships")))
     rows = explode_parsed(slim, "_authorships", "author_pos", "_a")
     a = F.col("_a")
     return (rows
@@ -57,17 +61,19 @@ def flatten_authorships(works: DataFrame, work_col: str = "work", keep: list[str
             ))
 
 
-def bronze_to_silver_rows(files: DataFrame, already_triaged: bool = False) -> DataFrame:
+def bronze_to_silver_rows(files: DataFrame, already_triaged: bool = False,
+                          require: Column | None = None) -> DataFrame:
     """Silver rows of a set of snapshot files, in silver column order.
 
     Bad files are skipped (see ``triage_files``); each object element with
-    a non-null authorship list gives one row per authorship.
+    a non-null authorship list gives one row per authorship.  ``require``
+    keeps only works meeting a condition on their cleaned columns.
     """
     elements = bronze_elements(files, already_triaged).select(
         "source_file", F.col("work_pos").cast("int").alias("work_pos"),
         parse_work(F.col("element")).alias("work"),
     )
-    return flatten_authorships(elements, keep=["source_file", "work_pos"]).select(*SILVER_COLUMNS)
+    return flatten_authorships(elements, keep=["source_file", "work_pos"], require=require).select(*SILVER_COLUMNS)
 
 
 def corpus_authorships(works: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,20 +40,35 @@ LATEST_CITATIONS = T.StructType([
 
 @dataclass
 class StreamRun:
+    """A started stream: drained already (``available_now``) or still running."""
+
     root: str
-    batches: int
+    query: StreamingQuery
+
+    @property
+    def batches(self) -> int:
+        return len(self.query.recentProgress)
 
 
-def _run(stream: DataFrame, handle, root: str, name: str, available_now: bool = True) -> StreamRun:
-    """Run ``handle(batch, batch_id)`` over the stream until the input is drained."""
-    writer = (stream.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", f"{root}/_progress/{name}")
+def _start(writer, root: str, name: str, available_now: bool, interval: str) -> StreamRun:
+    writer = (writer.option("checkpointLocation", f"{root}/_progress/{name}")
               .queryName(f"{name}_{abs(hash(root)) % 10**8}"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
-    query.awaitTermination()
-    progress = query.recentProgress
-    return StreamRun(root, len(progress))
+    if available_now:
+        query.awaitTermination()
+    return StreamRun(root, query)
+
+
+def _run(stream: DataFrame, handle, root: str, name: str, available_now: bool = True,
+         interval: str = "1 minute") -> StreamRun:
+    """Run ``handle(batch, batch_id)`` over the stream.
+
+    With ``available_now`` every file present is taken in and the call
+    returns when done (a scheduled run); otherwise the stream keeps
+    running with one batch per ``interval`` and the caller holds the query.
+    """
+    return _start(stream.writeStream.foreachBatch(handle), root, name, available_now, interval)
 
 
 def _batch_dir(root: str, table: str, batch_id: int) -> str:
@@ -66,7 +82,7 @@ def write_quarantine(triaged: DataFrame, root: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(_batch_dir(root, "quarantine", batch_id)))
 
 
-def triage_stream(spark: SparkSession, files: DataFrame, root: str) -> StreamRun:
+def triage_stream(spark: SparkSession, files: DataFrame, root: str, available_now: bool = True) -> StreamRun:
     """Classify arriving files; bad ones go to the quarantine table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         triaged = br.triaged(batch).persist()
@@ -76,39 +92,42 @@ def triage_stream(spark: SparkSession, files: DataFrame, root: str) -> StreamRun
         write_quarantine(triaged, root, batch_id)
         triaged.unpersist()
 
-    return _run(files, handle, root, "triage")
+    return _run(files, handle, root, "triage", available_now)
 
 
-def silver_stream(spark: SparkSession, files: DataFrame, root: str) -> StreamRun:
+def silver_stream(spark: SparkSession, files: DataFrame, root: str, available_now: bool = True) -> StreamRun:
     """Append the silver rows of arriving files to ``root/silver``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         triaged = br.triaged(batch).persist()
         write_quarantine(triaged, root, batch_id)
-        fl.bronze_to_silver_rows(batch).write.mode("overwrite").parquet(_batch_dir(root, "silver", batch_id))
+        (fl.bronze_to_silver_rows(triaged, already_triaged=True)
+         .write.mode("overwrite").parquet(_batch_dir(root, "silver", batch_id)))
         triaged.unpersist()
 
-    return _run(files, handle, root, "silver")
+    return _run(files, handle, root, "silver", available_now)
 
 
 def latest_citations_stream(spark: SparkSession, files: DataFrame, root: str,
-                            buckets: int = upsert.DEFAULT_BUCKETS) -> StreamRun:
+                            buckets: int = upsert.DEFAULT_BUCKETS, available_now: bool = True) -> StreamRun:
     """Upsert, per work id, the citations of its newest snapshot after each batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_greatest(spark, f"{root}/latest_citations", lt.citation_candidates(batch),
                               "work_id", "_order", buckets)
 
-    return _run(files, handle, root, "latest_citations")
+    return _run(files, handle, root, "latest_citations", available_now)
 
 
-def yearly_trends_stream(spark: SparkSession, files: DataFrame, root: str) -> StreamRun:
+def yearly_trends_stream(spark: SparkSession, files: DataFrame, root: str, available_now: bool = True) -> StreamRun:
     """Keep the yearly trends mart current, distinct works estimated.
 
     A streaming aggregation keeps one distinct-count sketch and a
     citation sum per group in the state store; each batch writes the whole mart
     (one row per group) over the previous version.
     """
-    rows = fl.bronze_to_silver_rows(files).where(
-        F.col("domain").isNotNull() & F.col("field").isNotNull() & F.col("topic").isNotNull())
+    # Works without a full topic path give no rows at all (a filter on the
+    # flattened rows would be pushed onto the JSON parse).
+    full_path = F.col("domain").isNotNull() & F.col("field").isNotNull() & F.col("topic").isNotNull()
+    rows = fl.bronze_to_silver_rows(files, require=full_path)
     mart = rows.groupBy(*HIERARCHY, "publication_year").agg(
         marts.approx_distinct("work_id").alias("total_works"),
         F.sum("cited_by_count").cast("bigint").alias("total_citations"),
@@ -117,12 +136,8 @@ def yearly_trends_stream(spark: SparkSession, files: DataFrame, root: str) -> St
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/yearly_trends")
 
-    writer = (mart.writeStream.outputMode("complete").foreachBatch(handle)
-              .option("checkpointLocation", f"{root}/_progress/yearly_trends")
-              .trigger(availableNow=True))
-    query = writer.start()
-    query.awaitTermination()
-    return StreamRun(root, len(query.recentProgress))
+    return _start(mart.writeStream.outputMode("complete").foreachBatch(handle), root, "yearly_trends",
+                  available_now, "1 minute")
 
 
 def _table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,19 @@ def test_folder_stream_equals_batch_read(spark, scratch):
     batch = bronze_to_silver_rows(read_snapshot_folder(spark, folder))
     assert streamed.count() > 0
     assert canon(streamed.collect()) == canon(batch.collect())
+
+
+def test_continuous_stream_can_be_stopped_and_resumed(spark, scratch, expected):
+    from scholarlake.sources.bronze import stream_snapshot_table
+
+    folder = data_dir("odd")
+    _land_in_parts(spark, folder, f"{scratch}/tables", 2)
+    root = f"{scratch}/running"
+    files = stream_snapshot_table(spark, f"{scratch}/tables/snapshot_files.parquet")
+    run = st.silver_stream(spark, files, root, available_now=False)
+    run.query.processAllAvailable()
+    run.query.stop()
+    st.silver_stream(spark, files, root)  # resumes: nothing new, nothing repeated
+    _, docs = expected
+    got = st.read_batches(spark, root, "silver").select(*SILVER_COLUMNS)
+    assert canon(got.collect()) == canon(brute.silver_rows(docs))
