@@ -67,7 +67,9 @@ def merge_greatest(spark: SparkSession, table: str, changes: DataFrame, key: str
         # The merged buckets are read from the table they replace.
         best = best.checkpoint()
         changes.unpersist()
-    best.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+    # Replace only the buckets written here, whatever the session's setting.
+    (best.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))
 
 
 def append_new(spark: SparkSession, table: str, rows: DataFrame, key_cols: list[str], bucket_key: str,

@@ -48,3 +48,21 @@ def test_merging_nothing_gives_an_empty_table(spark, scratch):
     assert out.count() == 0
     assert out.columns == ["work_id", "title", "publication_year", "cited_by_count", "topic", "domain", "field",
                            "snapshot_time", "source_file", "snapshots"]
+
+
+def test_merge_keeps_untouched_buckets_in_any_session(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from scholarlake.operators import upsert
+
+    table = f"{scratch}/keyed"
+    first = spark.range(200).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
+    upsert.merge_greatest(spark, table, first, "k", "v")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        upsert.merge_greatest(spark, table, first.where(F.col("v") < 3).withColumn("v", F.col("v") + 1000), "k", "v")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    got = {r.k: r.v for r in upsert.read_keyed(spark, table).collect()}
+    assert len(got) == 200
+    assert got["0"] == 1000 and got["5"] == 5
