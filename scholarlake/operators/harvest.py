@@ -55,7 +55,8 @@ def resolve_concepts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     preference = F.struct(
         (F.col("_name") != F.col("_term")).alias("not_exact"),
         F.col("works_count").isNull().alias("no_count"),
-        (-F.col("works_count")).alias("neg_count"),
+        # ~n orders like -n without overflowing at the smallest long.
+        F.bitwise_not(F.col("works_count")).alias("neg_count"),
         F.col("concept_id").alias("concept_id"),
         F.col("display_name").alias("display_name"),
     )
