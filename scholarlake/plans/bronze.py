@@ -74,26 +74,31 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each harvest request's term resolved to at most one catalog concept."""
     return hv.resolve_concepts(_requests(spark, tables_dir), read_table(spark, tables_dir, "concept_catalog")) \
         .select("concept_name", "requested_at", "concept_id", "display_name", "matches")
 
 
 def works_for_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalog concept, the distinct works tagged with it."""
     return hv.works_for_concepts(read_table(spark, tables_dir, "works"),
                                  read_table(spark, tables_dir, "concept_catalog"))
 
 
 def published_since(spark: SparkSession, tables_dir: str, from_date: str = hv.DEFAULT_FROM_DATE) -> DataFrame:
+    """Corpus works published on or after a date (default 2023-01-01)."""
     return hv.published_since(read_table(spark, tables_dir, "works"), from_date)
 
 
 def top_works_per_concept(spark: SparkSession, tables_dir: str, limit: int = hv.DEFAULT_LIMIT,
                           from_date: str = hv.DEFAULT_FROM_DATE) -> DataFrame:
+    """The most cited recent works of every catalog concept, as a harvest picks them."""
     return hv.top_works_per_concept(read_table(spark, tables_dir, "works"),
                                     read_table(spark, tables_dir, "concept_catalog"), limit, from_date)
 
 
 def snapshot_name(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """The snapshot file name of each harvest request from its term, time and a run id."""
     return hv.snapshot_names(_requests(spark, tables_dir), run_id)
 
 

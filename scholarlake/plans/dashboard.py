@@ -78,11 +78,13 @@ def load_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_authorships(spark: SparkSession, tables_dir: str,
                        filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """Authorship rows of the master kept by a filter selection, before deduplication."""
     return ex.filter_authorships(_master(spark, tables_dir), filters)
 
 
 def distinct_works(spark: SparkSession, tables_dir: str,
                    filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """The first whole row of each work among the filtered rows."""
     return ex.distinct_works(filter_authorships(spark, tables_dir, filters))
 
 
@@ -92,64 +94,78 @@ def _works(spark: SparkSession, tables_dir: str, filters: ExploreFilters, column
 
 def headline_kpis(spark: SparkSession, tables_dir: str,
                   filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """Works, citations counted once per work and years covered, for a selection."""
     return ex.headline_kpis(_works(spark, tables_dir, filters, ["cited_by_count", "publication_year"]))
 
 
 def works_per_year(spark: SparkSession, tables_dir: str,
                    filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """Works per publication year of a selection (research growth)."""
     return ex.works_per_year(_works(spark, tables_dir, filters, ["publication_year"]))
 
 
 def top_authors_by_citations(spark: SparkSession, tables_dir: str,
                              filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """The 20 authors of a selection with the most citations over their rows."""
     return ex.top_authors_by_citations(filter_authorships(spark, tables_dir, filters))
 
 
 def top_institutions_by_volume(spark: SparkSession, tables_dir: str,
                                filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """The 20 institutions of a selection with the most authorship rows."""
     return ex.top_institutions_by_volume(filter_authorships(spark, tables_dir, filters))
 
 
 def most_cited_works(spark: SparkSession, tables_dir: str,
                      filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """The 10 most cited works of a selection, with year and topic."""
     return ex.most_cited_works(ex.panel_works(filter_authorships(spark, tables_dir, filters)))
 
 
 def detail_rows(spark: SparkSession, tables_dir: str,
                 filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """The 1,000 most cited authorship rows of a selection, for the detail table."""
     return ex.detail_rows(filter_authorships(spark, tables_dir, filters))
 
 
 def category_totals(spark: SparkSession, tables_dir: str,
                     filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """Bar order of the most-cited chart: titles by ascending total citations."""
     return ex.category_totals(most_cited_works(spark, tables_dir, filters))
 
 
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least and greatest year of the whole master (2000 and 2024 without one)."""
     return ex.year_bounds(MasterStore.get(spark, table_path(tables_dir, MASTER_TABLE)))
 
 
 def domain_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Options of the domain selector: 'All', then the remapped domains."""
     return ex.domain_facet(_master(spark, tables_dir))
 
 
 def topic_facet(spark: SparkSession, tables_dir: str, domain: str = ex.ALL) -> DataFrame:
+    """Options of the topic selector for one domain: 'All', then its topics."""
     return ex.topic_facet(_master(spark, tables_dir), domain)
 
 
 def institution_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every institution with its 50-character label, for the institution selector."""
     return ex.institution_facet(_master(spark, tables_dir))
 
 
 def kpis_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of every topic selection, in one pass."""
     return ex.kpis_by_topic(_master(spark, tables_dir))
 
 
 def top_authors_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most cited authors of every topic selection, in one job."""
     return ex.top_authors_per_topic(_master(spark, tables_dir))
 
 
 def works_per_year_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works per year for every domain option, 'All' included, in one job."""
     return ex.works_per_year_by_domain(_master(spark, tables_dir))
 
 

@@ -15,30 +15,37 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold mart: distinct works and summed citations per topic path and year."""
     return marts.yearly_trends(_silver(spark, tables_dir))
 
 
 def author_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold mart: distinct works and summed citations per topic path and author name."""
     return marts.author_totals(_silver(spark, tables_dir))
 
 
 def institution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold mart: distinct works and summed citations per topic path and institution."""
     return marts.institution_totals(_silver(spark, tables_dir))
 
 
 def collapse_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per work with its first known values and all its institutions."""
     return marts.collapse_works(_silver(spark, tables_dir))
 
 
 def top_works_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold mart: the ten most cited collapsed works of each topic."""
     return marts.top_works_per_topic(marts.collapse_works(_silver(spark, tables_dir)))
 
 
 def namesake_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author names shared by several author ids, which the rankings merge."""
     return marts.namesake_authors(_silver(spark, tables_dir))
 
 
 def approx_topic_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: rows, and estimated distinct works, authors and institutions."""
     return marts.approx_topic_reach(_silver(spark, tables_dir))
 
 
