@@ -17,26 +17,27 @@ from scholarlake.operators.ranking import top_k_per_group
 DEFAULT_LIMIT = 500
 SCHEDULED_LIMIT = 200
 DEFAULT_FROM_DATE = "2023-01-01"
-# Requests are search terms typed by people; up to this many are matched
-# against the catalog by broadcasting them.  Beyond it the match becomes an
-# equi-join on catalog substrings of the terms' lengths.
-BROADCAST_TERMS = 100_000
 REQUEST_KEY = ["concept_name", "requested_at"]
 
 
 def _term_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(catalog entry, request) pairs where the lower-cased name contains the term.
+
+    Containment is matched as an exact equi-join: every substring of a
+    catalog name with the length of some requested term is joined to the
+    terms of that length, so no pair of name and term is compared one by
+    one.  Only the distinct term lengths (a handful of small numbers)
+    reach the Spark driver.
+    """
     # Distinct keys: a request stored twice still counts each match once.
     terms = requests.select(*REQUEST_KEY, F.lower("concept_name").alias("_term")).distinct()
     names = catalog.select("concept_id", "display_name", "works_count",
                            F.lower("display_name").alias("_name"))
-    if terms.count() <= BROADCAST_TERMS:
-        return names.join(F.broadcast(terms), F.col("_name").contains(F.col("_term")))
-    # Exact substring match as an equi-join: every substring of a catalog
-    # name with the length of some term, matched to the terms of that length.
     lengths = sorted(r[0] for r in terms.select(F.length("_term")).distinct().collect() if r[0] is not None)
-    subs = names.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
-    subs = subs.select("*", F.explode(F.sequence(F.lit(1), F.length("_name") - F.col("_len") + 1)).alias("_at"))
-    subs = subs.where(F.col("_at") >= 1).select(
+    subs = names.select("*", F.explode(F.array(*[F.lit(n) for n in lengths or [0]])).alias("_len"))
+    starts = F.when(F.length("_name") >= F.col("_len"),
+                    F.sequence(F.lit(1), F.length("_name") - F.col("_len") + 1))
+    subs = subs.select("*", F.explode(starts).alias("_at")).select(
         "concept_id", "display_name", "works_count", "_name",
         F.substring(F.col("_name"), F.col("_at"), F.col("_len")).alias("_term"))
     return (subs.join(terms, "_term").dropDuplicates(REQUEST_KEY + ["concept_id"])
