@@ -157,3 +157,21 @@ def test_unparseable_bodies_end_the_walk(spark):
     ], API_PAGE)
     got = [(r.run_id, r.position) for r in pg.chain_works(pages, 500).collect()]
     assert got == [("r3", 1)]
+
+
+def test_pages_land_as_snapshot_files(spark, scratch):
+    from scholarlake.sources.bronze import read_snapshot_folder
+
+    # Made-up chain of two good pages and a failing third.
+    pages = spark.createDataFrame([
+        _page(1, "*", 200, "c2", ["W1", "W2"]), _page(2, "c2", 200, "c3", ["W3"]),
+        _page(3, "c3", 500, None, []),
+    ], API_PAGE)
+    run = bronze.rebuild_from_pages(spark, pages, 500, f"{scratch}/bronze")
+    assert [(r.position, r.work_id) for r in run.works.orderBy("position").collect()] == \
+        [(1, "W1"), (2, "W2"), (3, "W3")]
+    files = read_snapshot_folder(spark, f"{scratch}/bronze").collect()
+    assert len(files) == 1
+    assert files[0].path.startswith("snapshot=works_Physics_20260501_120001_run1.json/")
+    assert [w["id"] for w in json.loads(files[0].content)] == ["W1", "W2", "W3"]
+    assert [(r.run_id, r.failed_cursor) for r in run.cut_short.collect()] == [("run1", "c3")]
