@@ -278,5 +278,6 @@ WITH RECURSIVE stored AS (
 )
 """
 PAGES_TO_WORKS_SQL = _WALK + "SELECT * FROM works WHERE position <= 500"
-HARVEST_FROM_STORED_PAGES_SQL = _WALK + "SELECT run_id, concept_name, position, work_id FROM works WHERE position <= 500"
+HARVEST_FROM_STORED_PAGES_SQL = (_WALK + "SELECT run_id, concept_name, position, work_id FROM works "
+                                 "WHERE position <= 500")
 HARVEST_SQL = _harvest_sql()

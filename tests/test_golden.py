@@ -123,7 +123,8 @@ def test_works_per_year(master):
 
 
 def test_rankings(master):
-    authors = [(r.author_name, r.total_citations) for r in ex.top_authors_by_citations(master).orderBy("rank").collect()]
+    ranked = ex.top_authors_by_citations(master).orderBy("rank").collect()
+    authors = [(r.author_name, r.total_citations) for r in ranked]
     assert authors == [("Bob", 280), ("Ann", 260), ("Cy", 210), ("Dee", 0)]
     insts = [(r.institution, r.total_works) for r in ex.top_institutions_by_volume(master).orderBy("rank").collect()]
     assert insts == [("Uni X", 4), ("Uni Y", 2)]
