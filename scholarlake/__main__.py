@@ -49,7 +49,7 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="scholarlake", description="Run one scholarlake job.")
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS), metavar="JOB", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master URL (default: from the environment)")
