@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def key_remainder(column: str, divisor: int) -> Column:
     """Remainder of a key's CRC-32, for splits that never change."""
     return F.crc32(F.col(column).cast("string")) % divisor
+
+
+def may_contain(keys: DataFrame, column: str, slots: int = 1 << 14) -> Callable[[Column], Column]:
+    """A filter of fixed size that is true for every key of ``keys`` and false for most others.
+
+    It holds 64 bits a slot, so it fits into a plan however many keys there are;
+    with very many it merely lets more rows pass to the join behind it.
+    """
+    slot = lambda key: F.pmod(F.shiftrightunsigned(key, 6), F.lit(slots)).cast("int")
+    bit = lambda key: F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    own = F.xxhash64(column)
+    found = dict(keys.groupBy(slot(own).alias("slot")).agg(F.bit_or(bit(own)).alias("bits")).collect())
+    table = F.from_json(F.lit(str([found.get(k, 0) for k in range(slots)])), "array<bigint>")
+
+    def test(key: Column) -> Column:
+        key = F.xxhash64(key)
+        return table[slot(key)].bitwiseAND(bit(key)) != 0
+
+    return test

@@ -214,12 +214,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
-    """``columns`` of every document, and its toxicity ``score`` from 0 to 1."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str], score_column: str = "score") -> DataFrame:
+    """``columns`` of every document, and its toxicity from 0 to 1 as ``score_column``."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     kept = docs.select(*columns, F.lower("text").cast("binary").alias("__lowered"))
-    schema = StructType([*kept.schema.fields[:-1], StructField("score", DoubleType())])
+    schema = StructType([*kept.schema.fields[:-1], StructField(score_column, DoubleType())])
     names = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
