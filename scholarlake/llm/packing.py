@@ -14,6 +14,7 @@ null ids are packed like any other row.  An empty table gives no pieces.
 from __future__ import annotations
 
 import random
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -31,50 +32,40 @@ from scholarlake.llm.tables import stored
 
 END_OF_DOCUMENT = b"\0\0\0\0"  # id 0 as a little-endian 32-bit number
 ISLAND_PIECES = 4000
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 CLOSING_MARKS = ".,;:!?*#$%&|)\""
 LAST_EPOCH = 2
 
 
-class WordEncoder:
-    """Token ids of whole texts, remembering those of each word.
+class WordIds(dict):
+    """Token ids of words as little-endian 32-bit numbers, worked out when first asked for.
 
     The tokenizer splits at white space before anything else, so a text's ids are
     those of its words in a row.
     """
 
     def __init__(self, definition: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
-        self.memo: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.memo[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        # Closing marks behind a letter are a token run of their own.
-        parts = {}
-        for word in words:
-            stem = word.rstrip(CLOSING_MARKS)
-            if stem != word and stem[-1:].isalpha() and "<|" not in word:
-                parts[word] = (stem, word[len(stem):])
-        wanted = (words - parts.keys()).union(*parts.values())
-        self._encode([w for w in wanted if w not in self.memo])
-        for word, (stem, marks) in parts.items():
-            self.memo[word] = self.memo[stem] + self.memo[marks]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit numbers."""
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(CLOSING_MARKS)
+        if stem != word and stem[-1:].isalpha() and "<|" not in word:
+            ids = self[stem] + self[word[len(stem):]]  # marks behind a letter are tokens of their own
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > MEMO_WORDS:
+            self.clear()
+            self[""] = b""
         if "Σ" not in text and "<|" not in text:  # else case could change a word's meaning
             text = text.lower()
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = set(words) - self.memo.keys()
-        if new:
-            if len(self.memo) + len(new) > MEMO_WORDS:
-                self.memo = {"": b""}
-                new = set(words) - {""}
-            self._learn(new)
-        return b"".join(map(self.memo.__getitem__, words))
+        return b"".join(map(self.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, columns: list[str], tokenizer_file: str, size: int = 2048) -> DataFrame:
@@ -89,11 +80,11 @@ def token_pieces(docs: DataFrame, columns: list[str], tokenizer_file: str, size:
                          *(StructField(c, LongType()) for c in ("start", "length", "ids_crc32"))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        word_ids = WordIds(definition.value)
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column("__text")):
-                ids = encoder.encode(text.as_py() or "") + END_OF_DOCUMENT
+                ids = word_ids.of_text(text.as_py() or "") + END_OF_DOCUMENT
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at:at + 4 * size]
                     rows.append(row)
