@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import language, licenses, packing, quality, toxicity
+from scholarlake.llm import (archives, decontaminate, language, licenses, line_dedup, near_duplicates, packing, quality, repeats,
+                             toxicity)
 from scholarlake.llm.tables import key_remainder, read_text_table
 
 TOXIC_FROM = 0.3
@@ -29,6 +30,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")))
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(read_text_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    return archives.archive_round_trip(read_text_table(spark, tables_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main language of every document; a fifth of the ids is held out from learning."""
     docs = read_text_table(spark, tables_dir, "documents")
@@ -42,6 +54,13 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_text_table(spark, tables_dir, "documents"), ["doc_id"])
 
 
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages found in documents, with their edits and first word."""
+    docs = read_text_table(spark, tables_dir, "documents")
+    found = decontaminate.mark_passages(docs, read_text_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("passages"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces packed into training sequences."""
     docs = read_text_table(spark, tables_dir, "documents")
@@ -55,3 +74,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         F.round("lost", 6).alias("lost"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line."""
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of four words."""
+    return near_duplicates.near_duplicate_groups(read_text_table(spark, tables_dir, "documents"), size=4, percent=85)
