@@ -15,6 +15,8 @@ one document, and keep or lose the same lines; a null text stays null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from scholarlake.llm.tables import may_contain, stored
 LEAST_WORDS = 8
 PERCENT = 80
 RARITY_SLOTS = 4096
+PLACE_BITS = 14  # places in a prefix that are told apart
+PLACES = 1 << PLACE_BITS
 
 
 def words_of(text: Column) -> Column:
@@ -44,15 +48,20 @@ def rarity_table(docs: DataFrame) -> Column:
     return F.from_json(F.lit(str(table)), "array<bigint>")
 
 
-def word_sets(docs: DataFrame, rarity: Column) -> DataFrame:
-    """Every line with enough words: its place and its ``words``, rarest first."""
-    text_key = F.xxhash64("text").alias("text_key")
-    lines = docs.where("text is not null").select(
-        "doc_id", text_key, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+def word_sets(docs: DataFrame, rarity: Column, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The ``place`` of every line with enough words, and its ``words``, rarest first.
+
+    ``wanted`` tests places before their lines are parted into words.
+    """
+    place = F.struct("doc_id", "text_key", "line").alias("place")
+    lines = (docs.where("text is not null")
+             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+             .where(F.length("content") >= 2 * LEAST_WORDS - 1).select(place, "content"))
+    if wanted is not None:
+        lines = lines.where(wanted(F.col("place")))
     coded = F.transform(words_of(F.col("content")), lambda h: rarity[F.pmod(h, F.lit(RARITY_SLOTS)).cast("int")].bitwiseXOR(
         F.shiftrightunsigned(h, 7)))
-    return (lines.where(F.length("content") >= 2 * LEAST_WORDS - 1)
-            .select("doc_id", "text_key", "line", F.sort_array(F.array_distinct(coded)).alias("words"))
+    return (lines.select("place", F.sort_array(F.array_distinct(coded)).alias("words"))
             .where(F.size("words") >= LEAST_WORDS))
 
 
@@ -63,11 +72,11 @@ def least_overlap(n: Column, m: Column) -> Column:
 
 def possible(a: str, b: str) -> Column:
     """Length, positional and bitmap filters for lines a and b that share a word of their prefixes."""
-    n, m, i, j = (F.col(f"{side}.{c}") for c in ("n", "at") for side in (a, b))
-    differ = F.bit_count(F.col(f"{a}.bitmap").bitwiseXOR(F.col(f"{b}.bitmap")))
+    n, m, bits_n, bits_m = (F.col(f"{side}.{c}") for c in ("n", "bitmap") for side in (a, b))
+    behind = F.least(n - F.col(f"{a}.entry") % PLACES, m - F.col(f"{b}.entry") % PLACES)
     return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
-            & (1 + F.least(n - i, m - j) - 1 >= least_overlap(n, m))
-            & (differ <= n + m - 2 * least_overlap(n, m)))
+            & (F.bit_count(bits_n.bitwiseXOR(bits_m)) <= n + m - 2 * least_overlap(n, m))
+            & (behind >= least_overlap(n, m)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -77,50 +86,52 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * PERCENT / 100 - 1e-9).cast("int") + 1)
     bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    place = F.struct("doc_id", "text_key", "line")
     lines = stored(word_sets(docs, rarity).select(
-        place.alias("place"), F.xxhash64("words").alias("set_key"), n.alias("n"), bitmap.alias("bitmap"),
-        prefix.alias("prefix")), "line_dedup")
+        "place", F.xxhash64("words").alias("set_key"), n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix")),
+        "line_dedup")
 
-    # Lines with the same words: all but the first go, and the first stands for them.
-    sets = lines.groupBy("set_key").agg(
+    # Lines with the same words: all but the first go, and the first stands for them.  Ids follow the lines' order.
+    sets = stored(lines.groupBy("set_key").agg(
         F.min("place").alias("place"), F.any_value("n").alias("n"), F.any_value("bitmap").alias("bitmap"),
         F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
-    sets = stored(sets, "line_dedup")
-    rare = sets.select("place", "set_key", "n", "bitmap", F.posexplode("prefix").alias("at", "word"))
-    entry = F.struct("place", "set_key", "n", "bitmap", "at")
-    shared = rare.groupBy("word").agg(F.min(entry).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    shared = stored(rare.join(shared.drop("lines"), "word"), "line_dedup")
-    stars = (shared.select(entry.alias("b"), F.col("first").alias("a"))
-             .where((F.col("a.place") < F.col("b.place")) & possible("a", "b"))
-             .select("a.place", "b.place").toDF("a", "b").distinct())
-    found = stored(similar_pairs(docs, stars, rarity), "line_dedup")
+        .orderBy("place").withColumn("id", F.monotonically_increasing_id()), "line_dedup")
+
+    # An entry is a line's id and the word's place in its prefix, so the least entry of a word is its earliest line.
+    rare = (sets.select("id", "n", "bitmap", F.posexplode("prefix").alias("at", "word"))
+            .select("word", (F.col("id") * PLACES + F.least("at", F.lit(PLACES - 1))).alias("entry"), "n", "bitmap"))
+    first = (rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines")).where("lines > 1")
+             .withColumn("id", F.shiftright("entry", PLACE_BITS)).join(sets.select("id", "n", "bitmap"), "id"))
+    first = stored(first.drop("id"), "line_dedup")
+    line = lambda side: F.shiftright(f"{side}.entry", PLACE_BITS).alias(side)
+    stars = (first.alias("a").join(rare.alias("b"), "word")
+             .where((F.col("a.entry") < F.col("b.entry")) & possible("a", "b")).select(line("a"), line("b")).distinct())
+    found = stored(similar_pairs(docs, sets, stars, rarity), "line_dedup")
 
     # Lines without a match so far meet every earlier line that shares a rare word.
-    matched = found.select(F.col("b").alias("place")).distinct()
-    unmatched = shared.join(matched, "place", "left_anti").select("word", entry.alias("b"))
-    others = shared.where(F.col("place") > F.col("first.place")).select("word", entry.alias("a"))
-    rest = (unmatched.join(others, "word").where((F.col("a.place") < F.col("b.place")) & possible("a", "b"))
-            .select("a.place", "b.place").toDF("a", "b").distinct())
-    found = found.union(similar_pairs(docs, rest, rarity)).select(F.col("b").alias("place")).distinct()
-
-    gone = (sets.select("set_key", "place", "copies").join(found.withColumn("similar", F.lit(True)), "place", "left")
+    crowded = rare.join(first.where("lines > 2").select("word"), "word")
+    unmatched = (crowded.withColumn("id", F.shiftright("entry", PLACE_BITS))
+                 .join(found.select(F.col("b").alias("id")).distinct(), "id", "left_anti"))
+    rest = (crowded.alias("a").join(unmatched.alias("b"), "word")
+            .where((F.col("a.entry") < F.col("b.entry")) & possible("a", "b")).select(line("a"), line("b")).distinct())
+    similar = (found.union(similar_pairs(docs, sets, rest, rarity)).select(F.col("b").alias("id")).distinct()
+               .withColumn("similar", F.lit(True)))
+
+    gone = (sets.select("id", "set_key", "place", "copies").join(similar, "id", "left")
             .where("similar or copies > 1").select("set_key", F.col("place").alias("first_place"), "similar"))
     return (lines.select("set_key", "place").join(gone, "set_key")
             .where(F.col("similar") | (F.col("place") > F.col("first_place"))).select("place.*"))
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, rarity: Column) -> DataFrame:
-    """Those of the pairs of places (a, b) whose lines reach the Jaccard threshold."""
+def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, rarity: Column) -> DataFrame:
+    """Those of the pairs of line ids (a, b) whose words reach the Jaccard threshold."""
     pairs = stored(pairs, "line_dedup")
-    wanted = pairs.select(F.col("a").alias("place")).union(pairs.select("b")).distinct()
-    texts = wanted.select(F.col("place.text_key").alias("text_key")).distinct()
-    held = docs.where(may_contain(texts, "text_key")(F.xxhash64("text")))
-    words = (word_sets(held, rarity).select(F.struct("doc_id", "text_key", "line").alias("place"), "words")
-             .join(wanted, "place", "left_semi").groupBy("place").agg(F.any_value("words").alias("words")))
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    places = stored(sets.select("id", "place").join(ids, "id", "left_semi"), "line_dedup")
+    words = (word_sets(docs, rarity, may_contain(places, "place")).join(places, "place")
+             .groupBy("id").agg(F.any_value("words").alias("words")))
     words = stored(words, "line_dedup")
     both = F.size(F.array_intersect("words_a", "words_b"))
-    side = lambda name: words.select(F.col("place").alias(name), F.col("words").alias(f"words_{name}"))
+    side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"words_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(100 * both >= PERCENT * (F.size("words_a") + F.size("words_b") - both)).select("a", "b"))
 
