@@ -79,6 +79,16 @@ def possible(a: str, b: str) -> Column:
             & (behind >= least_overlap(n, m)))
 
 
+def rare_words(sets: DataFrame) -> DataFrame:
+    """The prefix words of each line.
+
+    An entry is a line's id and the word's place in its prefix, so that the least
+    entry of a word is its earliest line.
+    """
+    return (sets.select("id", "n", "bitmap", F.posexplode("prefix").alias("at", "word"))
+            .select("word", (F.col("id") * PLACES + F.least("at", F.lit(PLACES - 1))).alias("entry"), "n", "bitmap"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Place (doc_id, text_key, line) of every line that nearly repeats an earlier one."""
     rarity = rarity_table(docs)
@@ -96,9 +106,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
         .orderBy("place").withColumn("id", F.monotonically_increasing_id()), "line_dedup")
 
-    # An entry is a line's id and the word's place in its prefix, so the least entry of a word is its earliest line.
-    rare = (sets.select("id", "n", "bitmap", F.posexplode("prefix").alias("at", "word"))
-            .select("word", (F.col("id") * PLACES + F.least("at", F.lit(PLACES - 1))).alias("entry"), "n", "bitmap"))
+    rare = rare_words(sets)
     first = (rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines")).where("lines > 1")
              .withColumn("id", F.shiftright("entry", PLACE_BITS)).join(sets.select("id", "n", "bitmap"), "id"))
     first = stored(first.drop("id"), "line_dedup")
@@ -108,10 +116,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = stored(similar_pairs(docs, sets, stars, rarity), "line_dedup")
 
     # Lines without a match so far meet every earlier line that shares a rare word.
-    crowded = rare.join(first.where("lines > 2").select("word"), "word")
-    unmatched = (crowded.withColumn("id", F.shiftright("entry", PLACE_BITS))
-                 .join(found.select(F.col("b").alias("id")).distinct(), "id", "left_anti"))
-    rest = (crowded.alias("a").join(unmatched.alias("b"), "word")
+    unmatched = sets.join(found.select(F.col("b").alias("id")).distinct(), "id", "left_anti")
+    rest = (first.where("lines > 2").select("word").join(rare.alias("a"), "word").join(rare_words(unmatched).alias("b"), "word")
             .where((F.col("a.entry") < F.col("b.entry")) & possible("a", "b")).select(line("a"), line("b")).distinct())
     similar = (found.union(similar_pairs(docs, sets, rest, rarity)).select(F.col("b").alias("id")).distinct()
                .withColumn("similar", F.lit(True)))
