@@ -5,7 +5,7 @@ fragment by fragment and summed, so no long document is ever held whole in a joi
 Which pairs to count comes from min-hash bands; with the bands below, a pair at a
 similarity of 0.8 is missed with a chance of about 5e-9.
 
-In each band group, documents are first compared with two of its members only, and
+In each band group, documents are first compared with two of its members only, one of them the most central, and
 the links found join them to components.  Only members of a group that are still in
 different components are then compared with each other, so thousands of copies never
 become all their pairs.
@@ -134,13 +134,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     distinct = sets.where("n_shingles > 0").groupBy("set_key").agg(
         F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
     banded = distinct.select("set_key", "n_shingles", F.explode("bands").alias("band"))
-    groups = (banded.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-              .where("low < high"))
-    members = stored(banded.join(groups, "band"), "near_duplicates")
+    shared = banded.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
+    members = stored(banded.join(shared, "band"), "near_duplicates")
+    # The text that others were copied from shares more bands with them than they do with each other.
+    central = members.groupBy("set_key").agg(F.sum("others").alias("central"))
+    heads = (members.join(central, "set_key").groupBy("band")
+             .agg(F.min("set_key").alias("low"), F.max_by("set_key", "central").alias("high")))
     sizes = members.select("set_key", "n_shingles").distinct()
     fragments = stored(set_fragments(docs, sizes.select("set_key"), size), "near_duplicates")
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    stars = (members.select(*ordered("set_key", "low")).union(members.select(*ordered("set_key", "high")))
+    headed = members.select("band", "set_key").join(heads, "band")
+    stars = (headed.select(*ordered("set_key", "low")).union(headed.select(*ordered("set_key", "high")))
              .where("a < b").distinct())
     links = stored(linked_pairs(stars, fragments, sizes, percent), "near_duplicates")
     roots = connected_components(links)
