@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.operators import marts
+from scholarlake.plans.dashboard import MasterStore
 from scholarlake.schemas import HIERARCHY, ROW_ORDER, SILVER, SILVER_COLUMNS
 from scholarlake.session import run_dir
 from scholarlake.sources.tables import read_layer, table_path
@@ -20,7 +21,8 @@ MASTER = "all_works"
 
 def _write(df: DataFrame, path: str, name: str, partition_by: list[str] | None = None) -> int:
     obs = Observation(name)
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static")  # years that the new rows lack must go too
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -35,7 +37,10 @@ def publish(silver: DataFrame, gold_dir: str) -> int:
     files while small years stay in few; files come out sorted by row.
     """
     laid_out = silver.select(*SILVER_COLUMNS).repartitionByRange("publication_year", *ROW_ORDER)
-    return _write(laid_out, f"{gold_dir}/{MASTER}", MASTER, ["publication_year"])
+    path = f"{gold_dir}/{MASTER}"
+    rows = _write(laid_out, path, MASTER, ["publication_year"])
+    MasterStore.refresh(silver.sparkSession, path)  # a loaded master would read files that are gone
+    return rows
 
 
 def read_master(spark: SparkSession, gold_dir: str) -> DataFrame | None:
