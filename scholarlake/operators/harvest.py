@@ -72,13 +72,14 @@ def resolve_concepts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def record_fingerprint(works: DataFrame) -> Column:
-    """A 96-bit fingerprint of a whole record (xxHash64 and Murmur3 of every column).
+    """A 96-bit fingerprint of a whole record (xxHash64 and Murmur3 of its JSON text).
 
+    The text names every field and its nulls, which hashes of the columns skip.
     Exact repeats share it; distinct records collide with odds near
     n^2 / 2^97, and a collision would also need the same id to matter.
     """
-    cols = [F.col(c) for c in works.columns]
-    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+    text = F.to_json(F.struct(*works.columns), {"ignoreNullFields": "false"})
+    return F.struct(F.xxhash64(text).alias("x"), F.hash(text).alias("m"))
 
 
 def distinct_records(works: DataFrame) -> DataFrame:
@@ -169,14 +170,14 @@ def select_for_requests(resolved: DataFrame, works: DataFrame, catalog: DataFram
                         from_date: str = DEFAULT_FROM_DATE, default_limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Per resolved request, its most cited recent works up to its own limit.
 
-    Concepts are ranked once, to the largest limit any request asks for,
+    Only the requested concepts are ranked, once, to the largest limit any request asks for,
     and each request keeps its own prefix; repeated terms share the work.
     """
     matched = resolved.where(F.col("concept_id").isNotNull()).withColumn(
         "_limit", request_limit(resolved, default_limit))
     # One number reaches the Spark driver: the largest limit asked for.
     top = matched.agg(F.max("_limit")).first()[0] or 1
-    ranked = ranked_candidates(works, catalog, int(top), from_date)
+    ranked = ranked_candidates(works, matched.select("concept_id"), int(top), from_date)
     return (matched.join(ranked, "concept_id")
             .where(F.col("rank") <= F.col("_limit"))
             .select(*REQUEST_KEY, "concept_id", "rank", "work_id", "cited_by_count", "fingerprint"))
