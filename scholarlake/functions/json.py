@@ -3,7 +3,7 @@
 A snapshot file is usable only when its whole text is exactly one
 standard JSON value that is an array.  Spark's JSON reader stops after the
 first complete value and ignores what follows, so the document is wrapped
-as ``[<text>,0]``: junk after the value either breaks the wrapper or
+as ``[<text>,<mark>]``: junk after the value either breaks the wrapper or
 changes its element count, which must be exactly two.
 """
 
@@ -30,9 +30,16 @@ NOT_A_LIST = "not_a_list"
 UNREADABLE = "unreadable"
 
 
+def _mark(content: Column) -> Column:
+    return F.xxhash64(content).cast("string")
+
+
 def array_read(content: Column) -> Column:
-    """``[<text>,[]]`` read as ``array<array<string>>``: one parse of a document."""
-    return F.from_json(F.concat(F.lit("["), content, F.lit(",[]]")), "array<array<string>>", STRICT_JSON)
+    """``[<text>,[<mark>]]`` read as ``array<array<string>>``: one parse of a document.
+
+    The mark is a hash of the text, so no text can complete the brackets itself.
+    """
+    return F.from_json(F.concat(F.lit("["), content, F.lit(',["'), _mark(content), F.lit('"]]')), "array<array<string>>", STRICT_JSON)
 
 
 def document_parts(content: Column, read: Column) -> tuple[Column, Column]:
@@ -42,9 +49,10 @@ def document_parts(content: Column, read: Column) -> tuple[Column, Column]:
     that fail it are parsed again, as ``[<text>,0]``, to tell the kinds of
     failure apart.
     """
-    usable = content.rlike(r"^\s*\[") & read.isNotNull() & (F.size(read) == 2) & F.get(read, 0).isNotNull()
-    wrapped = F.from_json(F.concat(F.lit("["), content, F.lit(",0]")), "array<string>", STRICT_JSON)
-    valid = wrapped.isNotNull() & (F.size(wrapped) == 2)
+    usable = content.rlike(r"^\s*\[") & read.isNotNull() & (F.size(read) == 2) & F.get(read, 0).isNotNull() & (
+        F.get(F.get(read, 1), 0) == _mark(content))
+    wrapped = F.from_json(F.concat(F.lit("["), content, F.lit(',"'), _mark(content), F.lit('"]')), "array<string>", STRICT_JSON)
+    valid = wrapped.isNotNull() & (F.size(wrapped) == 2) & (F.get(wrapped, 1) == _mark(content))
     status = (
         F.when(content.isNull(), F.lit(UNREADABLE))
         .when(usable, F.lit(OK))

@@ -16,22 +16,6 @@ from scholarlake.functions.json import OK, array_read, document_parts
 IS_OBJECT = r"^\s*\{"
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files to parse.
-
-    A snapshot-file table often arrives as a few large row groups, and a
-    whole document is parsed by one task; when the input has fewer
-    partitions than the cluster has cores, the rows are dealt out
-    round-robin first.  Larger inputs keep their own splits.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
-
-
 def explode_parsed(df: DataFrame, array_col: str, pos_col: str, value_col: str) -> DataFrame:
     """One row per element of a computed array, with its 0-based position.
 
@@ -52,7 +36,7 @@ def triaged(files: DataFrame) -> DataFrame:
     The document read is its own column, so it runs once per file however
     often the status and elements refer to it.
     """
-    read = spread(files).withColumn("_read", array_read(F.col("content")))
+    read = files.withColumn("_read", array_read(F.col("content")))
     status, elements = document_parts(F.col("content"), F.col("_read"))
     return (read.withColumn("_status", status)
             .select(*files.columns, F.col("_status").alias("status"),
