@@ -14,6 +14,9 @@ _LONG_MIN = -9223372036854775808.0
 _LONG_MAX = 9223372036854775808.0
 
 
+PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+\.\d*$"
+
+
 def lenient_int(col: Column | str) -> Column:
     """Parse a year or count to BIGINT, with 0 for anything unusable.
 
@@ -31,6 +34,8 @@ def lenient_int(col: Column | str) -> Column:
     in_range = (as_double >= F.lit(_LONG_MIN)) & (as_double < F.lit(_LONG_MAX))
     return (
         F.when(text.rlike(INTEGER_PATTERN), F.coalesce(as_long, F.lit(0).cast("bigint")))
+        .when(text.rlike(PLAIN_DECIMAL_PATTERN),  # a double would round long fractions up
+              F.coalesce(F.regexp_extract(text, r"^([+-]?\d+)", 1).try_cast("bigint"), F.lit(0).cast("bigint")))
         .when(text.rlike(DECIMAL_PATTERN),
               F.when(in_range, as_double.cast("bigint")).otherwise(F.lit(0).cast("bigint")))
         .when(text == F.lit("true"), F.lit(1).cast("bigint"))

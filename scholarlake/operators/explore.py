@@ -159,11 +159,11 @@ def detail_rows(rows: DataFrame, k: int = DETAIL_ROWS) -> DataFrame:
         "author_name", "institution")
 
 
-def category_totals(top_works: DataFrame) -> DataFrame:
-    """Bar order of the most-cited chart: one bar per title, smallest total first."""
-    totals = top_works.groupBy("title").agg(F.sum("cited_by_count").cast("bigint").alias("total"))
-    return top_k(totals, [F.asc("total"), F.asc("title")], MOST_CITED, "position").select(
-        "position", "title", "total")
+def category_totals(rows: DataFrame, label: str = "title", value: str = "cited_by_count") -> DataFrame:
+    """Bar order of a chart: one bar per label, smallest total first."""
+    totals = rows.groupBy(label).agg(F.sum(value).cast("bigint").alias("total"))
+    return global_positions(totals, [F.asc("total"), F.asc(label)]).select(
+        F.col("position").cast("int").alias("position"), label, "total")
 
 
 def year_bounds(master: DataFrame | None) -> DataFrame:

@@ -86,9 +86,10 @@ def approx_distinct(col: str, lg_k: int = 12) -> Column:
     A DataSketches HLL sketch with 2^lg_k buckets: small sets are kept
     as exact lists of hashed coupons, larger ones switch to HLL with a
     standard error near 1.6% at the default size.  Sketches merge
-    across partitions before the shuffle.
+    across partitions before the shuffle.  The leading mark makes an
+    empty text count as a value; sketches skip empty input.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k))
 
 
 def approx_topic_reach(silver: DataFrame, lg_k: int = 12) -> DataFrame:

@@ -45,10 +45,6 @@ class StreamRun:
     root: str
     query: StreamingQuery
 
-    @property
-    def batches(self) -> int:
-        return len(self.query.recentProgress)
-
 
 def _start(writer, root: str, name: str, available_now: bool, interval: str) -> StreamRun:
     writer = (writer.option("checkpointLocation", f"{root}/_progress/{name}")
