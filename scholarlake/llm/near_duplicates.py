@@ -6,9 +6,9 @@ Which pairs to count comes from min-hash bands; with the bands below, a pair at
 similarity of 0.8 is missed with a chance of about 5e-9.
 
 In each band group, documents are first compared with two of its members only, one of them the most central, and
-the links found join them to components.  Only members of a group that are still in
-different components are then compared with each other, so thousands of copies never
-become all their pairs.
+the links found join them to components.  Members of a group that are still in
+different components meet only if they share enough of their differences from the
+central one, so thousands of copies never become all their pairs.
 
 Documents with equal sets are one set throughout.  Fewer words than an n-gram make
 one n-gram of all; null texts and texts without words have an empty set and no links.
@@ -128,6 +128,45 @@ def linked_pairs(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, perce
             .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b"))
 
 
+def separate_pairs(placed: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with the same central set that may be linked although they are in different components.
+
+    ``placed`` has each set's central set ``high`` and its component.  Sets are compared
+    by their differences from the central one.  Of two sets in different components, at
+    least one, the outsider, is not linked with the central set c.  If it is linked with
+    the other set v, the two differences share more than (|v - c| + r (|c| - |v|)) / 2
+    n-grams, with r = (1 - t) / (1 + t).  So v looks for outsiders by its rarest
+    differences only, all but that many.  Copies that were edited independently share too few to meet at all.
+    """
+    center = placed.where("high = set_key").select("high", F.col("component").alias("center"))
+    split = placed.join(center, "high").withColumn("outside", F.col("component") != F.col("center"))
+    split = split.join(split.where("outside").select("high").distinct(), "high", "left_semi").where("high <> set_key")
+    grams = lambda key, name: fragments.select(F.col("set_key").alias(key), "fragment", F.col("grams").alias(name))
+    # A fragment that one of the two lacks differs as a whole.
+    own = split.select("high", "set_key").join(grams("set_key", "grams"), "set_key")
+    central = split.select("high", "set_key").join(grams("high", "grams"), "high")
+    apart = (own.unionByName(central).groupBy("high", "set_key", "fragment").agg(F.collect_list("grams").alias("sides"))
+             .select("high", "set_key", F.explode(F.when(F.size("sides") == 1, F.get("sides", F.lit(0))).otherwise(F.concat(
+                 F.array_except(F.get("sides", F.lit(0)), F.get("sides", F.lit(1))),
+                 F.array_except(F.get("sides", F.lit(1)), F.get("sides", F.lit(0)))))).alias("gram")))
+    apart = stored(apart.join(split, ["high", "set_key"]).select("high", "set_key", "component", "outside", "gram"),
+                   "near_duplicates")
+
+    outsiders = apart.where("outside")
+    known = outsiders.groupBy("high", "gram").agg(F.count("*").alias("outsiders"))
+    size = lambda key, name: sizes.select(F.col("set_key").alias(key), F.col("n_shingles").alias(name))
+    shared = F.when(F.col("outsiders") > F.col("outside").cast("int"), F.struct("outsiders", "gram"))
+    spared = F.expr(f"greatest(0, (n_apart * {100 + percent} + (n_high - n) * {100 - percent}) div {2 * (100 + percent)})")
+    asked = (apart.join(known, ["high", "gram"], "left").groupBy("high", "set_key", "component")
+             .agg(F.count("*").alias("n_apart"), F.sort_array(F.collect_list(shared)).alias("shared"))
+             .join(size("set_key", "n"), "set_key").join(size("high", "n_high"), "high")
+             .withColumn("asked", F.size("shared") - spared.cast("int")).where("asked > 0")
+             .select("high", F.col("set_key").alias("v"), F.col("component").alias("v_component"),
+                     F.explode(F.slice("shared", F.lit(1), F.col("asked"))["gram"]).alias("gram")))
+    return (asked.join(outsiders, ["high", "gram"]).where("component <> v_component")
+            .select(F.least("v", "set_key").alias("a"), F.greatest("v", "set_key").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Every document's doc_id, n_shingles and component_id, the smallest doc_id it is linked with."""
     sets = stored(document_sets(docs, ["doc_id"], size), "near_duplicates")
@@ -148,14 +187,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
              .where("a < b").distinct())
     links = stored(linked_pairs(stars, fragments, sizes, percent), "near_duplicates")
     roots = connected_components(links)
-    placed = (members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-              .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_groups = stored(placed.join(split.select("band"), "band", "left_semi"), "near_duplicates")
-    left, right = open_groups.alias("l"), open_groups.alias("r")
-    rest = (left.join(right, F.expr("l.band = r.band and l.set_key < r.set_key and l.component <> r.component"))
-            .select(F.col("l.set_key").alias("a"), F.col("r.set_key").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+    placed = headed.select("set_key", "high").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "high", "set_key", F.coalesce("component", "set_key").alias("component"))
+    rest = separate_pairs(stored(placed.distinct(), "near_duplicates"), fragments, sizes, percent)
     more = stored(linked_pairs(rest, fragments, sizes, percent), "near_duplicates")
     if more.take(1):
         roots = connected_components(links.union(more))

@@ -62,24 +62,44 @@ def test_difference_cover():
     assert len({(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER}) == repeats.PERIOD
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
-def test_near_duplicate_groups(docs, rows, size, percent):
+def component_rows(rows: list[tuple], size: int, percent: int) -> set[tuple]:
+    """(doc_id, set size, smallest linked doc_id) by comparing all pairs."""
     sets = {}
     for k, text, _ in rows:
         parts = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         runs = {tuple(parts[i:i + size]) for i in range(len(parts) - size + 1)}
         sets[k] = runs or ({tuple(parts)} if parts else set())
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and 100 * len(x & y) >= percent * len(x | y)]
     group = {k: k for k in sets}
-    for _ in range(len(sets)):
+    before = None
+    while group != before:
         before = dict(group)
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and 100 * len(x & y) >= percent * len(x | y):
-                    group[a] = group[b] = min((g for g in (group[a], group[b]) if g is not None), default=None)
-        if group == before:
-            break
-    found = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, size, percent).collect()}
-    assert found == {(k, len(s), group[k]) for k, s in sets.items()}
+        for a, b in links:
+            group[a] = group[b] = min((g for g in (group[a], group[b]) if g is not None), default=None)
+    return {(k, len(s), group[k]) for k, s in sets.items()}
+
+
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
+def test_near_duplicate_groups(docs, rows, size, percent):
+    found = near_duplicates.near_duplicate_groups(docs, size, percent).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == component_rows(rows, size, percent)
+
+
+def test_separate_copies_of_one_text_are_linked_with_each_other(spark):
+    rng = random.Random(11)
+    base, rows = words(rng, 150), []
+    for _ in range(60):  # copies edited in 1 to 12 places, and some edited again a little
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 12)):
+            copy[at] = rng.choice(["new", "other", "x" + copy[at]])
+        rows.append((len(rows), " ".join(copy), "x"))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            copy[rng.randrange(150)] = "again"
+            rows.append((len(rows), " ".join(copy), "x"))
+    want = component_rows(rows, 4, 85)
+    assert 5 < len({group for _, _, group in want}) < len(rows) - 5
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(3), 4, 85).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == want
 
 
 def test_repeated_lines(docs, rows):
