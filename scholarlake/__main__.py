@@ -7,8 +7,8 @@ Exploration jobs take a filter selection: ``--domain``, ``--topic``,
 ``--years LO-HI`` and ``--institution NAME`` (repeatable).  The job
 reads its input tables from TABLES_DIR (``<table>.parquet`` folders or
 files) and its result is written as parquet to OUTPUT_DIR, which must not
-exist yet.  Jobs that
-keep intermediate layers put them under the session's
+exist yet.  Jobs that keep layers or progress put them in the folder that
+``--layers`` names, or else in a new one under the session's
 ``spark.checkpoint.dir``.
 """
 
@@ -58,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--years", default=None, help="exploration filter: LO-HI, inclusive")
     parser.add_argument("--institution", action="append", default=[],
                         help="exploration filter: an institution to keep (repeatable)")
+    parser.add_argument("--layers", default=None,
+                        help="folder of the layers that the job writes; the next run with it goes on from there")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -75,6 +77,11 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["filters"] = ExploreFilters(args.domain, args.topic, lo, hi, tuple(args.institution))
     elif args.job == "topic_facet":
         kwargs["domain"] = args.domain
+    if args.layers:
+        folder = next((p for p in ("root", "bronze_dir", "silver_dir", "gold_dir") if p in inspect.signature(job).parameters), None)
+        if folder is None:
+            parser.error(f"{args.job} keeps no layers")
+        kwargs[folder] = args.layers
     # The output folder must not exist yet: results never replace a folder
     # the caller named.
     job(spark, args.tables_dir, **kwargs).write.mode("errorifexists").parquet(args.output_dir)

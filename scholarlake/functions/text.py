@@ -34,12 +34,14 @@ def snapshot_file_name(term: Column, at: Column, run_id: Column) -> Column:
 
 def utc_stamp(at: Column) -> Column:
     """``yyyyMMdd_HHmmss`` of an instant in UTC, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(at, F.current_timezone()), "yyyyMMdd_HHmmss")
+    # Local times skip an hour when clocks change, so the instant is never formatted as one.
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.unix_seconds(at.cast("timestamp")))
+    return F.translate(F.substring(utc.cast("string"), 1, 19), " -:", "_")
 
 
 def snapshot_time(path: Column) -> Column:
     """The harvest time stamped in a snapshot path, as a UTC timestamp."""
     stamp = F.regexp_extract(path, SNAPSHOT_STAMP, 1)
-    # The stamp is UTC wall time; parse it as such in any session time zone.
-    parsed = F.from_utc_timestamp(F.to_timestamp(stamp, "yyyyMMdd_HHmmss"), F.current_timezone())
-    return F.when(stamp != "", parsed)
+    # The stamp is UTC wall time; the offset says so in any session time zone.
+    return F.when(stamp != "", F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMdd_HHmmssxx"))

@@ -86,21 +86,20 @@ def read_bronze_works(files: DataFrame) -> DataFrame:
 def json_roundtrip(files: DataFrame) -> DataFrame:
     """Each element of the usable files decoded and encoded again as JSON text.
 
-    The document is also read as a variant, which keeps every value's
-    JSON type (strings stay quoted, numbers keep their digits), and each
-    element is written back from it with explicit nulls and unescaped
-    Unicode; a null element gives the text ``null``.  A document too
-    large for one variant falls back to the element texts of the strict
-    parse, which are exact for objects, arrays, numbers and booleans.
+    Each element is read as a variant of its own, which keeps every value's
+    JSON type (strings stay quoted, numbers keep their digits), and written
+    back with explicit nulls and unescaped Unicode; a null element gives the
+    text ``null``.  An element that no variant can hold stops the job with an
+    error.  Repeated keys need ``spark.sql.variant.allowDuplicateKeys``.
     """
-    variants = F.expr(
-        "coalesce(try_variant_get(try_parse_json(content), '$', 'array<variant>'), "
-        "array_repeat(CAST(NULL AS VARIANT), size(elements)))")
+    values = F.get(F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")), "array<array<variant>>"), F.lit(0))
     zipped = triaged(files).select(
         F.col("path").alias("source_file"),
-        F.arrays_zip(F.col("elements").alias("text"), variants.alias("value")).alias("_zip"))
+        F.when(F.col("elements").isNotNull(), F.arrays_zip(F.col("elements").alias("text"), values.alias("value"))).alias("_zip"))
     pairs = explode_parsed(zipped, "_zip", "work_pos", "e")
+    lost = F.raise_error(F.concat(F.lit("no variant can hold element "), F.col("work_pos"), F.lit(" of "), F.col("source_file")))
     return pairs.select(
         "source_file", F.col("work_pos").cast("int").alias("work_pos"),
-        F.coalesce(F.to_json(F.col("e.value")), F.col("e.text"), F.lit("null")).alias("work_json"),
+        F.when(F.col("e.text").isNull(), F.lit("null")).otherwise(
+            F.coalesce(F.to_json(F.col("e.value")), lost.cast("string"))).alias("work_json"),
     )

@@ -7,7 +7,7 @@ corpus table, for all requests in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.numbers import lenient_int
@@ -183,9 +183,11 @@ def select_for_requests(resolved: DataFrame, works: DataFrame, catalog: DataFram
             .select(*REQUEST_KEY, "concept_id", "rank", "work_id", "cited_by_count", "fingerprint"))
 
 
-def snapshot_contents(resolved: DataFrame, selected: DataFrame, run_ts: Column, run_id: Column) -> DataFrame:
+def snapshot_contents(resolved: DataFrame, selected: DataFrame, run_ts: Column, run_id: str) -> DataFrame:
     """One JSON array document per resolved request, works in rank order.
 
+    Names carry the run's id, counted up for further requests whose term reads the same.
+
     A request's document is bounded by its own limit.  Records are
     written with explicit nulls and unescaped Unicode; a resolved request
     without works gets ``[]``.
@@ -197,9 +199,11 @@ def snapshot_contents(resolved: DataFrame, selected: DataFrame, run_ts: Column,
             .agg(F.array_sort(F.collect_list(F.struct(
                 F.col("rank"), F.to_json(F.col("record"), {"ignoreNullFields": "false"}).alias("json")
             ))).alias("_works")))
-    return (matched.join(docs, REQUEST_KEY, "left")
+    alike = Window.partitionBy(F.replace("concept_name", F.lit(" "), F.lit("_"))).orderBy("requested_at", "concept_name")
+    number = (F.lit(int(run_id, 16)) + F.row_number().over(alike) - 1) % (1 << 32)
+    return (matched.withColumn("_id", F.lower(F.lpad(F.hex(number), 8, "0"))).join(docs, REQUEST_KEY, "left")
             .select(*REQUEST_KEY, "concept_id",
-                    snapshot_file_name(F.col("concept_name"), run_ts, run_id).alias("file_name"),
+                    snapshot_file_name(F.col("concept_name"), run_ts, F.col("_id")).alias("file_name"),
                     F.coalesce(F.size("_works"), F.lit(0)).cast("bigint").alias("n_works"),
                     F.concat(F.lit("["),
                              F.coalesce(F.array_join(F.transform("_works", lambda w: w.getField("json")), ",\n"),

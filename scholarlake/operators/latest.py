@@ -69,7 +69,7 @@ def latest_work_candidates(rows: DataFrame) -> DataFrame:
 
 
 def merge_latest_works(spark: SparkSession, rows: DataFrame, root: str,
-                       buckets: int = upsert.DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Merge authorship rows into the works table under ``root``; return the table.
 
     ``root/work_snapshots`` records which snapshot files each work was
@@ -80,7 +80,7 @@ def merge_latest_works(spark: SparkSession, rows: DataFrame, root: str,
     pairs = (rows.where(F.col("work_id").isNotNull())
              .select("work_id", "source_file"))
     upsert.append_new(spark, f"{root}/work_snapshots", pairs, ["work_id", "source_file"], "work_id", buckets)
-    seen = upsert.read_keyed(spark, f"{root}/work_snapshots")
+    seen = upsert.read_keyed(spark, f"{root}/work_snapshots", pairs.select("work_id"))
     if seen is None:
         return spark.createDataFrame([], LATEST_WORKS)
     counts = seen.join(pairs.select("work_id").distinct(), "work_id", "left_semi") \

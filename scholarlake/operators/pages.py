@@ -24,30 +24,34 @@ from scholarlake.session import shared_dir
 
 CHAIN = ["run_id", "concept_name"]
 FIRST_CURSOR = "*"
-BODY_SCHEMA = "meta: struct<next_cursor: string>, results: array<string>"
+BODY_SCHEMA = "meta: struct<next_cursor: string>, results: array<string>, mark: string"
 
 
 def stored_pages(pages: DataFrame) -> DataFrame:
     """One page per (chain, request cursor), the earliest fetched, with its state.
 
     Columns: run_id, concept_name, cursor, next_cursor, usable (status
-    200, a JSON object body and a non-empty results array) and results
-    (the element texts).
+    200, a JSON object body and a non-empty results array), failed (another
+    status or no JSON object) and results (the element texts).
     """
     first = (pages.groupBy(*CHAIN, "request_cursor")
              .agg(F.min(F.struct("fetched_at", "response_id", "status_code", "body")).alias("_p")))
-    # One strict read of ``[body,{}]``: a body that is exactly one JSON
-    # object gives two elements, the first its parsed meta and results.
+    # One strict read of ``[body,{mark}]``: a body that is exactly one JSON
+    # object gives two elements, the first its parsed meta and results.  The
+    # mark is a hash of the body, so no body can complete the brackets itself.
+    mark = F.xxhash64("_p.body").cast("string")
     read = first.select(*CHAIN, F.col("request_cursor").alias("cursor"),
                         F.col("_p.status_code").alias("status_code"),
-                        F.from_json(F.concat(F.lit("["), F.col("_p.body"), F.lit(",{}]")),
+                        mark.alias("_mark"),
+                        F.from_json(F.concat(F.lit("["), F.col("_p.body"), F.lit(',{"mark":"'), mark, F.lit('"}]')),
                                     f"array<struct<{BODY_SCHEMA}>>", STRICT_JSON).alias("_read"))
-    body = F.when(F.size("_read") == 2, F.get(F.col("_read"), 0))
+    body = F.when((F.size("_read") == 2) & (F.get("_read", F.lit(1))["mark"] == F.col("_mark")), F.get("_read", F.lit(0)))
     out = read.select(*CHAIN, "cursor", "status_code", body.alias("_b"))
     usable = ((F.col("status_code") == 200) & F.col("_b").isNotNull()
               & (F.coalesce(F.size(F.col("_b.results")), F.lit(0)) > 0))
     return out.select(*CHAIN, "cursor", F.col("_b.meta.next_cursor").alias("next_cursor"),
-                      usable.alias("usable"), F.col("_b.results").alias("results"))
+                      usable.alias("usable"), ((F.col("status_code") != 200) | F.col("_b").isNull()).alias("failed"),
+                      F.col("_b.results").alias("results"))
 
 
 def _links(nodes: DataFrame) -> DataFrame:
@@ -123,11 +127,13 @@ def chain_works(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame
 
 
 def cut_short(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Chains whose walk ended at a failed page: run_id, concept_name, failed_cursor."""
+    """Chains that met a failed page before they had ``limit`` works: run_id, concept_name, failed_cursor.
+
+    A page without works ends a chain in the usual way and is no failure.
+    """
     stored, steps = walked or walk(pages, limit)
-    last = steps.groupBy(*CHAIN).agg(F.max_by("cursor", "step").alias("cursor"))
-    tail = last.join(stored, CHAIN + ["cursor"]).select(*CHAIN, F.col("next_cursor").alias("failed_cursor"))
-    failed = stored.where(~F.col("usable")).select(*CHAIN, F.col("cursor").alias("failed_cursor"))
-    first_failed = stored.where((F.col("cursor") == FIRST_CURSOR) & ~F.col("usable")).select(
-        *CHAIN, F.col("cursor").alias("failed_cursor"))
-    return tail.join(failed, CHAIN + ["failed_cursor"]).unionByName(first_failed)
+    last = (steps.join(stored, CHAIN + ["cursor"]).groupBy(*CHAIN)
+            .agg(F.max_by("next_cursor", "step").alias("failed_cursor"), F.sum(F.size("results")).alias("works"))
+            .where(F.col("works") < limit).select(*CHAIN, "failed_cursor"))
+    failed = stored.where("failed").select(*CHAIN, F.col("cursor").alias("failed_cursor"))
+    return last.join(failed, CHAIN + ["failed_cursor"]).unionByName(failed.where(F.col("failed_cursor") == FIRST_CURSOR))

@@ -11,6 +11,7 @@ this layout and flat files alike.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,10 @@ from scholarlake.functions.text import snapshot_file_name
 from scholarlake.operators import harvest as hv
 from scholarlake.operators import pages as pg
 from scholarlake.schemas import HARVEST_REQUEST
-from scholarlake.session import run_dir
+from scholarlake.session import run_dir, shared_dir
 from scholarlake.sources.tables import read_table
 
-# Run time and run id used when a caller gives none, so reruns name
-# their files alike.
-DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
-DEFAULT_RUN_ID = "0000a001"
+DEFAULT_RUN_ID = "0000a001"  # run id of names that are only formed, not written
 DEFAULT_TERM = "Artificial intelligence"
 
 
@@ -50,22 +48,27 @@ def write_documents(docs: DataFrame, bronze_dir: str) -> None:
 
 
 def harvest_requests(spark: SparkSession, requests: DataFrame, catalog: DataFrame, works: DataFrame,
-                     bronze_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                     run_id: str = DEFAULT_RUN_ID, from_date: str = hv.DEFAULT_FROM_DATE,
+                     bronze_dir: str | None = None, run_ts: dt.datetime | None = None,
+                     run_id: str | None = None, from_date: str = hv.DEFAULT_FROM_DATE,
                      default_limit: int = hv.DEFAULT_LIMIT) -> HarvestRun:
-    """Resolve all requests, select their works and write one snapshot each."""
-    bronze_dir = bronze_dir or run_dir(spark, "bronze")
-    resolved = hv.resolve_concepts(requests, catalog).persist()
-    selected = hv.select_for_requests(resolved, works, catalog, from_date, default_limit).persist()
-    docs = hv.snapshot_contents(resolved, hv.attach_records(selected, works), F.lit(run_ts).cast("timestamp"),
-                                F.lit(run_id))
+    """Resolve all requests, select their works and write one snapshot each.
+
+    A run without a time or an id of 8 hex digits takes the current time and a new id.
+    Requests without a match are appended to the table ``<bronze_dir>_unmatched``.
+    """
+    shared_dir(spark)
+    bronze_dir = (bronze_dir or run_dir(spark, "bronze")).rstrip("/")
+    run_ts, run_id = run_ts or dt.datetime.now(dt.timezone.utc), run_id or uuid.uuid4().hex[:8]
+    resolved = hv.resolve_concepts(requests, catalog).checkpoint()
+    selected = hv.select_for_requests(resolved, works, catalog, from_date, default_limit).checkpoint()
+    docs = hv.snapshot_contents(resolved, hv.attach_records(selected, works), F.lit(run_ts).cast("timestamp"), run_id)
     docs = docs.persist()
     write_documents(docs, bronze_dir)
     # Keep the small per-file report and release the documents themselves.
-    files = docs.select("concept_name", "requested_at", "file_name", "n_works").persist()
-    files.count()
+    files = docs.select("concept_name", "requested_at", "file_name", "n_works").checkpoint()
     docs.unpersist()
     unmatched = resolved.where(F.col("concept_id").isNull()).select("concept_name", "requested_at")
+    unmatched.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{bronze_dir}_unmatched")
     return HarvestRun(selected.drop("fingerprint"), files, unmatched, bronze_dir)
 
 
@@ -103,7 +106,7 @@ def snapshot_name(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RU
 
 
 def write_bronze_snapshots(spark: SparkSession, tables_dir: str, bronze_dir: str | None = None,
-                           run_ts: dt.datetime = DEFAULT_RUN_TS, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                           run_ts: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Write one snapshot per resolved request; concept_name, file_name, n_works."""
     run = harvest_requests(spark, _requests(spark, tables_dir), read_table(spark, tables_dir, "concept_catalog"),
                            read_table(spark, tables_dir, "works"), bronze_dir, run_ts, run_id)
@@ -111,7 +114,7 @@ def write_bronze_snapshots(spark: SparkSession, tables_dir: str, bronze_dir: str
 
 
 def harvest_scheduled_concepts(spark: SparkSession, tables_dir: str, bronze_dir: str | None = None,
-                               run_ts: dt.datetime = DEFAULT_RUN_TS, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                               run_ts: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Harvest every requested concept; one row per request and kept work."""
     run = harvest_requests(spark, _requests(spark, tables_dir), read_table(spark, tables_dir, "concept_catalog"),
                            read_table(spark, tables_dir, "works"), bronze_dir, run_ts, run_id)
@@ -120,9 +123,10 @@ def harvest_scheduled_concepts(spark: SparkSession, tables_dir: str, bronze_dir:
 
 def harvest_concept_snapshot(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
                              limit: int = hv.DEFAULT_LIMIT, from_date: str = hv.DEFAULT_FROM_DATE,
-                             bronze_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                             run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                             bronze_dir: str | None = None, run_ts: dt.datetime | None = None,
+                             run_id: str | None = None) -> DataFrame:
     """Harvest one search term: concept_id, rank, work_id, cited_by_count."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     request = spark.createDataFrame([(term, limit, run_ts)], HARVEST_REQUEST)
     run = harvest_requests(spark, request, read_table(spark, tables_dir, "concept_catalog"),
                            read_table(spark, tables_dir, "works"), bronze_dir, run_ts, run_id, from_date, limit)
@@ -147,24 +151,29 @@ def pages_to_works(spark: SparkSession, tables_dir: str, limit: int = hv.DEFAULT
 
 def rebuild_from_pages(spark: SparkSession, pages: DataFrame, limit: int = hv.DEFAULT_LIMIT,
                        bronze_dir: str | None = None) -> PagesRun:
-    """Walk every stored chain and land its works as one snapshot file."""
-    bronze_dir = bronze_dir or run_dir(spark, "bronze")
+    """Walk every stored chain and land its works as one snapshot file, ``[]`` if it has none.
+
+    Chains cut short by a failed page are also written to the table ``<bronze_dir>_cut_short``.
+    """
+    bronze_dir = (bronze_dir or run_dir(spark, "bronze")).rstrip("/")
     walked = pg.walk(pages, limit)
-    works = pg.chain_works(pages, limit, walked).persist()
+    works = pg.chain_works(pages, limit, walked).checkpoint()
     first_fetch = pages.groupBy(*pg.CHAIN).agg(F.min("fetched_at").alias("requested_at"))
     docs = (works.groupBy(*pg.CHAIN)
             .agg(F.array_sort(F.collect_list(F.struct("position", "element"))).alias("_w"))
-            .join(first_fetch, pg.CHAIN)
+            .join(first_fetch, pg.CHAIN, "right")
             .select(*pg.CHAIN, "requested_at",
                     snapshot_file_name(F.col("concept_name"), F.col("requested_at"), F.col("run_id"))
                     .alias("file_name"),
                     F.concat(F.lit("["),
-                             F.array_join(F.transform("_w", lambda w: F.coalesce(w.getField("element"),
-                                                                                  F.lit("null"))), ",\n"),
+                             F.coalesce(F.array_join(F.transform(
+                                 "_w", lambda w: F.coalesce(w.getField("element"), F.lit("null"))), ",\n"), F.lit("")),
                              F.lit("]")).alias("content")))
     write_documents(docs, bronze_dir)
     out = works.select(*pg.CHAIN, "position", F.get_json_object("element", "$.id").alias("work_id"))
-    return PagesRun(out, pg.cut_short(pages, limit, walked), bronze_dir)
+    cut_short = pg.cut_short(pages, limit, walked).checkpoint()
+    cut_short.write.mode("append").parquet(f"{bronze_dir}_cut_short")
+    return PagesRun(out, cut_short, bronze_dir)
 
 
 def harvest_from_stored_pages(spark: SparkSession, tables_dir: str, limit: int = hv.DEFAULT_LIMIT,
@@ -225,8 +234,10 @@ ranked AS (
                                       "k.cited_by_count FROM resolved r JOIN ranked k USING (concept_id) "
                                       "WHERE k.rank <= coalesce(r.row_limit, 500)",
         "write_bronze_snapshots": f"WITH {resolved}, {tagged} "
-                                  "SELECT r.concept_name, "
-                                  + name.format(ts="TIMESTAMP '2027-01-01 00:00:00'", run=DEFAULT_RUN_ID)
+                                  "SELECT r.concept_name, "  # for a run at this time with the default id
+                                  + name.format(ts="TIMESTAMP '2027-01-01 00:00:00'", run="' || printf('%08x', "
+                                                f"{int(DEFAULT_RUN_ID, 16)} - 1 + row_number() OVER (PARTITION BY "
+                                                "replace(r.concept_name, ' ', '_') ORDER BY r.requested_at, r.concept_name)) || '")
                                   + " AS file_name, count(k.rank)::BIGINT AS n_works "
                                   "FROM resolved r LEFT JOIN ranked k ON k.concept_id = r.concept_id "
                                   "AND k.rank <= coalesce(r.row_limit, 500) WHERE r.concept_id IS NOT NULL "

@@ -15,7 +15,7 @@ REPORT = T.StructType([T.StructField("layer", T.StringType()), T.StructField("ro
 
 
 def refresh_batch(spark: SparkSession, tables_dir: str, root: str | None = None,
-                  run_ts: dt.datetime = bronze.DEFAULT_RUN_TS, run_id: str = bronze.DEFAULT_RUN_ID) -> DataFrame:
+                  run_ts: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Run the three layers in order; rows written per layer.
 
     New snapshot files are appended to ``<root>/bronze``; silver is

@@ -8,7 +8,7 @@ split; the harvest bounds their size by its per-request limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.schemas import SNAPSHOT_FILE
@@ -41,15 +41,17 @@ def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
 
     ``wholetext`` makes each file one row; ``recursiveFileLookup`` is needed
     because flat files next to partition folders would otherwise be skipped.
-    Files that cannot be read are skipped by ``ignoreCorruptFiles``.
+    A file that cannot be read keeps its row, with null ``size_bytes`` and
+    ``content``: the text reader leaves it out, a listing of the folder has it.
     """
-    raw = (spark.read.format("text")
-           .option("wholetext", True)
-           .option("recursiveFileLookup", True)
-           .option("pathGlobFilter", SNAPSHOT_GLOB)
-           .option("ignoreCorruptFiles", True)
-           .load(root))
-    return _as_snapshot_rows(raw, root)
+    def reader(kind: str) -> DataFrameReader:
+        return (spark.read.format(kind).option("recursiveFileLookup", True).option("pathGlobFilter", SNAPSHOT_GLOB))
+
+    texts = reader("text").option("wholetext", True).option("ignoreCorruptFiles", True).load(root)
+    listed = reader("binaryFile").load(root).select(
+        _relative(F.col("_metadata.file_path"), root).alias("path"), F.col("modificationTime").alias("modified_at"))
+    return listed.join(_as_snapshot_rows(texts, root).drop("modified_at"), "path", "left").select(
+        "path", "modified_at", "size_bytes", "content")
 
 
 def stream_snapshot_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def silver_stream(spark: SparkSession, files: DataFrame, root: str, available_no
 
 
 def latest_citations_stream(spark: SparkSession, files: DataFrame, root: str,
-                            buckets: int = upsert.DEFAULT_BUCKETS, available_now: bool = True) -> StreamRun:
+                            buckets: int | None = None, available_now: bool = True) -> StreamRun:
     """Upsert, per work id, the citations of its newest snapshot after each batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_greatest(spark, f"{root}/latest_citations", lt.citation_candidates(batch),
@@ -170,10 +170,14 @@ def stream_triage_quarantine(spark: SparkSession, tables_dir: str, root: str | N
     return out.select("path", "modified_at", "status", "n_works")
 
 
-def stream_latest_citations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """work_id, cited_by_count, snapshot_time and source_file of the newest snapshot."""
+def stream_latest_citations(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            buckets: int | None = None) -> DataFrame:
+    """work_id, cited_by_count, snapshot_time and source_file of the newest snapshot.
+
+    ``buckets`` is the number of parts of a new table; a batch rewrites those it touches.
+    """
     root = root or run_dir(spark, "latest")
-    latest_citations_stream(spark, _table_stream(spark, tables_dir), root)
+    latest_citations_stream(spark, _table_stream(spark, tables_dir), root, buckets)
     out = upsert.read_keyed(spark, f"{root}/latest_citations")
     if out is None:
         return spark.createDataFrame([], LATEST_CITATIONS)
@@ -188,8 +192,9 @@ def stream_yearly_trends_approx(spark: SparkSession, tables_dir: str, root: str
         *HIERARCHY, "publication_year", "total_works", "total_citations")
 
 
-def upsert_latest_works(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the master's rows into a works table keyed by work id."""
+def upsert_latest_works(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        buckets: int | None = None) -> DataFrame:
+    """Merge the master's rows into a works table keyed by work id, new ones in ``buckets`` parts."""
     root = root or run_dir(spark, "works")
     rows = read_layer(spark, table_path(tables_dir, "authorship_rows"), SILVER)
-    return lt.merge_latest_works(spark, rows, root)
+    return lt.merge_latest_works(spark, rows, root, buckets)
