@@ -26,7 +26,7 @@ JOBS = {
     **{name: getattr(dashboard, name) for name in [
         "load_master", "filter_authorships", "distinct_works", "headline_kpis", "works_per_year",
         "top_authors_by_citations", "top_institutions_by_volume", "most_cited_works", "detail_rows",
-        "category_totals", "year_bounds", "domain_facet", "topic_facet", "institution_facet", "kpis_by_topic",
+        "category_totals", "author_chart_order", "year_bounds", "domain_facet", "topic_facet", "institution_facet", "kpis_by_topic",
         "top_authors_per_topic", "works_per_year_by_domain", "dashboard_session"]},
     **{name: getattr(gold_marts, name) for name in [
         "yearly_trends", "author_totals", "institution_totals", "collapse_works", "top_works_per_topic",

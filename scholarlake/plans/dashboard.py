@@ -134,6 +134,13 @@ def category_totals(spark: SparkSession, tables_dir: str,
     return ex.category_totals(most_cited_works(spark, tables_dir, filters))
 
 
+def author_chart_order(spark: SparkSession, tables_dir: str,
+                       filters: ExploreFilters = ExploreFilters()) -> DataFrame:
+    """Bar order of the top-authors chart: its authors by ascending total citations."""
+    authors = top_authors_by_citations(spark, tables_dir, filters)
+    return ex.category_totals(authors, "author_name", "total_citations").withColumnRenamed("total", "total_citations")
+
+
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least and greatest year of the whole master (2000 and 2024 without one)."""
     return ex.year_bounds(MasterStore.get(spark, table_path(tables_dir, MASTER_TABLE)))
@@ -274,6 +281,10 @@ SELECT * FROM (
         WHERE author_name IS NOT NULL GROUP BY author_name)
 ) WHERE rank <= 20
 """
+AUTHOR_CHART_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_citations, author_name)::INTEGER AS position, author_name, total_citations
+FROM ({TOP_AUTHORS_BY_CITATIONS_SQL})
+"""
 TOP_INSTITUTIONS_BY_VOLUME_SQL = _REMAPPED + """
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY total_works DESC, institution)::INTEGER AS rank, institution, total_works

@@ -20,3 +20,9 @@ def test_runs_a_filtered_job_and_refuses_an_existing_folder(spark, scratch):
     assert row.total_works > 0
     with pytest.raises(Exception):
         main(["headline_kpis", data_dir("sf0.001"), out])
+
+
+def test_layers_are_taken_up_again(spark, scratch):
+    for run in ("first", "second"):
+        assert main(["refresh_incremental", data_dir("sf0.001"), f"{scratch}/{run}", "--layers", f"{scratch}/layers"]) == 0
+    assert spark.read.parquet(f"{scratch}/first").count() == spark.read.parquet(f"{scratch}/second").count() > 0
