@@ -3,20 +3,21 @@
 A line is the set of its words, ordered from rare to frequent.  Two lines reach the
 Jaccard threshold only if the rarest few words of each, their prefixes, share a word;
 lengths, the place of the shared word and a bitmap of all words rule out most other
-pairs before the word sets themselves are compared.  Each rare word's lines are first
-compared with the earliest of them; only lines that find no match there are compared
-with all others.  Built-in functions only.
+pairs before the word sets themselves are compared.  Lines that share a rare word meet
+each other.  Where more than ``CROWD`` lines share it, they are first compared with the
+earliest of them, and only those without a match there meet all others.  Built-in
+functions only.
 
 Lines are in the order of doc_id (null first), then of their place.  A line goes if any
 earlier line is similar, whether that one stays or not.  Lines with fewer than
-``LEAST_WORDS`` different words always stay.  Rows that share a doc_id and text are
-one document, and keep or lose the same lines; a null text stays null.
+``LEAST_WORDS`` different words always stay.  Words are told apart by 32-bit hashes, so
+two lines exactly at the threshold are misjudged about once in a million such pairs.
+Rows that share a doc_id and text are one document, and keep or lose the same lines; a
+null text stays null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,45 +25,39 @@ from scholarlake.llm.tables import may_contain, stored
 
 LEAST_WORDS = 8
 PERCENT = 80
-RARITY_SLOTS = 4096
+RARITY_SLOTS = 1 << 16
+CROWD = 256
 PLACE_BITS = 14  # places in a prefix that are told apart
 PLACES = 1 << PLACE_BITS
 
 
-def words_of(text: Column) -> Column:
-    """Hashes of the words of a text, parted by single spaces."""
-    return F.transform(F.split(F.lower(text), " "), lambda w: F.xxhash64(w))
+def line_words(docs: DataFrame) -> DataFrame:
+    """The ``place`` of every line with enough different words, and hashes of these ``words`` in ascending order."""
+    lines = (docs.where("text is not null")
+             .select("doc_id", F.xxhash64("text").alias("text_key"),
+                     F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
+             .where(F.length("content") >= 2 * LEAST_WORDS - 1))
+    words = F.sort_array(F.array_distinct(F.transform(F.split("content", " "), lambda w: F.hash(w))))
+    return (lines.select(F.struct("doc_id", "text_key", "line").alias("place"), words.alias("words"))
+            .where(F.size("words") >= LEAST_WORDS))
 
 
-def rarity_table(docs: DataFrame) -> Column:
-    """How frequent words are, from counts over all documents in a fixed number of hashed slots.
+def rarity_table(lines: DataFrame) -> Column:
+    """How frequent words are, from counts over all lines in a fixed number of hashed slots.
 
     An entry is the count's order of magnitude in the top bits of a long, so that an
     entry plus a word's hash sorts rare words first.
     """
-    word = F.explode(F.split(F.lower(F.replace("text", F.lit("\n"), F.lit(" "))), " ")).alias("word")
-    counts = dict(docs.select(word).groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).alias("slot"))
-                  .count().collect())
-    table = [min(int(counts.get(k, 0)).bit_length(), 62) << 57 for k in range(RARITY_SLOTS)]
-    table = [entry if entry < 1 << 63 else entry - (1 << 64) for entry in table]
+    counts = dict(lines.select(F.explode("words").alias("word"))
+                  .groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count().collect())
+    table = [int(counts.get(k, 0)).bit_length() << 32 for k in range(RARITY_SLOTS)]
     return F.from_json(F.lit(str(table)), "array<bigint>")
 
 
-def word_sets(docs: DataFrame, rarity: Column, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
-    """The ``place`` of every line with enough words, and its ``words``, rarest first.
-
-    ``wanted`` tests places before their lines are parted into words.
-    """
-    place = F.struct("doc_id", "text_key", "line").alias("place")
-    lines = (docs.where("text is not null")
-             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .where(F.length("content") >= 2 * LEAST_WORDS - 1).select(place, "content"))
-    if wanted is not None:
-        lines = lines.where(wanted(F.col("place")))
-    coded = F.transform(words_of(F.col("content")), lambda h: rarity[F.pmod(h, F.lit(RARITY_SLOTS)).cast("int")].bitwiseXOR(
-        F.shiftrightunsigned(h, 7)))
-    return (lines.select("place", F.sort_array(F.array_distinct(coded)).alias("words"))
-            .where(F.size("words") >= LEAST_WORDS))
+def rarest(words: Column, count: Column, rarity: Column) -> Column:
+    """The ``count`` rarest words, the rarest first."""
+    coded = F.transform(words, lambda w: rarity[w.bitwiseAND(RARITY_SLOTS - 1)] + w.cast("long") + (1 << 31))
+    return F.slice(F.sort_array(coded), F.lit(1), count)
 
 
 def least_overlap(n: Column, m: Column) -> Column:
@@ -71,10 +66,11 @@ def least_overlap(n: Column, m: Column) -> Column:
 
 
 def possible(a: str, b: str) -> Column:
-    """Length, positional and bitmap filters for lines a and b that share a word of their prefixes."""
+    """Order, length, positional and bitmap filters for lines a and b that share a word of their prefixes."""
     n, m, bits_n, bits_m = (F.col(f"{side}.{c}") for c in ("n", "bitmap") for side in (a, b))
     behind = F.least(n - F.col(f"{a}.entry") % PLACES, m - F.col(f"{b}.entry") % PLACES)
-    return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+    return ((F.col(f"{a}.entry") < F.col(f"{b}.entry"))
+            & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
             & (F.bit_count(bits_n.bitwiseXOR(bits_m)) <= n + m - 2 * least_overlap(n, m))
             & (behind >= least_overlap(n, m)))
 
@@ -89,37 +85,39 @@ def rare_words(sets: DataFrame) -> DataFrame:
             .select("word", (F.col("id") * PLACES + F.least("at", F.lit(PLACES - 1))).alias("entry"), "n", "bitmap"))
 
 
+def met_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs (a, b) of line ids that share a word and pass the filters, a from ``left`` and earlier."""
+    line = lambda side: F.shiftright(f"{side}.entry", PLACE_BITS).alias(side)
+    return left.alias("a").join(right.alias("b"), "word").where(possible("a", "b")).select(line("a"), line("b")).distinct()
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Place (doc_id, text_key, line) of every line that nearly repeats an earlier one."""
-    rarity = rarity_table(docs)
+    lines = stored(line_words(docs).withColumn("set_key", F.xxhash64("words")), "line_dedup")
+    rarity = rarity_table(lines)
     n = F.size("words")
-    prefix = F.slice("words", F.lit(1), n - F.ceil(n * PERCENT / 100 - 1e-9).cast("int") + 1)
     bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    lines = stored(word_sets(docs, rarity).select(
-        "place", F.xxhash64("words").alias("set_key"), n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix")),
-        "line_dedup")
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63))))
+    prefix = rarest(F.col("words"), n - F.ceil(n * PERCENT / 100 - 1e-9).cast("int") + 1, rarity)
 
     # Lines with the same words: all but the first go, and the first stands for them.  Ids follow the lines' order.
-    sets = stored(lines.groupBy("set_key").agg(
-        F.min("place").alias("place"), F.any_value("n").alias("n"), F.any_value("bitmap").alias("bitmap"),
-        F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
-        .orderBy("place").withColumn("id", F.monotonically_increasing_id()), "line_dedup")
+    first = lines.groupBy("set_key").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    first = first.orderBy("place").withColumn("id", F.monotonically_increasing_id())
+    sets = stored(lines.select("place", n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix"))
+                  .join(first, "place").dropDuplicates(["place"]), "line_dedup")
 
     rare = rare_words(sets)
-    first = (rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines")).where("lines > 1")
-             .withColumn("id", F.shiftright("entry", PLACE_BITS)).join(sets.select("id", "n", "bitmap"), "id"))
-    first = stored(first.drop("id"), "line_dedup")
-    line = lambda side: F.shiftright(f"{side}.entry", PLACE_BITS).alias(side)
-    stars = (first.alias("a").join(rare.alias("b"), "word")
-             .where((F.col("a.entry") < F.col("b.entry")) & possible("a", "b")).select(line("a"), line("b")).distinct())
-    found = stored(similar_pairs(docs, sets, stars, rarity), "line_dedup")
-
-    # Lines without a match so far meet every earlier line that shares a rare word.
-    unmatched = sets.join(found.select(F.col("b").alias("id")).distinct(), "id", "left_anti")
-    rest = (first.where("lines > 2").select("word").join(rare.alias("a"), "word").join(rare_words(unmatched).alias("b"), "word")
-            .where((F.col("a.entry") < F.col("b.entry")) & possible("a", "b")).select(line("a"), line("b")).distinct())
-    similar = (found.union(similar_pairs(docs, sets, rest, rarity)).select(F.col("b").alias("id")).distinct()
+    crowded = stored(rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines"))
+                     .where(F.col("lines") > CROWD), "line_dedup")
+    few = rare.join(crowded.select("word"), "word", "left_anti")
+    found = stored(similar_pairs(lines, sets, met_pairs(few, rare)), "line_dedup")
+
+    many = stored(rare.join(crowded.select("word"), "word", "left_semi"), "line_dedup")
+    heads = many.join(crowded.select("word", "entry"), ["word", "entry"])
+    found = stored(found.union(similar_pairs(lines, sets, met_pairs(heads, many))), "line_dedup")
+    matched = found.select(F.col("b").alias("id")).distinct()
+    alone = many.withColumn("id", F.shiftright("entry", PLACE_BITS)).join(matched, "id", "left_anti").drop("id")
+    similar = (found.union(similar_pairs(lines, sets, met_pairs(many, alone))).select(F.col("b").alias("id")).distinct()
                .withColumn("similar", F.lit(True)))
 
     gone = (sets.select("id", "set_key", "place", "copies").join(similar, "id", "left")
@@ -128,14 +126,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("similar") | (F.col("place") > F.col("first_place"))).select("place.*"))
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, rarity: Column) -> DataFrame:
+def similar_pairs(lines: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs of line ids (a, b) whose words reach the Jaccard threshold."""
     pairs = stored(pairs, "line_dedup")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     places = stored(sets.select("id", "place").join(ids, "id", "left_semi"), "line_dedup")
-    words = (word_sets(docs, rarity, may_contain(places, "place")).join(places, "place")
-             .groupBy("id").agg(F.any_value("words").alias("words")))
-    words = stored(words, "line_dedup")
+    words = lines.where(may_contain(places, "place")(F.col("place"))).join(places, "place")
+    words = stored(words.groupBy("id").agg(F.any_value("words").alias("words")), "line_dedup")
     both = F.size(F.array_intersect("words_a", "words_b"))
     side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"words_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
