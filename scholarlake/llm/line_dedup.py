@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.llm.tables import may_contain, stored
+from scholarlake.llm.tables import byte_at, may_contain, stored
 
 LEAST_WORDS = 8
 PERCENT = 80
@@ -42,21 +42,17 @@ def line_words(docs: DataFrame) -> DataFrame:
             .where(F.size("words") >= LEAST_WORDS))
 
 
-def rarity_table(lines: DataFrame) -> Column:
-    """How frequent words are, from counts over all lines in a fixed number of hashed slots.
-
-    An entry is the count's order of magnitude in the top bits of a long, so that an
-    entry plus a word's hash sorts rare words first.
-    """
+def rarity_table(lines: DataFrame) -> bytes:
+    """Orders of magnitude of how frequent words are, counted over all lines in a fixed number of hashed slots."""
     counts = dict(lines.select(F.explode("words").alias("word"))
                   .groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count().collect())
-    table = [int(counts.get(k, 0)).bit_length() << 32 for k in range(RARITY_SLOTS)]
-    return F.from_json(F.lit(str(table)), "array<bigint>")
+    return bytes(int(counts.get(k, 0)).bit_length() for k in range(RARITY_SLOTS))
 
 
-def rarest(words: Column, count: Column, rarity: Column) -> Column:
-    """The ``count`` rarest words, the rarest first."""
-    coded = F.transform(words, lambda w: rarity[w.bitwiseAND(RARITY_SLOTS - 1)] + w.cast("long") + (1 << 31))
+def rarest(words: Column, count: Column, rarity: bytes) -> Column:
+    """The ``count`` rarest words, the rarest first, each as its rarity followed by its hash."""
+    coded = F.transform(words, lambda w: F.shiftleft(byte_at(rarity, w.bitwiseAND(RARITY_SLOTS - 1)).cast("long"), 32)
+                        + w.cast("long") + (1 << 31))
     return F.slice(F.sort_array(coded), F.lit(1), count)
 
 

@@ -32,20 +32,30 @@ def key_remainder(column: str, divisor: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % divisor
 
 
+def byte_at(table: bytes, index: Column) -> Column:
+    """The byte at an index of a constant table of values below 128.
+
+    Unlike an array, a binary constant is neither copied nor parsed again for every row.
+    """
+    return F.ascii(F.substring(F.lit(table), index.cast("int") + 1, F.lit(1)).cast("string"))
+
+
 def may_contain(keys: DataFrame, column: str, slots: int = 1 << 14) -> Callable[[Column], Column]:
     """A filter of fixed size that is true for every key of ``keys`` and false for most others.
 
-    It holds 64 bits a slot, so it fits into a plan however many keys there are;
-    with very many it merely lets more rows pass to the join behind it.
+    It holds 56 bits a slot, as eight bytes of seven bits, so it fits into a plan however
+    many keys there are; with very many it merely lets more rows pass to the join behind it.
     """
-    slot = lambda key: F.pmod(F.shiftrightunsigned(key, 6), F.lit(slots)).cast("int")
-    bit = lambda key: F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    slot = lambda key: F.pmod(F.shiftrightunsigned(key, 6), F.lit(slots))
+    place = lambda key: F.pmod(key, F.lit(56)).cast("int")
+    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at)
     own = F.xxhash64(column)
-    found = dict(keys.groupBy(slot(own).alias("slot")).agg(F.bit_or(bit(own)).alias("bits")).collect())
-    table = F.from_json(F.lit(str([found.get(k, 0) for k in range(slots)])), "array<bigint>")
+    found = dict(keys.groupBy(slot(own).alias("slot")).agg(F.bit_or(bit(place(own))).alias("bits")).collect())
+    table = bytes(found.get(k, 0) >> 7 * part & 127 for k in range(slots) for part in range(8))
 
     def test(key: Column) -> Column:
         key = F.xxhash64(key)
-        return table[slot(key)].bitwiseAND(bit(key)) != 0
+        byte = byte_at(table, slot(key) * 8 + F.floor(place(key) / 7))
+        return byte.cast("long").bitwiseAND(bit(place(key) % 7)) != 0
 
     return test
