@@ -9,9 +9,9 @@ earliest of them, and only those without a match there meet all others.  Built-i
 functions only.
 
 Lines are in the order of doc_id (null first), then of their place.  A line goes if any
-earlier line is similar, whether that one stays or not.  Lines with fewer than
-``LEAST_WORDS`` different words always stay.  Words are told apart by 32-bit hashes, so
-two lines exactly at the threshold are misjudged about once in a million such pairs.
+earlier line is similar, whether that one stays or not.  Only lines without a word always
+stay.  Words are what white space parts, so in scripts without spaces a line is repeated
+only where whole runs are the same.  Words are told apart by 64-bit hashes.
 Rows that share a doc_id and text are one document, and keep or lose the same lines; a
 null text stays null.
 """
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from scholarlake.llm.tables import byte_at, may_contain, stored
 
-LEAST_WORDS = 8
 PERCENT = 80
+LEAST_WORDS = -(-PERCENT // (100 - PERCENT))  # a smaller set reaches the threshold only with an equal one
+OTHER_SPACES = r"[\t\x0B\f\r\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"  # besides space and line feed
 RARITY_SLOTS = 1 << 16
 CROWD = 256
 PLACE_BITS = 14  # places in a prefix that are told apart
@@ -32,14 +33,13 @@ PLACES = 1 << PLACE_BITS
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """The ``place`` of every line with enough different words, and hashes of these ``words`` in ascending order."""
+    """The ``place`` of every line with a word, and hashes of its different ``words`` in ascending order."""
+    spaced = F.regexp_replace(F.lower("text"), OTHER_SPACES, " ")
     lines = (docs.where("text is not null")
-             .select("doc_id", F.xxhash64("text").alias("text_key"),
-                     F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
-             .where(F.length("content") >= 2 * LEAST_WORDS - 1))
-    words = F.sort_array(F.array_distinct(F.transform(F.split("content", " "), lambda w: F.hash(w))))
-    return (lines.select(F.struct("doc_id", "text_key", "line").alias("place"), words.alias("words"))
-            .where(F.size("words") >= LEAST_WORDS))
+             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(spaced, "\n")).alias("line", "content")))
+    words = F.transform(F.array_remove(F.split("content", " "), ""), lambda w: F.xxhash64(w))
+    return (lines.select(F.struct("doc_id", "text_key", "line").alias("place"), F.sort_array(F.array_distinct(words)).alias("words"))
+            .where(F.size("words") > 0))
 
 
 def rarity_table(lines: DataFrame) -> bytes:
@@ -50,9 +50,9 @@ def rarity_table(lines: DataFrame) -> bytes:
 
 
 def rarest(words: Column, count: Column, rarity: bytes) -> Column:
-    """The ``count`` rarest words, the rarest first, each as its rarity followed by its hash."""
-    coded = F.transform(words, lambda w: F.shiftleft(byte_at(rarity, w.bitwiseAND(RARITY_SLOTS - 1)).cast("long"), 32)
-                        + w.cast("long") + (1 << 31))
+    """The ``count`` rarest words, the rarest first, each as its rarity followed by most of its hash."""
+    coded = F.transform(words, lambda w: F.shiftleft(byte_at(rarity, w.bitwiseAND(RARITY_SLOTS - 1)).cast("long"), 57)
+                        + F.shiftrightunsigned(w, 7))
     return F.slice(F.sort_array(coded), F.lit(1), count)
 
 
@@ -93,7 +93,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity = rarity_table(lines)
     n = F.size("words")
     bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     prefix = rarest(F.col("words"), n - F.ceil(n * PERCENT / 100 - 1e-9).cast("int") + 1, rarity)
 
     # Lines with the same words: all but the first go, and the first stands for them.  Ids follow the lines' order.
@@ -102,7 +102,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     sets = stored(lines.select("place", n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix"))
                   .join(first, "place").dropDuplicates(["place"]), "line_dedup")
 
-    rare = rare_words(sets)
+    rare = rare_words(sets.where(F.col("n") >= LEAST_WORDS))
     crowded = stored(rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines"))
                      .where(F.col("lines") > CROWD), "line_dedup")
     few = rare.join(crowded.select("word"), "word", "left_anti")

@@ -103,16 +103,23 @@ def test_separate_copies_of_one_text_are_linked_with_each_other(spark):
 
 
 def test_repeated_lines(docs, rows):
-    lines = [(k, n, set(line.lower().split(" "))) for k, text in sorted({(k, t) for k, t, _ in rows if k is not None and t})
+    lines = [(k, n, set(line.lower().split())) for k, text in sorted({(k, t) for k, t, _ in rows if k is not None and t})
              for n, line in enumerate(text.split("\n"))]
-    lines = [(None, n, set(line.lower().split(" "))) for k, t, _ in rows if k is None for n, line in enumerate(t.split("\n"))] + lines
-    lines = [line for line in lines if len(line[2]) >= line_dedup.LEAST_WORDS]
+    lines = [(None, n, set(line.lower().split())) for k, t, _ in rows if k is None for n, line in enumerate(t.split("\n"))] + lines
+    lines = [line for line in lines if line[2]]
     want = {(k, n) for at, (k, n, s) in enumerate(lines) if any(100 * len(s & o) >= 80 * len(s | o) for _, _, o in lines[:at])}
     result = line_dedup.drop_repeated_lines(docs).collect()
     assert len(result) == len(rows)
     assert {(r.doc_id, n) for r in result for n in r.removed_lines} == want
 
 
+def test_short_lines_and_all_white_space(spark):
+    texts = ["Home\n\nhome \n \nabout us", "About\tus\r\none two three four", "one two three four five\none two three six",
+             "静かな 夜の 海\n静かな\u3000夜の\u3000海\n静かな夜の海", "静かな夜の海\none two three"]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {0: [2], 1: [0], 2: [0], 3: [1], 4: [0]}
+
+
 def test_quality_figures(docs, rows):
     for r in quality.judge_quality(docs.where("doc_id is not null")).collect():
         text = r.text or ""
