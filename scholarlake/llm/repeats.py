@@ -105,7 +105,7 @@ class Sent:
         lists = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values))
         return pa.RecordBatch.from_arrays(
             [pa.array(bucket[starts]), pa.array(np.full(len(starts), block)), lists(self.names.view(np.int64)),
-             lists(self.reach.view(np.uint64).astype(np.uint32).view(np.int32))], ["bucket", "block", "names", "reach"])
+             lists(self.reach.view(np.int64))], ["bucket", "block", "names", "reach"])
 
     def verdicts(self, answers: list[dict]) -> np.ndarray:
         """The sorts' answer for each of the block's names, in their own order."""
@@ -113,7 +113,7 @@ class Sent:
         return np.frombuffer(answer, dtype=np.uint8)[self.index]
 
 
-NAME_ROWS = "bucket long, block long, names array<long>, reach array<int>"
+NAME_ROWS = "bucket long, block long, names array<long>, reach array<long>"
 
 
 def sort_names(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,13 @@ def test_difference_cover():
     assert len({(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER}) == repeats.PERIOD
 
 
+def test_surroundings_that_differ_in_high_bits_only_are_told_apart(spark):
+    sent = repeats.Sent(np.array([5, 5, 6, 6], np.uint64), np.array([1, 1 + (1 << 32), 7, 7], np.uint64))
+    rows = spark.createDataFrame(pa.Table.from_batches([sent.rows(0, 1)]))
+    answers = [a.asDict() for a in repeats.sort_names(rows).first().answers]
+    assert sent.verdicts(answers).tolist() == [repeats.OPEN, repeats.OPEN, repeats.REPEATED, repeats.REPEATED]
+
+
 def component_rows(rows: list[tuple], size: int, percent: int) -> set[tuple]:
     """(doc_id, set size, smallest linked doc_id) by comparing all pairs."""
     sets = {}
