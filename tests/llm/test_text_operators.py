@@ -177,6 +177,22 @@ def test_license_places(spark):
         (1, 9, 2, 1, 5, "mit", "mit"), (1, 9, 2, 1, 5, "mit", "mit"), (2, 6, 0, None, None, "", "gpl-3")]
 
 
+def test_quoted_parts_of_licenses(spark):
+    want = {
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of "
+        "the License": "gpl-3",
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License": "agpl-3",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Text: CC BY 4.0": "cc-by", "Text: CC BY-SA 4.0": "cc-by-sa", "Data: CC0 1.0": "cc0",
+        "The software is provided to all members without a fee": "",
+        licenses.TEXTS[list(licenses.TEXT_FILES).index("GPL-3")].text: "gpl-3",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(t,) for t in want], "text string"), ["text"]).collect()
+    assert {r.text: r.labels for r in found} == want
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(8)
     rows = []
