@@ -6,7 +6,8 @@ q-grams are counted in overlapping bands of diagonals; bands that reach the boun
 are aligned within the edit budget.
 
 Texts are compared by letters and digits: A-Z is lower-cased and anything else in
-ASCII counts as one space.  Passages too short for the lemma are not searched for.
+ASCII counts as one space.  Short passages have shorter q-grams, so that the lemma holds for
+them with all their edits; below 15 bytes no edit is allowed.
 Null and empty texts hold no passage; repeated rows and null ids pass through.
 """
 
@@ -44,10 +45,15 @@ def plain_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[keep], kept[offsets]
 
 
-def qgram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the ``Q`` bytes from each place on."""
-    if len(data) < Q:
+def qgram_hashes(data: np.ndarray, q: int = Q) -> np.ndarray:
+    """Hash of the ``q`` bytes from each place on, ``Q`` at most."""
+    if len(data) < q:
         return np.zeros(0, np.uint64)
+    if q < Q:
+        grams = np.zeros(len(data) - q + 1, np.uint64)
+        for k in range(q):
+            grams = grams * np.uint64(257) + data[k:k + len(grams)]
+        return mix(grams)
     pairs = data[:-1].astype(np.uint64) | data[1:].astype(np.uint64) << np.uint64(8)
     fours = pairs[:-2] | pairs[2:] << np.uint64(16)
     eights = fours[:-4] | fours[4:] << np.uint64(32)
@@ -59,6 +65,7 @@ def qgram_hashes(data: np.ndarray) -> np.ndarray:
 class PassageIndex:
     """The q-grams of some passages, sorted by hash, with the passage and place of each."""
 
+    q: int
     ids: np.ndarray
     texts: tuple[bytes, ...]
     budget: np.ndarray  # edits allowed
@@ -68,18 +75,26 @@ class PassageIndex:
     place: np.ndarray
 
 
-def index_passages(ids: list[int], texts: list[str]) -> PassageIndex:
+def index_passages(ids: list[int], texts: list[str]) -> list[PassageIndex]:
+    """An index for each length of q-grams that the passages need; one without letters and digits is in none."""
     data, offsets = plain_bytes(pa.array(texts, pa.string()))
     raw = [data[a:b].tobytes().strip() for a, b in zip(offsets, offsets[1:])]
     sizes = np.array([len(t) for t in raw], dtype=np.int64)
+    # The longest q-grams, Q at most, of which one is left after all edits.
+    grams = np.minimum(Q, sizes // ((sizes * EDIT_RATE).astype(np.int64) + 1))
+    return [_index(int(q), np.array(ids)[grams == q], tuple(t for t, g in zip(raw, grams) if g == q))
+            for q in np.unique(grams[grams > 0])]
+
+
+def _index(q: int, ids: np.ndarray, texts: tuple[bytes, ...]) -> PassageIndex:
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
     budget = (sizes * EDIT_RATE).astype(np.int64)
-    bound = sizes - Q + 1 - Q * budget
-    own = [qgram_hashes(np.frombuffer(t, np.uint8)) if b > 0 else np.zeros(0, np.uint64) for t, b in zip(raw, bound)]
-    passage = np.repeat(np.arange(len(raw)), [len(h) for h in own])
-    place = np.concatenate([np.arange(len(h)) for h in own]) if own else np.zeros(0, np.int64)
-    hashes = np.concatenate(own) if own else np.zeros(0, np.uint64)
+    own = [qgram_hashes(np.frombuffer(t, np.uint8), q) for t in texts]
+    passage = np.repeat(np.arange(len(texts)), [len(h) for h in own])
+    place = np.concatenate([np.arange(len(h)) for h in own])
+    hashes = np.concatenate(own)
     order = np.argsort(hashes, kind="stable")
-    return PassageIndex(np.array(ids), tuple(raw), budget, bound, hashes[order], passage[order], place[order])
+    return PassageIndex(q, ids, texts, budget, sizes - q + 1 - q * budget, hashes[order], passage[order], place[order])
 
 
 def aligned_edits(passage: bytes, region: bytes, budget: int) -> int:
@@ -113,7 +128,7 @@ def find_passages(index: PassageIndex, filled: np.ndarray, texts: pa.Array) -> l
     """Per text: passage id, edits and the number of the word where it starts."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
     data, offsets = plain_bytes(texts)
-    hashes = qgram_hashes(data)
+    hashes = qgram_hashes(data, index.q)
     at = np.flatnonzero(filled[hashes >> np.uint64(64 - FILTER_BITS)])
     low = np.searchsorted(index.hashes, hashes[at], side="left")
     count = np.searchsorted(index.hashes, hashes[at], side="right") - low
@@ -123,7 +138,7 @@ def find_passages(index: PassageIndex, filled: np.ndarray, texts: pa.Array) -> l
     entry = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     at = np.repeat(at, count)
     text = np.searchsorted(offsets, at, side="right") - 1
-    inside = at + Q <= offsets[text + 1]
+    inside = at + index.q <= offsets[text + 1]
     entry, at, text = entry[inside], at[inside], text[inside]
     passage = index.passage[entry]
     start = at - index.place[entry]
@@ -138,6 +153,8 @@ def find_passages(index: PassageIndex, filled: np.ndarray, texts: pa.Array) -> l
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for k in first[votes >= index.bound[keys[1, first]]]:
         t, p, b = keys[:, k].tolist()
+        if (t, p) in best and best[t, p][0] == 0:
+            continue  # an exact copy further on is no better
         budget, size = int(index.budget[p]), len(index.texts[p])
         begin = b * (2 * budget + 1) - (1 << 30)
         low_end = max(int(offsets[t]), begin - budget)
@@ -153,12 +170,17 @@ def find_passages(index: PassageIndex, filled: np.ndarray, texts: pa.Array) -> l
 
 def _matcher(shared) -> Callable:
     def match(texts: pd.Series) -> pd.Series:
-        index = shared.value
-        filled = np.zeros(1 << FILTER_BITS, dtype=bool)
-        filled[index.hashes >> np.uint64(64 - FILTER_BITS)] = True
+        indexes = []
+        for index in shared.value:
+            filled = np.zeros(1 << FILTER_BITS, dtype=bool)
+            filled[index.hashes >> np.uint64(64 - FILTER_BITS)] = True
+            indexes.append((index, filled))
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_binary(), from_pandas=True)], ["text"])
-        return pd.Series([m for part in text_slices([batch]) for m in find_passages(index, filled, part.column("text"))],
-                         dtype=object)
+        found = []
+        for part in text_slices([batch]):
+            matches = [find_passages(index, filled, part.column("text")) for index, filled in indexes]
+            found += [sum(of_text, []) for of_text in zip(*matches)] if matches else [[] for _ in range(part.num_rows)]
+        return pd.Series(found, dtype=object)
 
     return match
 

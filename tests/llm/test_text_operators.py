@@ -169,6 +169,22 @@ def test_benchmark_passages(spark):
         (1, [9]), (2, [9]), (2, [9]), (3, []), (4, []), (5, [])]
 
 
+def test_short_benchmark_passages(spark):
+    letters = "abcdefghijklmnopqrstuvwxy0123456789"
+    items, texts = [(0, "?!")], [(0, "----")]
+    for size in range(1, 36):
+        edits = int(size * decontaminate.EDIT_RATE)
+        edited = list(letters[-size:])
+        for k in range(edits):
+            edited[(k + 1) * size // (edits + 1)] = "z"
+        items.append((size, letters[-size:]))
+        texts.append((size, f"before {''.join(edited)} after"))
+    found = decontaminate.mark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    edits = {r.doc_id: {p.item_id: p.edits for p in r.passages}.get(r.doc_id) for r in found}
+    assert edits == {0: None} | {size: int(size * decontaminate.EDIT_RATE) for size in range(1, 36)}
+
+
 def test_license_places(spark):
     texts = [(1, "Released under the MIT License. Under the MIT license!"), (2, "GNU General Public License, version 3"), (3, None),
              (1, "Released under the MIT License. Under the MIT license!")]
