@@ -111,12 +111,16 @@ def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
             .drop("part", "row", "shift"))
 
 
+def _key(place: Column) -> Column:
+    return F.concat(place.cast("string"), F.col("tree")).alias("block")  # a tree's name is empty or starts with "="
+
+
 def _levels_up(nodes: DataFrame, levels: int) -> list[DataFrame]:
     """The nodes, the roots of their blocks, the roots of blocks of those, up to one node per tree."""
     tables = [nodes]
     root = lambda block: _block_root(block, levels)
     while True:
-        blocks = nodes.select("tree", "place", "size", "digest").groupBy("tree", F.shiftright("place", levels).alias("block"))
+        blocks = nodes.select("tree", "place", "size", "digest").groupBy(_key(F.shiftright("place", levels)))
         nodes = stored(blocks.applyInArrow(root, "tree string, place long, size long, digest string"), "manifest")
         tables.append(nodes)
         if not nodes.where("size > 1").take(1):
@@ -128,8 +132,8 @@ def _steps_down(tables: list[DataFrame], above: DataFrame, levels: int) -> DataF
     steps = lambda block, above: _block_steps(block, above, levels)
     for nodes in reversed(tables[:-1]):
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema if f.name != "size")
-        above = (nodes.groupBy("tree", F.shiftright("place", levels).alias("block"))
-                 .cogroup(above.select("tree", "place", "subroot", "root", "steps").groupBy("tree", "place"))
+        above = (nodes.groupBy(_key(F.shiftright("place", levels)))
+                 .cogroup(above.select("tree", "place", "subroot", "root", "steps").groupBy(_key(F.col("place"))))
                  .applyInArrow(steps, f"{schema}, subroot string, root string, steps array<string>"))
     return above
 

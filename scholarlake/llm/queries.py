@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import (archives, decontaminate, language, licenses, line_dedup, near_duplicates, packing, quality, repeats,
-                             toxicity)
+from scholarlake.llm import (archives, decontaminate, language, licenses, line_dedup, near_duplicates, nearest, packing, quality,
+                             repeats, toxicity)
 from scholarlake.llm.tables import key_remainder, read_text_table
 
 TOXIC_FROM = 0.3
@@ -85,3 +85,15 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their runs of four words."""
     return near_duplicates.near_duplicate_groups(read_text_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the greatest inner products for every 50th, components scaled to whole numbers."""
+    def scaled(x):  # doubles from 2 ** 53 on are whole already, and may not fit a long
+        x = x.cast("double") * 256
+        return F.when(F.abs(x) < nearest.EXACT, F.floor(x).cast("double")).otherwise(x)
+
+    vectors = read_text_table(spark, tables_dir, "embeddings").select("vec_id", F.transform("embedding", scaled).alias("vector"))
+    index = nearest.build_index(vectors, "vec_id", "vector")
+    found = nearest.nearest_vectors(index, index.where(F.col("key") % 50 == 0), 5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
