@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 LABEL_WIDTH = 50
 # Stamp of a snapshot file name: works_<term>_<yyyyMMdd>_<HHmmss>_<8 hex>.json
@@ -15,6 +19,15 @@ def truncate_label(col: Column, width: int = LABEL_WIDTH) -> Column:
     return F.when(F.length(col) > width, F.concat(F.substring(col, 1, width), F.lit("..."))).otherwise(col)
 
 
+@F.pandas_udf(StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Unicode form NFC, in which an accented letter reads the same however it was typed.
+
+    No built-in function composes accents; apply it to distinct values.
+    """
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
 def format_count(col: Column) -> Column:
     """Whole number with a comma every three digits: ``1,234,567``."""
     return F.format_number(col, 0)

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.schemas import TABLES
+from scholarlake.session import run_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,6 +19,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    What follows no longer depends on the executors that computed it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a written layer; a missing layer is a quiet ``None``, not an error."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
