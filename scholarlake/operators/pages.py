@@ -4,7 +4,8 @@ A chain is one harvest run of one search term.  Its first page was
 requested with cursor ``*``; each later page was requested with the
 ``next_cursor`` of the page before.  The walk stops before a page that
 failed (status other than 200, unparseable body, no results) and after a
-page without a next cursor or whose cursor leads to no stored page.
+page without a next cursor or whose cursor leads to no stored page or
+back to a page already walked.
 
 Chains are linked lists, so the walk is a list ranking: pointer doubling
 finds the page at every step from the first page in O(log n) joins,
@@ -24,6 +25,7 @@ from scholarlake.session import shared_dir
 
 CHAIN = ["run_id", "concept_name"]
 FIRST_CURSOR = "*"
+ALL_WORKS = 2**31 - 1  # a limit that no chain reaches
 BODY_SCHEMA = "meta: struct<next_cursor: string>, results: array<string>, mark: string"
 
 
@@ -65,13 +67,16 @@ def walk_positions(pages: DataFrame, max_steps: int) -> DataFrame:
 
     ``step`` counts from 0 at the first page.  At most ``max_steps``
     steps are taken per chain: a chain never needs more pages than works
-    it may keep, as every usable page holds at least one.
+    it may keep, as every usable page holds at least one.  Nor does it take
+    more steps than it has pages; if its cursors lead back to a page, only
+    the first visit counts.
     """
     nodes = pages.where("usable").select(*CHAIN, "cursor", "next_cursor")
     jump = _links(nodes).checkpoint()
-    visited = nodes.where(F.col("cursor") == FIRST_CURSOR).select(
-        *CHAIN, "cursor", F.lit(0).cast("int").alias("step")).checkpoint()
-    longest = nodes.groupBy(*CHAIN).count().agg(F.max("count")).first()[0] or 0
+    lengths = nodes.groupBy(*CHAIN).agg(F.count(F.lit(1)).alias("pages"))
+    visited = nodes.where(F.col("cursor") == FIRST_CURSOR).join(lengths, CHAIN).select(
+        *CHAIN, "pages", "cursor", F.lit(0).cast("int").alias("step")).checkpoint()
+    longest = visited.agg(F.max("pages")).first()[0] or 0
     rounds = math.ceil(math.log2(max(2, min(longest, max_steps))))
     for k in range(rounds):
         span = 1 << k
@@ -80,9 +85,9 @@ def walk_positions(pages: DataFrame, max_steps: int) -> DataFrame:
         further = (v.join(j, (F.col("v.run_id") == F.col("j.run_id"))
                           & (F.col("v.concept_name") == F.col("j.concept_name"))
                           & (F.col("v.cursor") == F.col("j.src")))
-                   .select(F.col("v.run_id"), F.col("v.concept_name"), F.col("j.dst").alias("cursor"),
+                   .select(F.col("v.run_id"), F.col("v.concept_name"), F.col("v.pages"), F.col("j.dst").alias("cursor"),
                            (F.col("v.step") + span).cast("int").alias("step"))
-                   .where(F.col("step") < max_steps))
+                   .where(F.col("step") < F.least(F.lit(max_steps), F.col("pages"))))
         visited = visited.unionByName(further).checkpoint()
         if k + 1 < rounds:
             a = jump.alias("a")
@@ -92,7 +97,7 @@ def walk_positions(pages: DataFrame, max_steps: int) -> DataFrame:
                            & (F.col("a.dst") == F.col("b.src")))
                     .select(F.col("a.run_id"), F.col("a.concept_name"), F.col("a.src"), F.col("b.dst"))
                     .checkpoint())
-    return visited
+    return visited.groupBy(*CHAIN, "cursor").agg(F.min("step").alias("step"))
 
 
 def walk(pages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:

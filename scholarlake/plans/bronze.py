@@ -38,13 +38,17 @@ class HarvestRun:
     bronze_dir: str
 
 
-def write_documents(docs: DataFrame, bronze_dir: str) -> None:
-    """Append one text file per document (columns file_name, requested_at, content)."""
+def write_documents(docs: DataFrame, bronze_dir: str, replace: bool = False) -> None:
+    """Append one text file per document (columns file_name, requested_at, content).
+
+    With ``replace``, a document takes the place of an earlier one with the same name and time.
+    """
     (docs.select(F.col("content").alias("value"),
                  F.col("file_name").alias("snapshot"),
                  F.date_format("requested_at", "yyyyMMddHHmmssSSSSSS").alias("request"))
      .repartition("snapshot", "request")
-     .write.mode("append").partitionBy("snapshot", "request").text(bronze_dir))
+     .write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot", "request").text(bronze_dir))
 
 
 def harvest_requests(spark: SparkSession, requests: DataFrame, catalog: DataFrame, works: DataFrame,
@@ -149,6 +153,15 @@ def pages_to_works(spark: SparkSession, tables_dir: str, limit: int = hv.DEFAULT
                         F.get_json_object("element", "$.id").alias("work_id"))
 
 
+def chain_documents(works: DataFrame, chains: DataFrame) -> DataFrame:
+    """``chains`` (run_id, concept_name, ...) with ``content``, the JSON array of their works, and ``n_works``."""
+    lists = works.groupBy(*pg.CHAIN).agg(F.array_sort(F.collect_list(F.struct("position", "element"))).alias("_w"))
+    elements = F.transform("_w", lambda w: F.coalesce(w.getField("element"), F.lit("null")))
+    return chains.join(lists, pg.CHAIN, "left").select(
+        *chains.columns, F.coalesce(F.size("_w"), F.lit(0)).cast("bigint").alias("n_works"),
+        F.concat(F.lit("["), F.coalesce(F.array_join(elements, ",\n"), F.lit("")), F.lit("]")).alias("content"))
+
+
 def rebuild_from_pages(spark: SparkSession, pages: DataFrame, limit: int = hv.DEFAULT_LIMIT,
                        bronze_dir: str | None = None) -> PagesRun:
     """Walk every stored chain and land its works as one snapshot file, ``[]`` if it has none.
@@ -159,17 +172,8 @@ def rebuild_from_pages(spark: SparkSession, pages: DataFrame, limit: int = hv.DE
     walked = pg.walk(pages, limit)
     works = pg.chain_works(pages, limit, walked).checkpoint()
     first_fetch = pages.groupBy(*pg.CHAIN).agg(F.min("fetched_at").alias("requested_at"))
-    docs = (works.groupBy(*pg.CHAIN)
-            .agg(F.array_sort(F.collect_list(F.struct("position", "element"))).alias("_w"))
-            .join(first_fetch, pg.CHAIN, "right")
-            .select(*pg.CHAIN, "requested_at",
-                    snapshot_file_name(F.col("concept_name"), F.col("requested_at"), F.col("run_id"))
-                    .alias("file_name"),
-                    F.concat(F.lit("["),
-                             F.coalesce(F.array_join(F.transform(
-                                 "_w", lambda w: F.coalesce(w.getField("element"), F.lit("null"))), ",\n"), F.lit("")),
-                             F.lit("]")).alias("content")))
-    write_documents(docs, bronze_dir)
+    name = snapshot_file_name(F.col("concept_name"), F.col("requested_at"), F.col("run_id"))
+    write_documents(chain_documents(works, first_fetch.withColumn("file_name", name)), bronze_dir)
     out = works.select(*pg.CHAIN, "position", F.get_json_object("element", "$.id").alias("work_id"))
     cut_short = pg.cut_short(pages, limit, walked).checkpoint()
     cut_short.write.mode("append").parquet(f"{bronze_dir}_cut_short")
@@ -268,14 +272,14 @@ WITH RECURSIVE stored AS (
          json_extract_string(body, '$.meta.next_cursor') AS next_cursor,
          json_extract(body, '$.results') AS results
   FROM stored
-), walk(run_id, concept_name, cursor, step) AS (
-  SELECT run_id, concept_name, cursor, 0 FROM pages WHERE cursor = '*' AND usable
+), walk(run_id, concept_name, cursor, step, seen) AS (
+  SELECT run_id, concept_name, cursor, 0, [cursor] FROM pages WHERE cursor = '*' AND usable
   UNION ALL
-  SELECT n.run_id, n.concept_name, n.cursor, w.step + 1
+  SELECT n.run_id, n.concept_name, n.cursor, w.step + 1, list_append(w.seen, n.cursor)
   FROM walk w
   JOIN pages c ON c.run_id = w.run_id AND c.concept_name = w.concept_name AND c.cursor = w.cursor
   JOIN pages n ON n.run_id = w.run_id AND n.concept_name = w.concept_name AND n.cursor = c.next_cursor
-  WHERE n.usable AND w.step + 1 < 500
+  WHERE n.usable AND NOT list_contains(w.seen, n.cursor) AND w.step + 1 < 500
 ), walked AS (
   SELECT w.run_id, w.concept_name, w.step, p.results, json_array_length(p.results) AS n,
          coalesce(sum(json_array_length(p.results)) OVER (PARTITION BY w.run_id, w.concept_name ORDER BY w.step
