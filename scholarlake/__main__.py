@@ -19,7 +19,7 @@ import inspect
 import sys
 
 from scholarlake.operators.explore import ExploreFilters
-from scholarlake.plans import bronze, dashboard, gold, gold_marts, refresh, research, silver
+from scholarlake.plans import bronze, dashboard, gold, gold_marts, refresh, replay, research, silver
 from scholarlake.streaming import snapshots
 
 JOBS = {
@@ -38,13 +38,15 @@ JOBS = {
         "write_bronze_snapshots", "harvest_concept_snapshot", "harvest_scheduled_concepts", "pages_to_works",
         "harvest_from_stored_pages"]},
     **{name: getattr(silver, name) for name in [
-        "triage_bronze_files", "read_bronze_works", "json_roundtrip", "bronze_to_silver", "layer_counts",
+        "triage_bronze_files", "read_bronze_works", "json_roundtrip", "bronze_to_silver", "snapshot_changes", "layer_counts",
         "lenient_numbers", "topic_hierarchy", "flatten_corpus_authorships"]},
     "silver_to_gold": gold.silver_to_gold,
     "publish_master": gold.publish_master,
     "refresh_batch": refresh.refresh_batch,
+    "refresh_problems": refresh.refresh_problems,
+    "replay_stored_harvests": replay.replay_stored_harvests,
     **{name: getattr(snapshots, name) for name in [
-        "refresh_incremental", "stream_triage_quarantine", "stream_latest_citations",
+        "refresh_incremental", "stream_triage_quarantine", "stream_triage_quarantine_report", "stream_latest_citations",
         "stream_yearly_trends_approx", "upsert_latest_works"]},
 }
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 LABEL_WIDTH = 50
 # Stamp of a snapshot file name: works_<term>_<yyyyMMdd>_<HHmmss>_<8 hex>.json
 SNAPSHOT_STAMP = r"_([0-9]{8}_[0-9]{6})_[0-9a-fA-F]{8}\.json"
+SNAPSHOT_TERM = r"works_([^/]*)" + SNAPSHOT_STAMP
 
 
 def truncate_label(col: Column, width: int = LABEL_WIDTH) -> Column:
@@ -53,6 +54,11 @@ def utc_stamp(at: Column) -> Column:
     return F.translate(F.substring(utc.cast("string"), 1, 19), " -:", "_")
 
 
+def snapshot_term(path: Column) -> Column:
+    """The search term in a snapshot path, spaces as underscores; null if the name is of another form."""
+    return F.when(path.rlike(SNAPSHOT_TERM), F.regexp_extract(path, SNAPSHOT_TERM, 1))
+
+
 def snapshot_time(path: Column) -> Column:
     """The harvest time stamped in a snapshot path, as a UTC timestamp."""
     stamp = F.regexp_extract(path, SNAPSHOT_STAMP, 1)

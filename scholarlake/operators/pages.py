@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarlake.functions.json import STRICT_JSON
+from scholarlake.functions.json import MALFORMED, STRICT_JSON, json_document
 from scholarlake.session import shared_dir
 
 CHAIN = ["run_id", "concept_name"]
@@ -33,8 +33,9 @@ def stored_pages(pages: DataFrame) -> DataFrame:
     """One page per (chain, request cursor), the earliest fetched, with its state.
 
     Columns: run_id, concept_name, cursor, next_cursor, usable (status
-    200, a JSON object body and a non-empty results array), failed (another
-    status or no JSON object) and results (the element texts).
+    200, a JSON object body and a non-empty results array), results (the
+    element texts), fetched_at, and for a failed page its problem: a status
+    other than 200, or ``malformed`` for a body that is not valid JSON.
     """
     first = (pages.groupBy(*CHAIN, "request_cursor")
              .agg(F.min(F.struct("fetched_at", "response_id", "status_code", "body")).alias("_p")))
@@ -43,17 +44,18 @@ def stored_pages(pages: DataFrame) -> DataFrame:
     # mark is a hash of the body, so no body can complete the brackets itself.
     mark = F.xxhash64("_p.body").cast("string")
     read = first.select(*CHAIN, F.col("request_cursor").alias("cursor"),
-                        F.col("_p.status_code").alias("status_code"),
+                        F.col("_p.status_code").alias("status_code"), F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.body").alias("_text"),
                         mark.alias("_mark"),
                         F.from_json(F.concat(F.lit("["), F.col("_p.body"), F.lit(',{"mark":"'), mark, F.lit('"}]')),
                                     f"array<struct<{BODY_SCHEMA}>>", STRICT_JSON).alias("_read"))
     body = F.when((F.size("_read") == 2) & (F.get("_read", F.lit(1))["mark"] == F.col("_mark")), F.get("_read", F.lit(0)))
-    out = read.select(*CHAIN, "cursor", "status_code", body.alias("_b"))
+    out = read.select(*CHAIN, "cursor", "status_code", "fetched_at", "_text", body.alias("_b"))
     usable = ((F.col("status_code") == 200) & F.col("_b").isNotNull()
               & (F.coalesce(F.size(F.col("_b.results")), F.lit(0)) > 0))
+    problem = (F.when(F.col("status_code") != 200, F.col("status_code").cast("string"))
+               .when(F.col("_b").isNull() & (json_document(F.col("_text"))["status"] == MALFORMED), F.lit(MALFORMED)))
     return out.select(*CHAIN, "cursor", F.col("_b.meta.next_cursor").alias("next_cursor"),
-                      usable.alias("usable"), ((F.col("status_code") != 200) | F.col("_b").isNull()).alias("failed"),
-                      F.col("_b.results").alias("results"))
+                      usable.alias("usable"), F.col("_b.results").alias("results"), "fetched_at", problem.alias("problem"))
 
 
 def _links(nodes: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def chain_works(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame
 
 
 def cut_short(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Chains that met a failed page before they had ``limit`` works: run_id, concept_name, failed_cursor.
+    """Chains that met a failed page before they had ``limit`` works: run_id, concept_name, failed_cursor, fetched_at, problem.
 
     A page without works ends a chain in the usual way and is no failure.
     """
@@ -140,5 +142,5 @@ def cut_short(pages: DataFrame, limit: int, walked: tuple[DataFrame, DataFrame]
     last = (steps.join(stored, CHAIN + ["cursor"]).groupBy(*CHAIN)
             .agg(F.max_by("next_cursor", "step").alias("failed_cursor"), F.sum(F.size("results")).alias("works"))
             .where(F.col("works") < limit).select(*CHAIN, "failed_cursor"))
-    failed = stored.where("failed").select(*CHAIN, F.col("cursor").alias("failed_cursor"))
+    failed = stored.where("problem IS NOT NULL").select(*CHAIN, F.col("cursor").alias("failed_cursor"), "fetched_at", "problem")
     return last.join(failed, CHAIN + ["failed_cursor"]).unionByName(failed.where(F.col("failed_cursor") == FIRST_CURSOR))

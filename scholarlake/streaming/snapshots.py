@@ -170,6 +170,13 @@ def stream_triage_quarantine(spark: SparkSession, tables_dir: str, root: str | N
     return out.select("path", "modified_at", "status", "n_works")
 
 
+def stream_triage_quarantine_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The quarantine table after the stream: path, modified_at, status and raw content of every bad file."""
+    root = root or run_dir(spark, "triage")
+    triage_stream(spark, _table_stream(spark, tables_dir), root)
+    return read_batches(spark, root, "quarantine").select("path", "modified_at", "status", "content")
+
+
 def stream_latest_citations(spark: SparkSession, tables_dir: str, root: str | None = None,
                             buckets: int | None = None) -> DataFrame:
     """work_id, cited_by_count, snapshot_time and source_file of the newest snapshot.

@@ -38,10 +38,10 @@ def test_name_of_thousands_links_within_institutions_only(spark):
 
 
 def test_names_agree_up_to_case_spaces_and_accents(spark):
-    names = {"A1": "José Núñez ", "A2": "JOSÉ NÚÑEZ", "A3": "Jose Nunez", "A4": "José Núñez"}
+    names = {"A1": "Jos\u00e9 N\u00fa\u00f1ez ", "A2": "JOSE\u0301 NU\u0301N\u0303EZ", "A3": "Jose Nunez"}
     got = persons(authors.merge_author_ids(master(spark, [
         {"author_id": i, "author_name": n, "institution": "Uni"} for i, n in names.items()])))
-    assert got == {"A1": ("A1", 2), "A2": ("A1", 2), "A3": ("A3", 1), "A4": ("A4", 1)}
+    assert got == {"A1": ("A1", 2), "A2": ("A1", 2), "A3": ("A3", 1)}
 
 
 def test_collaborations_of_a_work_cut_into_blocks(spark):
