@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.llm.tables import byte_at, may_contain, stored
+from scholarlake.llm.tables import byte_at, may_contain
+from scholarlake.sources.tables import stored
 
 PERCENT = 80
 LEAST_WORDS = -(-PERCENT // (100 - PERCENT))  # a smaller set reaches the threshold only with an equal one

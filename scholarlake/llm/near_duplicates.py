@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from scholarlake.llm.arrays import WHITE_SPACE, Words, lower_ascii, mix, text_bytes, text_slices
-from scholarlake.llm.components import connected_components
-from scholarlake.llm.tables import may_contain, stored
+from scholarlake.operators.components import connected_components
+from scholarlake.llm.tables import may_contain
+from scholarlake.sources.tables import stored
 
 BANDS, BAND_ROWS = 48, 5
 FRAGMENTS = 8

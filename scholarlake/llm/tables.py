@@ -1,4 +1,4 @@
-"""Reading the text tables and keeping intermediate ones."""
+"""Reading the text tables, and filters on their keys."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.session import run_dir
 from scholarlake.sources.tables import table_path
 
 
@@ -16,17 +15,6 @@ def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once under the shared folder and read it back.
-
-    What follows no longer depends on the executors that computed it.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def key_remainder(column: str, divisor: int) -> Column:
     """Remainder of a key's CRC-32, for splits that never change."""
     return F.crc32(F.col(column).cast("string")) % divisor
