@@ -9,8 +9,12 @@ changes its element count, which must be exactly two.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Jackson options that turn off every extension to standard JSON.
 STRICT_JSON = {
@@ -62,6 +66,25 @@ def document_parts(content: Column, read: Column) -> tuple[Column, Column]:
     return status, F.when(usable, F.get(read, 0))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def element_texts(arrays: pd.Series) -> pd.Series:
+    """The text of every element of valid JSON arrays, character by character."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, strict=True)
+
+    def split(text: str) -> list[str]:
+        at, found = text.index("[") + 1, []
+        while True:
+            while text[at] in " \t\n\r,":
+                at += 1
+            if text[at] == "]":
+                return found
+            end = decoder.raw_decode(text, at)[1]
+            found.append(text[at:end])
+            at = end
+
+    return arrays.map(split)
+
+
 def json_document(content: Column) -> Column:
     """Classify a document and split a top-level array into element texts.
 

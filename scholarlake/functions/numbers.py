@@ -10,11 +10,22 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A decimal number: digits with an optional fraction (or a bare fraction)
 # and an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_LONG_MIN = -9223372036854775808.0
-_LONG_MAX = 9223372036854775808.0
+DECIMAL_PARTS = r"^([+-]?)(\d*)\.?(\d*)[eE]?([+-]?\d*)$"
 
 
-PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+\.\d*$"
+
+def _truncated(text: Column) -> Column:
+    """A decimal number with fraction or exponent cut to whole digits; null beyond 64 bits.
+
+    The point is moved in the text, as a double would round long numbers.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_PARTS, k) for k in range(1, 5))
+    power = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + power.cast("bigint")  # digits before the point
+    value = F.when((places <= 0) | (digits == ""), F.lit("0")).when(
+        places <= 19, F.rpad(F.substring(digits, F.lit(1), places.cast("int")), places.cast("int"), F.lit("0")))
+    return F.concat(sign, value).try_cast("bigint")
 
 
 def lenient_int(col: Column | str) -> Column:
@@ -30,14 +41,9 @@ def lenient_int(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     text = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
     as_long = text.try_cast("bigint")
-    as_double = text.try_cast("double")
-    in_range = (as_double >= F.lit(_LONG_MIN)) & (as_double < F.lit(_LONG_MAX))
     return (
         F.when(text.rlike(INTEGER_PATTERN), F.coalesce(as_long, F.lit(0).cast("bigint")))
-        .when(text.rlike(PLAIN_DECIMAL_PATTERN),  # a double would round long fractions up
-              F.coalesce(F.regexp_extract(text, r"^([+-]?\d+)", 1).try_cast("bigint"), F.lit(0).cast("bigint")))
-        .when(text.rlike(DECIMAL_PATTERN),
-              F.when(in_range, as_double.cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+        .when(text.rlike(DECIMAL_PATTERN), F.coalesce(_truncated(text), F.lit(0).cast("bigint")))
         .when(text == F.lit("true"), F.lit(1).cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
     )

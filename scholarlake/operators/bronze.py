@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.json import OK, array_read, document_parts
+from scholarlake.functions.json import OK, array_read, document_parts, element_texts
 
 IS_OBJECT = r"^\s*\{"
+# What may hold a number that Spark's JSON functions round: a very long one, a long one with an exponent, a very large or small one.
+LONG_NUMBER = r"[0-9.]{39}|[0-9.]{16}[eE]|[0-9][eE][+-]?[0-9]{3}"
 
 
 def explode_parsed(df: DataFrame, array_col: str, pos_col: str, value_col: str) -> DataFrame:
@@ -52,7 +54,12 @@ def triage_files(files: DataFrame) -> DataFrame:
     n_works counts the array elements of ``ok`` files, nulls and
     non-objects included, and is null otherwise.
     """
-    return triaged(files).select(
+    return file_report(triaged(files))
+
+
+def file_report(triaged_files: DataFrame) -> DataFrame:
+    """path, status and n_works of files that ``triaged`` has parsed already."""
+    return triaged_files.select(
         "path", "status",
         F.when(F.col("status") == OK, F.size("elements")).cast("bigint").alias("n_works"),
     )
@@ -91,15 +98,20 @@ def json_roundtrip(files: DataFrame) -> DataFrame:
     back with explicit nulls and unescaped Unicode; a null element gives the
     text ``null``.  An element that no variant can hold stops the job with an
     error.  Repeated keys need ``spark.sql.variant.allowDuplicateKeys``.
+    The rare files with very long numbers are split by Python's decoder, which
+    leaves every digit as it is.
     """
+    long = triaged(files.where(F.col("content").rlike(LONG_NUMBER))).where(F.col("elements").isNotNull())
+    exact = explode_parsed(long.select(F.col("path").alias("source_file"), element_texts("content").alias("_texts")), "_texts", "work_pos", "work_json")
+    files = files.where(~F.col("content").rlike(LONG_NUMBER))
     values = F.get(F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")), "array<array<variant>>"), F.lit(0))
     zipped = triaged(files).select(
         F.col("path").alias("source_file"),
         F.when(F.col("elements").isNotNull(), F.arrays_zip(F.col("elements").alias("text"), values.alias("value"))).alias("_zip"))
     pairs = explode_parsed(zipped, "_zip", "work_pos", "e")
     lost = F.raise_error(F.concat(F.lit("no variant can hold element "), F.col("work_pos"), F.lit(" of "), F.col("source_file")))
-    return pairs.select(
+    return exact.withColumn("work_pos", F.col("work_pos").cast("int")).unionByName(pairs.select(
         "source_file", F.col("work_pos").cast("int").alias("work_pos"),
         F.when(F.col("e.text").isNull(), F.lit("null")).otherwise(
             F.coalesce(F.to_json(F.col("e.value")), lost.cast("string"))).alias("work_json"),
-    )
+    ))

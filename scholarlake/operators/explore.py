@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import format_count, truncate_label
@@ -160,10 +160,12 @@ def detail_rows(rows: DataFrame, k: int = DETAIL_ROWS) -> DataFrame:
 
 
 def category_totals(rows: DataFrame, label: str = "title", value: str = "cited_by_count") -> DataFrame:
-    """Bar order of a chart: one bar per label, smallest total first."""
+    """Bar order of a chart: one bar per label, smallest total first.
+
+    ``rows`` are those that a chart shows, a few dozen at most, so one task puts them in order.
+    """
     totals = rows.groupBy(label).agg(F.sum(value).cast("bigint").alias("total"))
-    return global_positions(totals, [F.asc("total"), F.asc(label)]).select(
-        F.col("position").cast("int").alias("position"), label, "total")
+    return totals.select(F.row_number().over(Window.orderBy("total", label)).alias("position"), label, "total")
 
 
 def year_bounds(master: DataFrame | None) -> DataFrame:

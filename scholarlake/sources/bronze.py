@@ -43,15 +43,18 @@ def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
     because flat files next to partition folders would otherwise be skipped.
     A file that cannot be read keeps its row, with null ``size_bytes`` and
     ``content``: the text reader leaves it out, a listing of the folder has it.
+    The folder is listed first, so a file that arrives meanwhile is read or left
+    out, but never reported as unreadable.  Only paths are compared; texts stay
+    in the tasks that read them.
     """
     def reader(kind: str) -> DataFrameReader:
         return (spark.read.format(kind).option("recursiveFileLookup", True).option("pathGlobFilter", SNAPSHOT_GLOB))
 
-    texts = reader("text").option("wholetext", True).option("ignoreCorruptFiles", True).load(root)
     listed = reader("binaryFile").load(root).select(
         _relative(F.col("_metadata.file_path"), root).alias("path"), F.col("modificationTime").alias("modified_at"))
-    return listed.join(_as_snapshot_rows(texts, root).drop("modified_at"), "path", "left").select(
-        "path", "modified_at", "size_bytes", "content")
+    texts = _as_snapshot_rows(reader("text").option("wholetext", True).option("ignoreCorruptFiles", True).load(root), root)
+    unread = listed.join(texts.select("path"), "path", "left_anti")
+    return texts.unionByName(unread, allowMissingColumns=True)
 
 
 def stream_snapshot_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

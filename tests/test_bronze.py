@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -10,7 +11,10 @@ import pytest
 import brute
 from conftest import canon, data_dir
 from scholarlake.functions.json import json_document
+from scholarlake.operators import bronze as br
 from scholarlake.plans import silver as sv
+from scholarlake.schemas import SNAPSHOT_FILE
+from scholarlake.sources import read_snapshot_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -97,3 +101,22 @@ def test_document_status(spark, label, text, status, n):
     row = df.select(json_document(df.content).alias("d")).first().d
     assert row.status == status
     assert (len(row.elements) if row.elements is not None else None) == n
+
+
+def test_numbers_of_any_length_survive(spark):
+    # Made-up values that neither a double nor a 38-digit decimal holds.
+    numbers = ["1" * 50, "0." + "123456789" * 5, "1e400", "-2.5E-310", "12345678901234567891e1", "7"]
+    text = '[{"id": "W1 1e400 \\u00e9", "values": [' + ", ".join(numbers) + '], "none": null}, null, {"small": 1.5}]'
+    files = spark.createDataFrame([("f", None, None, text)], SNAPSHOT_FILE)
+    exact = lambda t: json.loads(t, parse_int=Decimal, parse_float=Decimal)
+    assert [exact(r.work_json) for r in br.json_roundtrip(files).orderBy("work_pos").collect()] == exact(text)
+
+
+def test_reading_a_folder_moves_no_texts(spark, scratch):
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.json", "w") as file:
+            file.write("[]")
+    files = read_snapshot_folder(spark, scratch)
+    assert sorted((r.path, r.content) for r in files.collect()) == [("a.json", "[]"), ("b.json", "[]")]
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange" in line and "content" in line for line in plan.splitlines())

@@ -11,7 +11,10 @@ from scholarlake.functions import format_count, lenient_int, snapshot_file_name,
 
 NUMBERS = [("12.7", 12), ("-3.9", -3), (" 7 ", 7), ("1e3", 1000), ("1.2e3", 1200), ("2023.0", 2023),
            ("abc", 0), ("", 0), (None, 0), ("n/a", 0), ("NaN", 0), ("Infinity", 0), ("1d", 0),
-           ("true", 1), ("false", 0), ("99999999999999999999", 0), ("1e30", 0), ("-0.5", 0), ("+42", 42)]
+           ("true", 1), ("false", 0), ("99999999999999999999", 0), ("1e30", 0), ("-0.5", 0), ("+42", 42),
+           ("2.99999999999999999999e0", 2), ("9007199254740993e0", 9007199254740993), ("-12345e-2", -123), (".5e1", 5),
+           ("0.0000123e7", 123), ("1e-400", 0), ("1e99999999999", 0), ("0e99999999999", 0), ("9223372036854775807.9", 2**63 - 1),
+           ("9.3e18", 0), ("-9.223372036854775808e18", -2**63), ("5.", 5)]
 
 
 @pytest.mark.parametrize("text,value", NUMBERS)
