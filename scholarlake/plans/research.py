@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarlake.operators import authors, impact
+from scholarlake.operators import authors, impact, overlap
+from scholarlake.session import run_dir
 from scholarlake.sources.tables import read_table
 
 
@@ -37,6 +38,13 @@ def citation_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impact.citation_growth(_silver(spark, tables_dir))
 
 
+def topic_institution_overlap(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Works shared by topics and institutions, after adding the master's rows to the summaries under ``root``."""
+    root = root or run_dir(spark, "overlap")
+    overlap.add_rows(_silver(spark, tables_dir), root)
+    return overlap.shared_works(spark, root)
+
+
 # Reference SQL (DuckDB dialect) over a view ``authorship_rows`` of the master.
 # Tests compare the jobs above with it.
 MERGE_AUTHOR_IDS_SQL = """
@@ -115,3 +123,17 @@ SELECT work_id, last.title AS title, last.topic AS topic, first.at AS first_seen
        (last.cited - first.cited) / (epoch(last.at - first.at) / 86400) AS gain_per_day
 FROM ends WHERE first.at < last.at
 """
+# Exact numbers; the job's are equal for names with few works.
+TOPIC_INSTITUTION_OVERLAP_SQL = """
+WITH t AS (SELECT topic, count(DISTINCT work_id) AS works FROM authorship_rows GROUP BY topic),
+i AS (SELECT institution, count(DISTINCT work_id) AS works FROM authorship_rows GROUP BY institution),
+topics AS (SELECT DISTINCT topic, work_id FROM authorship_rows WHERE topic IS NOT NULL AND work_id IS NOT NULL),
+institutions AS (SELECT DISTINCT institution, work_id FROM authorship_rows WHERE institution IS NOT NULL AND work_id IS NOT NULL),
+pairs AS (SELECT DISTINCT topic, institution FROM authorship_rows
+          WHERE topic IS NOT NULL AND institution IS NOT NULL AND work_id IS NOT NULL)
+SELECT p.topic, p.institution, any_value(t.works)::BIGINT AS topic_works, any_value(i.works)::BIGINT AS institution_works,
+       count(*)::BIGINT AS shared_works
+FROM pairs p JOIN topics a ON a.topic = p.topic JOIN institutions b ON b.institution = p.institution AND b.work_id = a.work_id
+JOIN t ON t.topic = p.topic JOIN i ON i.institution = p.institution
+GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from scholarlake.operators import authors, impact
+from scholarlake.operators import authors, impact, overlap
 from scholarlake.schemas import SILVER, SILVER_COLUMNS
 
 FILE = "archive/works_Physics_202601{:02d}_120000_0000000a.json"
@@ -68,3 +68,17 @@ def test_empty_master(spark):
     for job in (authors.merge_author_ids, authors.author_h_index, authors.author_id_rankings, impact.institution_collaborations,
                 impact.citation_growth):
         assert job(empty).count() == 0
+
+
+def test_overlaps_of_large_sets_are_estimated_closely(spark, scratch):
+    # 60,000 works of one topic in 30 institutions of very different size, added in two parts that repeat some works.
+    works = spark.range(60_000).selectExpr("concat('W', id) AS work_id", "'Physics' AS topic", "concat('Uni ', cast(sqrt(id % 900) AS int)) AS institution")
+    overlap.add_rows(works.where("work_id < 'W5'"), scratch)
+    overlap.add_rows(works.where("work_id > 'W3'"), scratch)
+    exact = {r.institution: r["count"] for r in works.groupBy("institution").count().collect()}
+    rows = overlap.shared_works(spark, scratch).collect()
+    assert {r.institution for r in rows} == exact.keys()
+    close = [abs(r.topic_works - 60_000) <= 3_000 and abs(r.institution_works - exact[r.institution]) <= 0.05 * exact[r.institution]
+             and abs(r.shared_works - exact[r.institution]) <= 0.05 * (exact[r.institution] * 60_000) ** 0.5 for r in rows]
+    assert sum(close) >= 0.95 * len(close)
+    assert all(r.institution_works == exact[r.institution] for r in rows if exact[r.institution] <= 4000)
