@@ -20,7 +20,7 @@ import sys
 
 from scholarlake.operators.explore import ExploreFilters
 from scholarlake.plans import bronze, dashboard, gold, gold_marts, refresh, replay, research, silver
-from scholarlake.streaming import snapshots
+from scholarlake.streaming import live_marts, snapshots
 
 JOBS = {
     **{name: getattr(dashboard, name) for name in [
@@ -44,6 +44,7 @@ JOBS = {
     "silver_to_gold": gold.silver_to_gold,
     "publish_master": gold.publish_master,
     "refresh_batch": refresh.refresh_batch,
+    "maintain_gold_marts": live_marts.maintain_gold_marts,
     "refresh_problems": refresh.refresh_problems,
     "replay_stored_harvests": replay.replay_stored_harvests,
     **{name: getattr(snapshots, name) for name in [

@@ -56,7 +56,7 @@ def _start(writer, root: str, name: str, available_now: bool, interval: str) ->
     return StreamRun(root, query)
 
 
-def _run(stream: DataFrame, handle, root: str, name: str, available_now: bool = True,
+def run_batches(stream: DataFrame, handle, root: str, name: str, available_now: bool = True,
          interval: str = "1 minute") -> StreamRun:
     """Run ``handle(batch, batch_id)`` over the stream.
 
@@ -88,7 +88,7 @@ def triage_stream(spark: SparkSession, files: DataFrame, root: str, available_no
         write_quarantine(triaged, root, batch_id)
         triaged.unpersist()
 
-    return _run(files, handle, root, "triage", available_now)
+    return run_batches(files, handle, root, "triage", available_now)
 
 
 def silver_stream(spark: SparkSession, files: DataFrame, root: str, available_now: bool = True) -> StreamRun:
@@ -100,7 +100,7 @@ def silver_stream(spark: SparkSession, files: DataFrame, root: str, available_no
          .write.mode("overwrite").parquet(_batch_dir(root, "silver", batch_id)))
         triaged.unpersist()
 
-    return _run(files, handle, root, "silver", available_now)
+    return run_batches(files, handle, root, "silver", available_now)
 
 
 def latest_citations_stream(spark: SparkSession, files: DataFrame, root: str,
@@ -110,7 +110,7 @@ def latest_citations_stream(spark: SparkSession, files: DataFrame, root: str,
         upsert.merge_greatest(spark, f"{root}/latest_citations", lt.citation_candidates(batch),
                               "work_id", "_order", buckets)
 
-    return _run(files, handle, root, "latest_citations", available_now)
+    return run_batches(files, handle, root, "latest_citations", available_now)
 
 
 def yearly_trends_stream(spark: SparkSession, files: DataFrame, root: str, available_now: bool = True) -> StreamRun:
