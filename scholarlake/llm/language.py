@@ -44,10 +44,13 @@ class LanguageModel:
     log_share: np.ndarray  # language x slot
 
 
-def trigram_slots(data: np.ndarray) -> np.ndarray:
-    """Slot of the trigram that starts at each byte (the last two wrap around)."""
+def trigram_slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Slot of the trigram that starts at each byte; behind each text stand spaces."""
     letters = _LETTER[data]
-    code = letters | np.roll(letters, -1) << np.uint32(8) | np.roll(letters, -2) << np.uint32(16)
+    second, third = np.roll(letters, -1), np.roll(letters, -2)
+    last = offsets[1:][np.diff(offsets) > 0] - 1
+    second[last] = third[last] = third[last - 1] = 32
+    code = letters | second << np.uint32(8) | third << np.uint32(16)
     return (code * np.uint32(2654435769)) >> np.uint32(17)
 
 
@@ -63,7 +66,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         totals: dict[str, np.ndarray] = {}
         for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
-            slots = trigram_slots(data)
+            slots = trigram_slots(data, offsets)
             langs = batch.column("lang").dictionary_encode()
             row_lang = langs.indices.to_numpy()
             byte_lang = np.repeat(row_lang, np.diff(offsets))
@@ -118,7 +121,7 @@ def language_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     first = np.concatenate([[0], np.cumsum(pieces)])
     within = np.arange(first[-1]) - np.repeat(first[:-1], pieces)
     starts = np.repeat(offsets[:-1][full], pieces) + within * SEGMENT_BYTES
-    slots = trigram_slots(data)
+    slots = trigram_slots(data, offsets)
     fit = np.stack([np.add.reduceat(row[slots], starts) for row in model.log_share], axis=1) / OVERLAP
     likelihood = np.exp(fit - fit.max(axis=1, keepdims=True))
     allowed = np.ones((len(full), len(model.languages)))

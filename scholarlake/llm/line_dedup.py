@@ -98,10 +98,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     prefix = rarest(F.col("words"), n - F.ceil(n * PERCENT / 100 - 1e-9).cast("int") + 1, rarity)
 
     # Lines with the same words: all but the first go, and the first stands for them.  Ids follow the lines' order.
-    first = lines.groupBy("set_key").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-    first = first.orderBy("place").withColumn("id", F.monotonically_increasing_id())
-    sets = stored(lines.select("place", n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix"))
-                  .join(first, "place").dropDuplicates(["place"]), "line_dedup")
+    first = (lines.select("set_key", "place", F.struct(n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix")).alias("set"))
+             .groupBy("set_key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("set").alias("set")))
+    sets = stored(first.orderBy("place").select("set_key", "place", "copies", F.monotonically_increasing_id().alias("id"), "set.*"), "line_dedup")
 
     rare = rare_words(sets.where(F.col("n") >= LEAST_WORDS))
     crowded = stored(rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines"))

@@ -227,6 +227,15 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert all((scores[k] > 0.3) == bool(toxic) for k, _, _, toxic in rows[200:])
 
 
+def test_language_of_a_text_does_not_depend_on_its_neighbours():
+    scores = np.random.default_rng(4).normal(size=(3, language.SLOTS)).astype(np.float32)
+    model = language.LanguageModel(("a", "b", "c"), scores)
+    texts = ["la", "", "x", "é", "el la", "y", "une très longue phrase " * 40, "la"]
+    shares = [language.language_shares(model, pa.array([t.encode()]))[0] for t in texts]
+    for order in (slice(None), slice(None, None, -1)):
+        assert np.allclose(language.language_shares(model, pa.array([t.encode() for t in texts[order]])), shares[order])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
