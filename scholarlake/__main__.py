@@ -33,7 +33,7 @@ JOBS = {
         "namesake_authors", "approx_topic_reach"]},
     **{name: getattr(research, name) for name in [
         "merge_author_ids", "author_h_index", "author_id_rankings", "institution_collaborations", "citation_growth",
-        "topic_institution_overlap"]},
+        "topic_institution_overlap", "institution_impact"]},
     **{name: getattr(bronze, name) for name in [
         "resolve_concepts", "works_for_concepts", "published_since", "top_works_per_concept", "snapshot_name",
         "write_bronze_snapshots", "harvest_concept_snapshot", "harvest_scheduled_concepts", "pages_to_works",

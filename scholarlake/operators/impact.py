@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import snapshot_time
+from scholarlake.operators.latest import latest_work_candidates
 
 PAIR_BLOCK = 64  # institutions of a work whose pairs one row makes
 
@@ -30,6 +31,21 @@ def institution_collaborations(silver: DataFrame, block: int = PAIR_BLOCK) -> Da
             .select("institution_a", "institution_b", "shared_works", "works_a", "works_b"))
 
 
+def institution_impact(silver: DataFrame) -> DataFrame:
+    """institution, works, citations and mean_score, its works' mean citations relative to those of their field and year.
+
+    Each work counts once, with its latest values, in full for each of its institutions.
+    Works without a field are left out; where a field and year have no citations, scores are 0.
+    """
+    works = latest_work_candidates(silver).where("field IS NOT NULL").select("work_id", "field", "publication_year", "cited_by_count")
+    peers = works.groupBy("field", "publication_year").agg(F.avg("cited_by_count").alias("usual"))
+    scored = works.join(peers, ["field", "publication_year"]).select(
+        "work_id", "cited_by_count", F.when(F.col("usual") > 0, F.col("cited_by_count") / F.col("usual")).otherwise(0.0).alias("score"))
+    members = silver.where("work_id IS NOT NULL AND institution IS NOT NULL").select("work_id", "institution").distinct()
+    return members.join(scored, "work_id").groupBy("institution").agg(
+        F.count(F.lit(1)).alias("works"), F.sum("cited_by_count").alias("citations"), F.avg("score").alias("mean_score"))
+
+
 def citation_growth(silver: DataFrame) -> DataFrame:
     """Per work seen at two times or more: its first and latest citations, the gain, and the gain per day.
 

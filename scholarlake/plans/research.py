@@ -33,6 +33,11 @@ def institution_collaborations(spark: SparkSession, tables_dir: str) -> DataFram
     return impact.institution_collaborations(_silver(spark, tables_dir))
 
 
+def institution_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often institutions are cited, relative to works of the same field and year."""
+    return impact.institution_impact(_silver(spark, tables_dir))
+
+
 def citation_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citations gained by every work between its first and latest snapshot."""
     return impact.citation_growth(_silver(spark, tables_dir))
@@ -107,6 +112,20 @@ FROM members a JOIN members b ON a.work_id = b.work_id AND a.institution < b.ins
 JOIN works x ON x.institution = a.institution JOIN works y ON y.institution = b.institution
 GROUP BY ALL
 """
+INSTITUTION_IMPACT_SQL = """
+WITH latest AS (
+  SELECT work_id, arg_max({'field': field, 'year': publication_year, 'cited': cited_by_count},
+                          (regexp_extract(source_file, '_([0-9]{8}_[0-9]{6})_', 1), source_file, -work_pos, -author_pos)) AS w
+  FROM authorship_rows WHERE work_id IS NOT NULL GROUP BY work_id
+), scored AS (
+  SELECT work_id, w.cited AS cited, avg(w.cited) OVER (PARTITION BY w.field, w.year) AS usual FROM latest WHERE w.field IS NOT NULL
+), members AS (
+  SELECT DISTINCT work_id, institution FROM authorship_rows WHERE work_id IS NOT NULL AND institution IS NOT NULL
+)
+SELECT institution, count(*)::BIGINT AS works, sum(cited)::BIGINT AS citations,
+       avg(CASE WHEN usual > 0 THEN cited / usual ELSE 0 END) AS mean_score
+FROM members JOIN scored USING (work_id) GROUP BY institution
+"""
 CITATION_GROWTH_SQL = """
 WITH seen AS (
   SELECT *, strptime(regexp_extract(source_file, '_([0-9]{8}_[0-9]{6})_', 1), '%Y%m%d_%H%M%S') AS seen

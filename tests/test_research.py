@@ -63,10 +63,20 @@ def test_h_index_uses_the_latest_count_of_every_work(spark):
     assert got == [("A", ["Ann"], 4, 13, 3), ("B", [], 1, 2, 1), ("D", [], 1, 0, 0)]
 
 
+def test_impact_does_not_depend_on_how_much_a_field_cites(spark):
+    def scores(factor: int) -> dict:
+        rows = [{"work_id": f"{field}{k}", "field": field, "institution": f"Uni {k % 2}", "work_pos": k,
+                 "cited_by_count": k * (factor if field == "Physics" else 1)} for field in ("Physics", "Law") for k in range(6)]
+        rows += [{"work_id": "X", "field": None, "institution": "Uni 0", "cited_by_count": 99}, {"work_id": "Y", "field": "Art", "institution": "Uni 2"}]
+        return {r.institution: (r.works, round(r.mean_score, 9)) for r in impact.institution_impact(master(spark, rows)).collect()}
+
+    assert scores(1) == scores(1000) == {"Uni 0": (6, 0.8), "Uni 1": (6, 1.2), "Uni 2": (1, 0.0)}
+
+
 def test_empty_master(spark):
     empty = master(spark, [])
     for job in (authors.merge_author_ids, authors.author_h_index, authors.author_id_rankings, impact.institution_collaborations,
-                impact.citation_growth):
+                impact.citation_growth, impact.institution_impact):
         assert job(empty).count() == 0
 
 
