@@ -136,7 +136,10 @@ def similar_pairs(lines: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFr
 
 
 def drop_repeated_lines(docs: DataFrame, column: str = "removed_lines") -> DataFrame:
-    """All documents and columns, with repeated lines taken out of ``text`` and their numbers listed in ``column``."""
+    """All documents and columns, with repeated lines taken out of ``text`` and their numbers listed in ``column``.
+
+    An earlier column of that name is replaced.
+    """
     removed = (repeated_lines(docs.select("doc_id", "text")).distinct().groupBy("doc_id", "text_key")
                .agg(F.array_sort(F.collect_list("line")).alias("__removed"))
                .withColumnsRenamed({"doc_id": "__doc_id", "text_key": "__text_key"}))

@@ -1,7 +1,8 @@
 """Line-first quality rules: judge each line, then the document by what is left.
 
 Lines fail as punctuation (mostly symbols, or no letter), as navigation (a row of
-separated items, or a bare link) or as boilerplate (a stock phrase of web pages).
+separated items, or a bare link) or as boilerplate (a line of under 200 characters with
+a stock phrase of web pages; in a longer one the phrase is part of a text).
 Failed lines go; a document is rejected when it loses too much of its text.
 Document figures on words, symbols and repetition come from the whole text.
 Built-in functions only.
@@ -91,7 +92,10 @@ def clean_lines(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Figures, cleaned text and verdict: ``base_failed`` for too few or too repetitive words, ``kept`` overall."""
+    """Figures, cleaned text and verdict: ``base_failed`` for too few or too repetitive words, ``kept`` overall.
+
+    Earlier columns of these names, or named like a figure, ``lost`` or ``clean_text``, are replaced.
+    """
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     return (clean_lines(text_figures(docs)).withColumn("base_failed", failed)
