@@ -9,8 +9,9 @@ every such string is repeated.  The remaining strings, near the ends of a match,
 sorted themselves, and equal neighbours are repeats.
 
 Texts are kept in blocks of a few megabytes in a table bucketed by block, so the
-sorts move hashes only and each text is shuffled never.  A block sends a name at most
-twice, so copies do not pile up in one task.
+sorts move hashes only and each text is shuffled never.  A block sends a name once,
+however often and in whatever surroundings it stands there, so common strings do not
+pile up in one task.
 
 Texts are UTF-8; null is empty.  Strings never cross texts.  Repeated rows repeat each
 other's strings.  Null ids pass through.
@@ -24,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +39,11 @@ PERIOD = 133
 # A perfect difference set: every difference modulo 133 occurs exactly once between two of its members.
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 TRIPLE = 66  # three blocks of 22 bytes; with an offset below PERIOD they end within LENGTH
-BLOCK_BYTES = 4 << 20
-BUCKET_BLOCKS = 8
+BLOCK_BYTES = 2 << 20
+BUCKET_BLOCKS = 16
 
 REPEATED, OPEN = 1, 2  # what a sort says about a name
+MIXED = np.uint64(0)  # stands for the surroundings of a name where they differ within a block
 
 
 class Block:
@@ -50,13 +53,16 @@ class Block:
         self.data = np.frombuffer(data, dtype=np.uint8)
         self.sizes = np.array(sizes, dtype=np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.begin = np.repeat(self.offsets[:-1], self.sizes)
-        self.end = np.repeat(self.offsets[1:], self.sizes)
         total = len(self.data)
         self.sums = np.zeros(total + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[self.data] * powers(_BASE, total), out=self.sums[1:])
         self.inverse = powers(_INVERSE, total + 1)
 
+    def text_around(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of the text that holds each place."""
+        text = np.searchsorted(self.offsets, at, side="right") - 1
+        return self.offsets[text], self.offsets[text + 1]
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
@@ -64,19 +70,21 @@ class Block:
         """Sampled places, their names, and the names of the text that strings around them may reach."""
         sampled = np.zeros(PERIOD, dtype=bool)
         sampled[list(COVER)] = True
-        place = np.arange(len(self.data))
-        at = np.flatnonzero(sampled[(place - self.begin) % PERIOD] & (place + TRIPLE <= self.end)
-                            & (self.end - self.begin >= LENGTH))
-        low = np.maximum(at - (PERIOD - 1), self.begin[at])
-        high = np.minimum(at + LENGTH, self.end[at])
+        pattern = np.tile(sampled, int(self.sizes.max(initial=0)) // PERIOD + 1)
+        long = np.flatnonzero(self.sizes >= LENGTH)
+        at = np.concatenate([np.zeros(0, np.int64), *(np.flatnonzero(pattern[:self.sizes[k] - TRIPLE + 1]) + self.offsets[k] for k in long)])
+        begin, end = self.text_around(at)
+        low = np.maximum(at - (PERIOD - 1), begin)
+        high = np.minimum(at + LENGTH, end)
         reach = mix(self.hashes(low, high) + (at - low).astype(np.uint64) * np.uint64(1 << 20) + (high - at).astype(np.uint64))
         return at, self.hashes(at, at + TRIPLE), reach
 
     def strings_around(self, at: np.ndarray) -> np.ndarray:
         """Whether each place starts a string of LENGTH bytes that holds a sampled place of ``at`` within PERIOD."""
         change = np.zeros(len(self.data) + 1, dtype=np.int32)
-        low = np.maximum(at - (PERIOD - 1), self.begin[at])
-        high = np.minimum(at, self.end[at] - LENGTH)
+        begin, end = self.text_around(at)
+        low = np.maximum(at - (PERIOD - 1), begin)
+        high = np.minimum(at, end - LENGTH)
         some = low <= high
         np.add.at(change, low[some], 1)
         np.add.at(change, high[some] + 1, -1)
@@ -84,62 +92,70 @@ class Block:
 
 
 class Sent:
-    """Names of one block in the order sent: sorted, each at most twice."""
+    """The different names of one block in ascending order, as sent to the sorts.
+
+    With ``reach``, names of the text around, a name also has its surroundings.
+    """
 
-    def __init__(self, names: np.ndarray, reach: np.ndarray):
-        order = np.lexsort((reach, names))
-        names, reach = names[order], reach[order]
+    def __init__(self, names: np.ndarray, reach: np.ndarray | None = None):
+        order = np.argsort(names, kind="stable")
+        ordered = names[order]
         new = np.ones(len(names), dtype=bool)
-        new[1:] = (names[1:] != names[:-1]) | (reach[1:] != reach[:-1])
-        second = ~new
-        second[1:] &= new[:-1]
-        self.names, self.reach = names[new | second], reach[new | second]
-        first = np.cumsum(new | second) - 1
-        self.index = np.zeros(len(names), dtype=np.int64)  # of each name, its first copy among those sent
-        self.index[order] = first[np.flatnonzero(new)][np.cumsum(new) - 1] if len(names) else first
+        new[1:] = ordered[1:] != ordered[:-1]
+        first = np.flatnonzero(new)
+        self.names = ordered[first]
+        self.index = np.empty(len(names), dtype=np.int32)  # of each name among those sent
+        self.index[order] = np.cumsum(new, dtype=np.int32) - 1
+        self.own = np.where(np.diff(np.append(first, len(names))) > 1, REPEATED, 0).astype(np.uint8)
+        self.reach = None
+        if reach is not None:
+            around = reach[order]
+            self.reach = around[first]
+            self.reach[self.index[reach != self.reach[self.index]]] = MIXED
+            self.own[self.reach == MIXED] = OPEN
 
     def rows(self, block: int, buckets: int) -> pa.RecordBatch:
         bucket = (self.names >> np.uint64(40)).astype(np.int64) * buckets >> 24
         starts = np.flatnonzero(np.diff(bucket, prepend=-1))
         offsets = pa.array(np.append(starts, len(bucket)).astype(np.int32))
-        lists = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[starts]), pa.array(np.full(len(starts), block)), lists(self.names.view(np.int64)),
-             lists(self.reach.view(np.int64))], ["bucket", "block", "names", "reach"])
+        lists = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+        columns = {"bucket": pa.array(bucket[starts]), "block": pa.array(np.full(len(starts), block)), "names": lists(self.names)}
+        if self.reach is not None:
+            columns["reach"] = lists(self.reach)
+        return pa.RecordBatch.from_pydict(columns)
 
     def verdicts(self, answers: list[dict]) -> np.ndarray:
-        """The sorts' answer for each of the block's names, in their own order."""
-        answer = b"".join(a["states"] for a in sorted(answers, key=lambda a: a["bucket"]))
-        return np.frombuffer(answer, dtype=np.uint8)[self.index]
+        """What is known of each of the block's names, in their own order: the sorts' answer, or else the block's own."""
+        answer = np.frombuffer(b"".join(a["states"] for a in sorted(answers, key=lambda a: a["bucket"])), dtype=np.uint8)
+        return np.where(answer > 0, answer, self.own)[self.index]
 
 
-NAME_ROWS = "bucket long, block long, names array<long>, reach array<long>"
+STRING_ROWS = "bucket long, block long, names array<long>"
+SAMPLE_ROWS = f"{STRING_ROWS}, reach array<long>"
 
 
 def sort_names(rows: DataFrame) -> DataFrame:
     """Sort the names of each bucket, compare neighbours, and answer every block.
 
-    A name is REPEATED if another has the same text around it too, and OPEN if one
-    has other text around it.
+    A name that other blocks have too is OPEN if its surroundings differ anywhere, and
+    otherwise REPEATED.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         flat = lambda c: table.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        names, reach = flat("names"), flat("reach")
-        order = np.lexsort((reach, names))
-        names, reach = names[order], reach[order]
-        state = np.zeros(len(names), dtype=np.uint8)
-        same_name = names[1:] == names[:-1]
-        same = same_name & (reach[1:] == reach[:-1])
-        state[1:] |= same
-        state[:-1] |= same
-        first = np.flatnonzero(np.concatenate([[True], ~same_name]))
-        last = np.append(first[1:], len(names)) - 1
-        state |= np.repeat(np.where(reach[first] != reach[last], OPEN, 0).astype(np.uint8), last - first + 1)
-        answer = np.empty_like(state)
-        answer[order] = state
-        ends = np.cumsum([len(x) for x in table.column("names")])
+        names = flat("names")
+        order = np.argsort(names)
+        names = names[order]
+        first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+        copies = np.diff(np.append(first, len(names)))
+        state = np.where(copies > 1, REPEATED, 0).astype(np.uint8)
+        if "reach" in table.column_names:
+            reach = flat("reach").view(np.uint64)[order]
+            low, high = np.minimum.reduceat(reach, first), np.maximum.reduceat(reach, first)
+            state[(copies > 1) & ((low != high) | (low == MIXED))] = OPEN
+        answer = np.empty(len(names), dtype=np.uint8)
+        answer[order] = np.repeat(state, copies)
+        ends = np.cumsum(pc.list_value_length(table.column("names")).to_numpy())
         parts = [part.tobytes() for part in np.split(answer, ends[:-1])]
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
                          "states": pa.array(parts, pa.binary())})
@@ -157,8 +173,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
 
 def _open_strings(block: Block, states: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, Sent]:
     starts = np.flatnonzero(block.strings_around(at[states & OPEN > 0]))
-    names = block.hashes(starts, starts + LENGTH)
-    return starts, Sent(names, np.zeros(len(names), np.uint64))
+    return starts, Sent(block.hashes(starts, starts + LENGTH))
 
 
 def _name_samples(buckets: int) -> Callable:
@@ -223,9 +238,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     try:
         blocks = spark.table(table)
         buckets = blocks.count() // BUCKET_BLOCKS + 1
-        answers = stored(sort_names(blocks.mapInArrow(_name_samples(buckets), NAME_ROWS)), "repeats")
+        answers = stored(sort_names(blocks.mapInArrow(_name_samples(buckets), SAMPLE_ROWS)), "repeats")
         known = blocks.join(answers, "block", "left")
-        more = stored(sort_names(known.mapInArrow(_name_strings(buckets), NAME_ROWS)).withColumnRenamed("answers", "more"),
+        more = stored(sort_names(known.mapInArrow(_name_strings(buckets), STRING_ROWS)).withColumnRenamed("answers", "more"),
                       "repeats")
         return stored(known.join(more, "block", "left").mapInArrow(
             _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"), "repeats")

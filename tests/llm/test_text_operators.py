@@ -70,6 +70,13 @@ def test_surroundings_that_differ_in_high_bits_only_are_told_apart(spark):
     assert sent.verdicts(answers).tolist() == [repeats.OPEN, repeats.OPEN, repeats.REPEATED, repeats.REPEATED]
 
 
+def test_a_block_sends_a_common_string_once():
+    names = np.repeat(np.array([5, 9], np.uint64), 100_000)
+    sent = repeats.Sent(names, np.arange(1, len(names) + 1, dtype=np.uint64))
+    assert sent.names.tolist() == [5, 9] and sent.reach.tolist() == [repeats.MIXED] * 2
+    assert set(sent.verdicts([{"bucket": 0, "states": bytes(2)}])) == {repeats.OPEN}
+
+
 def component_rows(rows: list[tuple], size: int, percent: int) -> set[tuple]:
     """(doc_id, set size, smallest linked doc_id) by comparing all pairs."""
     sets = {}
