@@ -18,6 +18,9 @@ null text stays null.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +29,33 @@ from scholarlake.sources.tables import stored
 
 PERCENT = 80
 LEAST_WORDS = -(-PERCENT // (100 - PERCENT))  # a smaller set reaches the threshold only with an equal one
-OTHER_SPACES = r"[\t\x0B\f\r\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"  # besides space and line feed
+# White space besides space and line feed.
+ASCII_SPACES = "\t\x0B\f\r\x1C\x1D\x1E\x1F"
+WIDE_SPACES = ("\x85\xA0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200A"
+               "\u2028\u2029\u202F\u205F\u3000")
 RARITY_SLOTS = 1 << 16
 CROWD = 256
 PLACE_BITS = 14  # places in a prefix that are told apart
 PLACES = 1 << PLACE_BITS
 
 
+def plain_spaces(text: Column) -> Column:
+    """The text with a space for any other white space but line feeds.
+
+    Few lines have any, and looking for single characters is much faster than a pattern.
+    """
+    holds = lambda spaces: reduce(or_, (text.contains(space) for space in spaces))
+    other = holds(ASCII_SPACES) | ((F.octet_length(text) > F.char_length(text)) & holds(WIDE_SPACES))
+    return F.when(other, F.regexp_replace(text, f"[{ASCII_SPACES}{WIDE_SPACES}]", " ")).otherwise(text)
+
+
 def line_words(docs: DataFrame) -> DataFrame:
-    """The ``place`` of every line with a word, and hashes of its different ``words`` in ascending order."""
-    spaced = F.regexp_replace(F.lower("text"), OTHER_SPACES, " ")
+    """The ``place`` of every line, and hashes of its different ``words`` in ascending order."""
     lines = (docs.where("text is not null")
-             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(spaced, "\n")).alias("line", "content")))
-    words = F.transform(F.array_remove(F.split("content", " "), ""), lambda w: F.xxhash64(w))
-    return (lines.select(F.struct("doc_id", "text_key", "line").alias("place"), F.sort_array(F.array_distinct(words)).alias("words"))
-            .where(F.size("words") > 0))
+             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content")))
+    words = F.array_remove(F.split(F.lower(plain_spaces(F.col("content"))), " "), "")
+    return lines.select(F.struct("doc_id", "text_key", "line").alias("place"),
+                        F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))).alias("words"))
 
 
 def rarity_table(lines: DataFrame) -> bytes:
@@ -90,7 +105,7 @@ def met_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Place (doc_id, text_key, line) of every line that nearly repeats an earlier one."""
-    lines = stored(line_words(docs).withColumn("set_key", F.xxhash64("words")), "line_dedup")
+    lines = stored(line_words(docs).withColumn("set_key", F.xxhash64("words")), "line_dedup").where(F.size("words") > 0)
     rarity = rarity_table(lines)
     n = F.size("words")
     bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(

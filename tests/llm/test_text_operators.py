@@ -135,6 +135,14 @@ def test_short_lines_and_all_white_space(spark):
     assert {r.doc_id: r.removed_lines for r in found} == {0: [2], 1: [0], 2: [0], 3: [1], 4: [0]}
 
 
+def test_all_white_space_parts_words(spark):
+    spaces = line_dedup.ASCII_SPACES + line_dedup.WIDE_SPACES
+    assert set(spaces) == {chr(c) for c in range(0x3001) if chr(c).isspace()} - set(" \n")
+    rows = spark.createDataFrame([(f"é{space}b",) for space in spaces] + [("a\tb",), ("a\nb",)], "text string")
+    found = [r[0] for r in rows.select(line_dedup.plain_spaces(rows.text)).collect()]
+    assert found == ["é b"] * len(spaces) + ["a b", "a\nb"]
+
+
 def test_quality_figures(docs, rows):
     for r in quality.judge_quality(docs.where("doc_id is not null")).collect():
         text = r.text or ""
