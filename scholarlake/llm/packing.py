@@ -51,7 +51,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(CLOSING_MARKS)
-        if stem != word and stem[-1:].isalpha() and "<|" not in word:
+        if stem != word and stem[-1:].lower().isalpha() and "<|" not in word:
             ids = self[stem] + self[word[len(stem):]]  # marks behind a letter are tokens of their own
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids

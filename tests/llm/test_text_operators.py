@@ -264,3 +264,11 @@ def test_empty_tables(spark):
     assert toxicity.score_toxicity(none, toxicity.learn_toxicity(toxicity.labelled_sample(none, labels)), ["doc_id"]).count() == 0
     model = language.learn_languages(none.withColumn("lang", F.lit(None).cast("string")))
     assert language.identify_languages(none, model, ["doc_id"]).count() == 0
+
+
+def test_token_ids_of_capitals_that_lower_to_two_characters():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        word_ids = packing.WordIds(file.read())
+    for text in ("Σ İ.", "ΑΣ aİ) b", "İ;", "Σ I.", "ΣİΣ!? İ:"):
+        ids = np.frombuffer(word_ids.of_text(text), dtype="<u4").tolist()
+        assert ids == word_ids.tokenizer.encode(text, add_special_tokens=False).ids, text
