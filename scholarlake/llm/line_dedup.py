@@ -5,8 +5,8 @@ Jaccard threshold only if the rarest few words of each, their prefixes, share a
 lengths, the place of the shared word and a bitmap of all words rule out most other
 pairs before the word sets themselves are compared.  Lines that share a rare word meet
 each other.  Where more than ``CROWD`` lines share it, they are first compared with the
-earliest of them, and only those without a match there meet all others.  Built-in
-functions only.
+earliest of them, and only those without a match there meet all others.  Words are not stored: only
+the lines of the remaining pairs are split again.
 
 Lines are in the order of doc_id (null first), then of their place.  A line goes if any
 earlier line is similar, whether that one stays or not.  Only lines without a word always
@@ -18,13 +18,19 @@ null text stays null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from scholarlake.llm.tables import byte_at, may_contain
+from scholarlake.llm.arrays import WHITE_SPACE, Words, lower_ascii, text_bytes, text_slices
+from scholarlake.llm.near_duplicates import set_keys
+from scholarlake.llm.tables import may_contain
 from scholarlake.sources.tables import stored
 
 PERCENT = 80
@@ -42,34 +48,117 @@ PLACES = 1 << PLACE_BITS
 def plain_spaces(text: Column) -> Column:
     """The text with a space for any other white space but line feeds.
 
-    Few lines have any, and looking for single characters is much faster than a pattern.
+    Few texts have any, and looking for single bytes or pairs of them is much faster than a pattern.
     """
-    holds = lambda spaces: reduce(or_, (text.contains(space) for space in spaces))
-    other = holds(ASCII_SPACES) | ((F.octet_length(text) > F.char_length(text)) & holds(WIDE_SPACES))
+    holds = lambda parts: reduce(or_, (F.contains(text.cast("binary"), F.lit(part)) for part in parts))
+    other = holds(space.encode() for space in ASCII_SPACES) | (
+        holds(sorted({space.encode()[:2] for space in WIDE_SPACES})) & holds(space.encode() for space in WIDE_SPACES))
     return F.when(other, F.regexp_replace(text, f"[{ASCII_SPACES}{WIDE_SPACES}]", " ")).otherwise(text)
 
 
-def line_words(docs: DataFrame) -> DataFrame:
-    """The ``place`` of every line, and hashes of its different ``words`` in ascending order."""
-    lines = (docs.where("text is not null")
-             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content")))
-    words = F.array_remove(F.split(F.lower(plain_spaces(F.col("content"))), " "), "")
-    return lines.select(F.struct("doc_id", "text_key", "line").alias("place"),
-                        F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))).alias("words"))
+def prepared(docs: DataFrame) -> DataFrame:
+    """Documents with a text: doc_id, a hash of the text, and the text as it is split into words."""
+    return docs.where("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.lower(plain_spaces(F.col("text"))).cast("binary").alias("text"))
 
 
-def rarity_table(lines: DataFrame) -> bytes:
-    """Orders of magnitude of how frequent words are, counted over all lines in a fixed number of hashed slots."""
-    counts = dict(lines.select(F.explode("words").alias("word"))
-                  .groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count().collect())
-    return bytes(int(counts.get(k, 0)).bit_length() for k in range(RARITY_SLOTS))
+def rarity_table(docs: DataFrame) -> np.ndarray:
+    """Orders of magnitude of how frequent words are, counted over all texts in a fixed number of hashed slots.
 
+    They only decide which words are compared first, so letters beyond ASCII keep their case here.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
+        for batch in text_slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            counts += np.bincount(slot(Words(lower_ascii(data), offsets, WHITE_SPACE).hashes), minlength=RARITY_SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "words"])
+
+    found = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "slot long, words long")
+    table = np.zeros(RARITY_SLOTS, dtype=np.uint8)
+    for at, words in found.groupBy("slot").agg(F.sum("words")).collect():
+        table[at] = words.bit_length()
+    return table
+
+
+def slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(RARITY_SLOTS - 1)).astype(np.int64)
 
-def rarest(words: Column, count: Column, rarity: bytes) -> Column:
-    """The ``count`` rarest words, the rarest first, each as its rarity followed by most of its hash."""
-    coded = F.transform(words, lambda w: F.shiftleft(byte_at(rarity, w.bitwiseAND(RARITY_SLOTS - 1)).cast("long"), 57)
-                        + F.shiftrightunsigned(w, 7))
-    return F.slice(F.sort_array(coded), F.lit(1), count)
+
+def line_sets(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines with words: the text and the place in it of each, hashes of all lines' different words, and each line's offset there.
+
+    A line's words are in ascending order of rarity, then of their hashes.
+    """
+    data, offsets = text_bytes(texts)
+    ends = np.flatnonzero(data == ord("\n"))
+    text = np.concatenate([np.arange(len(texts)), np.searchsorted(offsets, ends, "right") - 1])
+    starts = np.concatenate([offsets[:-1], ends + 1])
+    order = np.lexsort((starts, text))
+    text, starts = text[order], starts[order]
+    words = Words(data, np.append(starts, len(data)), b" \n")
+    hashes, line = words.hashes, words.text_of_word()
+
+    # One number holds the line, the rarity and the first bits of the hash.
+    free = 64 - len(starts).bit_length()
+    key = ((line.astype(np.uint64) << np.uint64(free)) | (rarity[slot(hashes)].astype(np.uint64) << np.uint64(free - 6))
+           | (hashes >> np.uint64(64 - free + 6)))
+    order = np.argsort(key)
+    if np.any((np.diff(key[order]) == 0) & (np.diff(hashes[order]) != 0)):
+        order = np.lexsort((hashes, key))
+    hashes, line = hashes[order], line[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+    hashes, line = hashes[new], line[new]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    full = line[first]
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    return text[full], place[full], hashes, np.append(first, len(hashes))
+
+
+def sketched_lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Every line with words: its place, a key of its set of words, their number, a bitmap of them, and its prefix.
+
+    Prefix words are cut to 32 bits: where two fall together, more lines meet, and none is missed.
+    """
+    kept = prepared(docs)
+    schema = StructType([*kept.schema.fields[:2], *(StructField(name, kind) for name, kind in (
+        ("line", IntegerType()), ("set_key", LongType()), ("n", IntegerType()), ("bitmap", LongType()),
+        ("prefix", ArrayType(IntegerType()))))])
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            text, place, hashes, first = line_sets(batch.column("text"), rarity)
+            if not len(text):
+                continue
+            n = np.diff(first)
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first[:-1])
+            length = np.where(n < LEAST_WORDS, 0, n + 1 - (PERCENT * n + 99) // 100)
+            inside = np.arange(len(hashes)) - np.repeat(first[:-1], n) < np.repeat(length, n)
+            prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
+                                              pa.array((hashes[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            own = [column.take(pa.array(text)) for column in batch.columns[:2]]
+            yield pa.RecordBatch.from_arrays(
+                [*own, pa.array(place.astype(np.int32)), pa.array(set_keys(hashes, first)), pa.array(n.astype(np.int32)),
+                 pa.array(bits.view(np.int64)), prefix], schema.names)
+
+    return kept.mapInArrow(sketches, schema).select(
+        F.struct("doc_id", "text_key", "line").alias("place"), "set_key", "n", "bitmap", "prefix")
+
+
+def words_of_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The words of the sets in ``wanted`` (set_key, id), by id."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            _, _, hashes, first = line_sets(batch.column("text"), rarity)
+            keys, rows = np.unique(set_keys(hashes, first), return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), lists.take(pa.array(rows))], ["set_key", "words"])
+
+    found = prepared(docs).select("text").mapInArrow(words, "set_key long, words array<long>")
+    return (found.where(may_contain(wanted, "set_key")(F.col("set_key"))).join(wanted, "set_key")
+            .groupBy("id").agg(F.any_value("words").alias("words")))
 
 
 def least_overlap(n: Column, m: Column) -> Column:
@@ -105,15 +194,11 @@ def met_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Place (doc_id, text_key, line) of every line that nearly repeats an earlier one."""
-    lines = stored(line_words(docs).withColumn("set_key", F.xxhash64("words")), "line_dedup").where(F.size("words") > 0)
-    rarity = rarity_table(lines)
-    n = F.size("words")
-    bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    prefix = rarest(F.col("words"), n - F.ceil(n * PERCENT / 100 - 1e-9).cast("int") + 1, rarity)
+    rarity = rarity_table(docs)
+    lines = stored(sketched_lines(docs, rarity), "line_dedup")
 
     # Lines with the same words: all but the first go, and the first stands for them.  Ids follow the lines' order.
-    first = (lines.select("set_key", "place", F.struct(n.alias("n"), bitmap.alias("bitmap"), prefix.alias("prefix")).alias("set"))
+    first = (lines.select("set_key", "place", F.struct("n", "bitmap", "prefix").alias("set"))
              .groupBy("set_key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("set").alias("set")))
     sets = stored(first.orderBy("place").select("set_key", "place", "copies", F.monotonically_increasing_id().alias("id"), "set.*"), "line_dedup")
 
@@ -121,14 +206,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     crowded = stored(rare.groupBy("word").agg(F.min("entry").alias("entry"), F.count("*").alias("lines"))
                      .where(F.col("lines") > CROWD), "line_dedup")
     few = rare.join(crowded.select("word"), "word", "left_anti")
-    found = stored(similar_pairs(lines, sets, met_pairs(few, rare)), "line_dedup")
-
     many = stored(rare.join(crowded.select("word"), "word", "left_semi"), "line_dedup")
     heads = many.join(crowded.select("word", "entry"), ["word", "entry"])
-    found = stored(found.union(similar_pairs(lines, sets, met_pairs(heads, many))), "line_dedup")
-    matched = found.select(F.col("b").alias("id")).distinct()
+    matched = stored(similar_lines(docs, sets, met_pairs(few, few).union(met_pairs(heads, many)).distinct(), rarity), "line_dedup")
     alone = many.withColumn("id", F.shiftright("entry", PLACE_BITS)).join(matched, "id", "left_anti").drop("id")
-    similar = (found.union(similar_pairs(lines, sets, met_pairs(many, alone))).select(F.col("b").alias("id")).distinct()
+    similar = (matched.union(similar_lines(docs, sets, met_pairs(many, alone), rarity)).distinct()
                .withColumn("similar", F.lit(True)))
 
     gone = (sets.select("id", "set_key", "place", "copies").join(similar, "id", "left")
@@ -137,17 +219,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("similar") | (F.col("place") > F.col("first_place"))).select("place.*"))
 
 
-def similar_pairs(lines: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs of line ids (a, b) whose words reach the Jaccard threshold."""
+def similar_lines(docs: DataFrame, sets: DataFrame, pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Ids of the lines b whose words reach the Jaccard threshold with those of a line a, for pairs of ids (a, b).
+
+    One match is enough, so each line is first compared with the earliest it is paired
+    with, and only lines that do not match it are compared with their others.
+    """
     pairs = stored(pairs, "line_dedup")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    places = stored(sets.select("id", "place").join(ids, "id", "left_semi"), "line_dedup")
-    words = lines.where(may_contain(places, "place")(F.col("place"))).join(places, "place")
-    words = stored(words.groupBy("id").agg(F.any_value("words").alias("words")), "line_dedup")
-    both = F.size(F.array_intersect("words_a", "words_b"))
+    if pairs.isEmpty():
+        return ids
+    wanted = stored(sets.select("set_key", "id").join(ids, "id", "left_semi"), "line_dedup")
+    words = stored(words_of_sets(docs, wanted, rarity), "line_dedup")
     side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"words_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= PERCENT * (F.size("words_a") + F.size("words_b") - both)).select("a", "b"))
+    both = F.size(F.array_intersect("words_a", "words_b"))
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(side("a"), "a").join(side("b"), "b")
+                .where(100 * both >= PERCENT * (F.size("words_a") + F.size("words_b") - both)).select(F.col("b").alias("id")))
+
+    earliest = pairs.groupBy("b").agg(F.min("a").alias("a"))
+    found = stored(matches(earliest), "line_dedup")
+    others = pairs.join(earliest, ["a", "b"], "left_anti").join(found.withColumnRenamed("id", "b"), "b", "left_anti")
+    return found.union(matches(others)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, column: str = "removed_lines") -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.llm import (archives, decontaminate, language, licenses, line_dedup, near_duplicates, packing, quality,
                              repeats, toxicity)
+from scholarlake.session import shared_dir
 
 SCHEMA = "doc_id long, text string, score string"  # score: a further column whose name operators use themselves
 
@@ -128,6 +130,17 @@ def test_repeated_lines(docs, rows):
     assert {(r.doc_id, n) for r in result for n in r.removed_lines} == want
 
 
+def test_repeated_lines_store_less_than_the_text(spark):
+    rng = np.random.default_rng(5)
+    texts = ["\n".join(" ".join(f"{word:05x}" for word in rng.integers(0, 16**5, 40)) for _ in range(20)) for _ in range(200)]
+    texts.append(texts[0].replace("\n", " more\n"))
+    folder = Path(shared_dir(spark), "scholarlake", "line_dedup")
+    before = set(folder.rglob("*.parquet"))
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found if r.removed_lines} == {200: list(range(20))}
+    assert sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts))
+
+
 def test_short_lines_and_all_white_space(spark):
     texts = ["Home\n\nhome \n \nabout us", "About\tus\r\none two three four", "one two three four five\none two three six",
              "静かな 夜の 海\n静かな\u3000夜の\u3000海\n静かな夜の海", "静かな夜の海\none two three"]
