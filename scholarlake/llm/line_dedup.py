@@ -2,7 +2,7 @@
 
 A line is the set of its words, ordered from rare to frequent.  Two lines reach the
 Jaccard threshold only if the rarest few words of each, their prefixes, share a word;
-lengths, the place of the shared word and a bitmap of all words rule out most other
+lengths, the place of the shared word and bitmaps of all words rule out nearly all other
 pairs before the word sets themselves are compared.  Lines that share a rare word meet
 each other.  Where more than ``CROWD`` lines share it, they are first compared with the
 earliest of them, and only those without a match there meet all others.  Words are not stored: only
@@ -43,6 +43,7 @@ RARITY_SLOTS = 1 << 16
 CROWD = 256
 PLACE_BITS = 14  # places in a prefix that are told apart
 PLACES = 1 << PLACE_BITS
+BITMAPS = 4  # of 64 bits for each line; a word has its bit in one of them
 
 
 def plain_spaces(text: Column) -> Column:
@@ -118,13 +119,13 @@ def line_sets(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def sketched_lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Every line with words: its place, a key of its set of words, their number, a bitmap of them, and its prefix.
+    """Every line with words: its place, a key of its set of words, their number, bitmaps of them, and its prefix.
 
     Prefix words are cut to 32 bits: where two fall together, more lines meet, and none is missed.
     """
     kept = prepared(docs)
     schema = StructType([*kept.schema.fields[:2], *(StructField(name, kind) for name, kind in (
-        ("line", IntegerType()), ("set_key", LongType()), ("n", IntegerType()), ("bitmap", LongType()),
+        ("line", IntegerType()), ("set_key", LongType()), ("n", IntegerType()), ("bitmaps", ArrayType(LongType())),
         ("prefix", ArrayType(IntegerType()))))])
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +134,10 @@ def sketched_lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             if not len(text):
                 continue
             n = np.diff(first)
-            bits = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first[:-1])
+            bit, own_map = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(BITMAPS - 1)
+            bits = np.stack([np.bitwise_xor.reduceat(bit * (own_map == k), first[:-1]) for k in range(BITMAPS)], axis=1)
+            bitmaps = pa.ListArray.from_arrays(pa.array(np.arange(0, bits.size + 1, BITMAPS, dtype=np.int32)),
+                                               pa.array(bits.ravel().view(np.int64)))
             length = np.where(n < LEAST_WORDS, 0, n + 1 - (PERCENT * n + 99) // 100)
             inside = np.arange(len(hashes)) - np.repeat(first[:-1], n) < np.repeat(length, n)
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
@@ -141,10 +145,10 @@ def sketched_lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             own = [column.take(pa.array(text)) for column in batch.columns[:2]]
             yield pa.RecordBatch.from_arrays(
                 [*own, pa.array(place.astype(np.int32)), pa.array(set_keys(hashes, first)), pa.array(n.astype(np.int32)),
-                 pa.array(bits.view(np.int64)), prefix], schema.names)
+                 bitmaps, prefix], schema.names)
 
     return kept.mapInArrow(sketches, schema).select(
-        F.struct("doc_id", "text_key", "line").alias("place"), "set_key", "n", "bitmap", "prefix")
+        F.struct("doc_id", "text_key", "line").alias("place"), "set_key", "n", "bitmaps", "prefix")
 
 
 def words_of_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -166,13 +170,18 @@ def least_overlap(n: Column, m: Column) -> Column:
     return F.ceil((PERCENT * (n + m)) / (100 + PERCENT) - 1e-9)
 
 
+def most_apart(n: Column, m: Column) -> Column:
+    """Words that may be in only one of two similar sets of n and m words."""
+    return n + m - 2 * least_overlap(n, m)
+
+
 def possible(a: str, b: str) -> Column:
     """Order, length, positional and bitmap filters for lines a and b that share a word of their prefixes."""
     n, m, bits_n, bits_m = (F.col(f"{side}.{c}") for c in ("n", "bitmap") for side in (a, b))
     behind = F.least(n - F.col(f"{a}.entry") % PLACES, m - F.col(f"{b}.entry") % PLACES)
     return ((F.col(f"{a}.entry") < F.col(f"{b}.entry"))
             & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
-            & (F.bit_count(bits_n.bitwiseXOR(bits_m)) <= n + m - 2 * least_overlap(n, m))
+            & (F.bit_count(bits_n.bitwiseXOR(bits_m)) <= most_apart(n, m))
             & (behind >= least_overlap(n, m)))
 
 
@@ -182,7 +191,8 @@ def rare_words(sets: DataFrame) -> DataFrame:
     An entry is a line's id and the word's place in its prefix, so that the least
     entry of a word is its earliest line.
     """
-    return (sets.select("id", "n", "bitmap", F.posexplode("prefix").alias("at", "word"))
+    bitmap = reduce(Column.bitwiseXOR, (F.get("bitmaps", F.lit(k)) for k in range(BITMAPS)))
+    return (sets.select("id", "n", bitmap.alias("bitmap"), F.posexplode("prefix").alias("at", "word"))
             .select("word", (F.col("id") * PLACES + F.least("at", F.lit(PLACES - 1))).alias("entry"), "n", "bitmap"))
 
 
@@ -192,13 +202,21 @@ def met_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.alias("a").join(right.alias("b"), "word").where(possible("a", "b")).select(line("a"), line("b")).distinct()
 
 
+def close_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose bitmaps do not show more differences than similar lines have."""
+    side = lambda name: sets.select(F.col("id").alias(name), F.struct("n", "bitmaps").alias(f"set_{name}"))
+    apart = sum(F.bit_count(F.get("set_a.bitmaps", F.lit(k)).bitwiseXOR(F.get("set_b.bitmaps", F.lit(k)))) for k in range(BITMAPS))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(apart <= most_apart(F.col("set_a.n"), F.col("set_b.n"))).select("a", "b"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Place (doc_id, text_key, line) of every line that nearly repeats an earlier one."""
     rarity = rarity_table(docs)
     lines = stored(sketched_lines(docs, rarity), "line_dedup")
 
     # Lines with the same words: all but the first go, and the first stands for them.  Ids follow the lines' order.
-    first = (lines.select("set_key", "place", F.struct("n", "bitmap", "prefix").alias("set"))
+    first = (lines.select("set_key", "place", F.struct("n", "bitmaps", "prefix").alias("set"))
              .groupBy("set_key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("set").alias("set")))
     sets = stored(first.orderBy("place").select("set_key", "place", "copies", F.monotonically_increasing_id().alias("id"), "set.*"), "line_dedup")
 
@@ -225,7 +243,7 @@ def similar_lines(docs: DataFrame, sets: DataFrame, pairs: DataFrame, rarity: np
     One match is enough, so each line is first compared with the earliest it is paired
     with, and only lines that do not match it are compared with their others.
     """
-    pairs = stored(pairs, "line_dedup")
+    pairs = stored(close_pairs(pairs, sets), "line_dedup")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     if pairs.isEmpty():
         return ids

@@ -141,6 +141,16 @@ def test_repeated_lines_store_less_than_the_text(spark):
     assert sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts))
 
 
+def test_long_lines_with_some_words_in_common_are_not_compared_by_words(spark):
+    words = [f"word{k}" for k in range(160)]
+    texts = [" ".join(words[:100]), " ".join(words[5:105]), " ".join(words[60:160])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = line_dedup.sketched_lines(docs, np.zeros(line_dedup.RARITY_SLOTS, dtype=np.uint8)).select(
+        F.col("place.doc_id").alias("id"), "n", "bitmaps")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in line_dedup.close_pairs(pairs, sets).collect()] == [(0, 1)]
+
+
 def test_short_lines_and_all_white_space(spark):
     texts = ["Home\n\nhome \n \nabout us", "About\tus\r\none two three four", "one two three four five\none two three six",
              "静かな 夜の 海\n静かな\u3000夜の\u3000海\n静かな夜の海", "静かな夜の海\none two three"]
