@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from scholarlake.llm.arrays import WHITE_SPACE, Words, lower_ascii, text_bytes, text_slices
-from scholarlake.llm.near_duplicates import set_keys
+from scholarlake.llm.near_duplicates import least_apart, set_bitmaps, set_keys
 from scholarlake.llm.tables import may_contain
 from scholarlake.sources.tables import stored
 
@@ -134,10 +134,6 @@ def sketched_lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             if not len(text):
                 continue
             n = np.diff(first)
-            bit, own_map = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(BITMAPS - 1)
-            bits = np.stack([np.bitwise_xor.reduceat(bit * (own_map == k), first[:-1]) for k in range(BITMAPS)], axis=1)
-            bitmaps = pa.ListArray.from_arrays(pa.array(np.arange(0, bits.size + 1, BITMAPS, dtype=np.int32)),
-                                               pa.array(bits.ravel().view(np.int64)))
             length = np.where(n < LEAST_WORDS, 0, n + 1 - (PERCENT * n + 99) // 100)
             inside = np.arange(len(hashes)) - np.repeat(first[:-1], n) < np.repeat(length, n)
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
@@ -145,7 +141,7 @@ def sketched_lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             own = [column.take(pa.array(text)) for column in batch.columns[:2]]
             yield pa.RecordBatch.from_arrays(
                 [*own, pa.array(place.astype(np.int32)), pa.array(set_keys(hashes, first)), pa.array(n.astype(np.int32)),
-                 bitmaps, prefix], schema.names)
+                 set_bitmaps(hashes, first, BITMAPS), prefix], schema.names)
 
     return kept.mapInArrow(sketches, schema).select(
         F.struct("doc_id", "text_key", "line").alias("place"), "set_key", "n", "bitmaps", "prefix")
@@ -205,7 +201,7 @@ def met_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 def close_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose bitmaps do not show more differences than similar lines have."""
     side = lambda name: sets.select(F.col("id").alias(name), F.struct("n", "bitmaps").alias(f"set_{name}"))
-    apart = sum(F.bit_count(F.get("set_a.bitmaps", F.lit(k)).bitwiseXOR(F.get("set_b.bitmaps", F.lit(k)))) for k in range(BITMAPS))
+    apart = least_apart("set_a.bitmaps", "set_b.bitmaps", BITMAPS)
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(apart <= most_apart(F.col("set_a.n"), F.col("set_b.n"))).select("a", "b"))
 

@@ -8,7 +8,8 @@ similarity of 0.8 is missed with a chance of about 5e-9.
 In each band group, documents are first compared with two of its members only, one of them the most central, and
 the links found join them to components.  Members of a group that are still in
 different components meet only if they share enough of their differences from the
-central one, so thousands of copies never become all their pairs.
+central one, so thousands of copies never become all their pairs.  Bitmaps of the sets
+rule out most pairs that are not similar before their n-grams are compared.
 
 Documents with equal sets are one set throughout.  Fewer words than an n-gram make
 one n-gram of all; null texts and texts without words have an empty set and no links.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -32,6 +33,7 @@ from scholarlake.sources.tables import stored
 
 BANDS, BAND_ROWS = 48, 5
 FRAGMENTS = 8
+BITMAPS = 8  # of 64 bits for each document
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64, endpoint=False) | np.uint64(1)
 
 
@@ -60,6 +62,22 @@ def set_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, mix(sums), np.uint64(0)).view(np.int64)
 
 
+def set_bitmaps(hashes: np.ndarray, first: np.ndarray, maps: int) -> pa.ListArray:
+    """``maps`` bitmaps of 64 bits for each set; an element flips one bit in one of them."""
+    full = np.diff(first) > 0
+    bits = np.zeros((len(full), maps), dtype=np.uint64)
+    if full.any():
+        bit, own_map = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(maps - 1)
+        for k in range(maps):
+            bits[full, k] = np.bitwise_xor.reduceat(bit * (own_map == k), first[:-1][full])
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, bits.size + 1, maps, dtype=np.int32)), pa.array(bits.ravel().view(np.int64)))
+
+
+def least_apart(a: str, b: str, maps: int) -> Column:
+    """The least number of elements that are in only one of two sets, from the columns of their bitmaps."""
+    return sum(F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(maps))
+
+
 def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Band keys of each non-empty set: runs of minima under different orders of the hashes."""
     starts = first[:-1][np.diff(first) > 0]
@@ -72,10 +90,10 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, columns: list[str], size: int) -> DataFrame:
-    """``columns`` of every document, its n_shingles, set_key and bands."""
+    """``columns`` of every document, its n_shingles, set_key, bitmaps and bands."""
     kept = docs.select(*columns, F.col("text").cast("binary").alias("__text"))
     schema = StructType([*kept.schema.fields[:-1], StructField("n_shingles", LongType()), StructField("set_key", LongType()),
-                         StructField("bands", ArrayType(LongType()))])
+                         StructField("bitmaps", ArrayType(LongType())), StructField("bands", ArrayType(LongType()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "__text"):
@@ -84,8 +102,8 @@ def document_sets(docs: DataFrame, columns: list[str], size: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(counts > 0)]) * BANDS
             bands = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(band_keys(hashes, first).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(counts.astype(np.int64)), pa.array(set_keys(hashes, first)), bands],
-                schema.names)
+                [*batch.columns[:-1], pa.array(counts.astype(np.int64)), pa.array(set_keys(hashes, first)),
+                 set_bitmaps(hashes, first, BITMAPS), bands], schema.names)
 
     return kept.mapInArrow(sets, schema)
 
@@ -118,13 +136,20 @@ def set_fragments(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             .groupBy("set_key", "fragment").agg(F.any_value("grams").alias("grams")))
 
 
+def close_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b), with n_a and n_b, whose sizes and bitmaps do not rule out that they are linked."""
+    side = lambda name: sizes.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                     F.col("bitmaps").alias(f"bitmaps_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                   & ((100 + percent) * least_apart("bitmaps_a", "bitmaps_b", BITMAPS) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
+            .select("a", "b", "n_a", "n_b"))
+
+
 def linked_pairs(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose overlap, summed over fragments, reaches ``percent`` of their union."""
     side = lambda name: fragments.select(F.col("set_key").alias(name), "fragment", F.col("grams").alias(f"grams_{name}"))
-    size = lambda name: sizes.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"))
-    near = pairs.join(size("a"), "a").join(size("b"), "b").where(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    return (near.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+    return (close_pairs(pairs, sizes, percent).join(side("a"), "a").join(side("b"), ["b", "fragment"])
             .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("both"))
             .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b"))
 
@@ -180,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     central = members.groupBy("set_key").agg(F.sum("others").alias("central"))
     heads = (members.join(central, "set_key").groupBy("band")
              .agg(F.min("set_key").alias("low"), F.max_by("set_key", "central").alias("high")))
-    sizes = members.select("set_key", "n_shingles").distinct()
+    sizes = stored(sets.select("set_key", "n_shingles", "bitmaps").join(central, "set_key", "left_semi")
+                   .dropDuplicates(["set_key"]), "near_duplicates")
     fragments = stored(set_fragments(docs, sizes.select("set_key"), size), "near_duplicates")
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     headed = members.select("band", "set_key").join(heads, "band")
@@ -195,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     if more.take(1):
         roots = connected_components(links.union(more))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
-    sets = (sets.drop("bands").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    sets = (sets.drop("bitmaps", "bands").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
             .select("doc_id", "n_shingles", group.alias("group")))
     least = sets.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
     return (sets.join(least, "group", "left")

@@ -119,6 +119,16 @@ def test_separate_copies_of_one_text_are_linked_with_each_other(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == want
 
 
+def test_copies_edited_in_different_places_are_not_compared_by_shingles(spark):
+    base = [f"word{k}" for k in range(150)]
+    edited = lambda *places: " ".join("new" if k in places else word for k, word in enumerate(base))
+    texts = [edited(), edited(70), edited(*range(5, 145, 20)), edited(*range(15, 145, 20))]
+    sets = near_duplicates.document_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"], 4)
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (2, 3)], "a long, b long")
+    found = near_duplicates.close_pairs(pairs, sets.drop("set_key").withColumnRenamed("doc_id", "set_key"), 85)
+    assert [(r.a, r.b) for r in found.collect()] == [(0, 1)]
+
+
 def test_repeated_lines(docs, rows):
     lines = [(k, n, set(line.lower().split())) for k, text in sorted({(k, t) for k, t, _ in rows if k is not None and t})
              for n, line in enumerate(text.split("\n"))]
